@@ -1,0 +1,56 @@
+"""The transportation problem of one block of lanes, solved inside a task by successive shortest paths."""
+
+import numpy as np
+import pandas as pd
+
+_TOLERANCE = 1e-12
+
+
+def solve_block(lanes: pd.DataFrame, headroom: float) -> pd.DataFrame:
+    """Add the best ``planned_orders`` of each lane, and the ``price`` of one more order on its carrier.
+
+    Every warehouse keeps its volume, and no carrier gets more than ``headroom`` times its own.
+    """
+    site, carrier = (pd.factorize(lanes[name], sort=True)[0] for name in ("warehouse_id", "carrier_id"))
+    rate, current = lanes["late_rate"].to_numpy(), lanes["current_orders"].to_numpy()
+    room = np.bincount(carrier, current) * headroom
+    plan = np.zeros(len(lanes))
+    for warehouse, unplaced in enumerate(np.bincount(site, current)):
+        while unplaced > 0:
+            _, best_lane, displaced_lane = _cheapest_routes(site, carrier, rate, plan, room)
+            gaining, losing = [best_lane[warehouse]], []
+            while room[carrier[gaining[-1]]] <= 0:
+                losing.append(displaced_lane[carrier[gaining[-1]]])
+                gaining.append(best_lane[site[losing[-1]]])
+            moved = min(unplaced, room[carrier[gaining[-1]]], *plan[losing])
+            plan[gaining] += moved
+            plan[losing] -= moved
+            room[carrier[gaining[-1]]] -= moved
+            unplaced -= moved
+    price, _, _ = _cheapest_routes(site, carrier, rate, plan, room)
+    return lanes.assign(planned_orders=plan, price=price[carrier])
+
+
+def _cheapest_routes(
+    site: np.ndarray, carrier: np.ndarray, rate: np.ndarray, plan: np.ndarray, room: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bellman-Ford towards the carriers that have room.
+
+    Returns each carrier's price, each warehouse's best lane at those prices, and for each full
+    carrier the lane whose orders are the cheapest to send elsewhere.
+    """
+    price, displaced_lane = np.where(room > 0, 0.0, np.inf), np.zeros(len(room), int)
+    site_cost, best_lane = np.full(site.max() + 1, np.inf), np.zeros(site.max() + 1, int)
+    can_give_way = (plan > 0) & (room[carrier] <= 0)
+    while _improve(site_cost, best_lane, site, rate + price[carrier]):
+        _improve(price, displaced_lane, carrier, np.where(can_give_way, site_cost[site] - rate, np.inf))
+    return price, best_lane, displaced_lane
+
+
+def _improve(cost: np.ndarray, chosen_lane: np.ndarray, owner: np.ndarray, offer: np.ndarray) -> bool:
+    """Lower each owner's cost to the best offer among its lanes, and tell whether any fell."""
+    better = np.flatnonzero(offer < cost[owner] - _TOLERANCE)
+    np.minimum.at(cost, owner[better], offer[better])
+    winners = better[offer[better] == cost[owner[better]]]
+    chosen_lane[owner[winners]] = winners
+    return better.size > 0
