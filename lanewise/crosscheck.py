@@ -6,13 +6,17 @@ raw tables under their own names, and the common table expressions of ``plans/mo
 
 from importlib import resources
 
+_LIBRARY = resources.files("lanewise")
+
+
+def over_model(query: str) -> str:
+    """Make a query over the model's tables self-contained."""
+    model = (_LIBRARY / "plans" / "model.sql").read_text(encoding="utf-8")
+    return f"{model}SELECT * FROM (\n{query})"
+
 
 def statements() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the name of the query."""
-    library = resources.files("lanewise")
-    model = (library / "plans" / "model.sql").read_text(encoding="utf-8")
-    folders = [package / "sql" for package in library.iterdir() if (package / "sql").is_dir()]
-    return {
-        file.name.removesuffix(".sql"): f"{model}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted((file for folder in folders for file in folder.iterdir()), key=lambda file: file.name)
-    }
+    folders = [package / "sql" for package in _LIBRARY.iterdir() if (package / "sql").is_dir()]
+    files = sorted((file for folder in folders for file in folder.iterdir()), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): over_model(file.read_text(encoding="utf-8")) for file in files}

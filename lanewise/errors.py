@@ -1,5 +1,7 @@
 """Errors that tell an operator what to fix."""
 
+from collections.abc import Iterable
+
 
 class MissingInputError(FileNotFoundError):
     """An input does not exist, or was left half-written."""
@@ -11,3 +13,10 @@ class MissingColumnsError(ValueError):
 
 class ControlTotalsError(RuntimeError):
     """Two stages of a refresh disagree about the orders that they hold."""
+
+
+class UnknownNameError(ValueError):
+    """A measure, field or stage was asked for that does not exist."""
+
+    def __init__(self, kind: str, name: str, known: Iterable[str]) -> None:
+        super().__init__(f"Unknown {kind} {name!r}; choose from {', '.join(known)}")

@@ -6,13 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.errors import MissingInputError
-from lanewise.jobs.star_schema import stored_star
+from lanewise.jobs.star_schema import store_star
 from lanewise.operators.combine import stack
-from lanewise.plans.star import StoredStar
+from lanewise.plans.star import StoredStar, open_star
 from lanewise.plans.views import CATALOG_VIEWS
 from lanewise.schemas import DIMENSIONS, PARTITION_COLUMNS, STAR_TABLES
 from lanewise.sources import files
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -98,4 +98,7 @@ def run_catalog_load_job(
     If ``data_dir`` holds raw extracts rather than a stored star schema, the tables are first built
     in ``output_dir``.
     """
-    return load(stored_star(spark, data_dir, PUBLISHED_TABLES, output_dir), database)
+    star = open_star(spark, data_dir)
+    if not isinstance(star, StoredStar):
+        star = store_star(star, output_dir or scratch_folder(spark, "star"), PUBLISHED_TABLES)
+    return load(star, database)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.arithmetic import as_doubles
 from lanewise.jobs.star_schema import stored_star
 from lanewise.operators.combine import stack
+from lanewise.operators.profiling import by_table
 from lanewise.plans.star import Star, open_star
 from lanewise.reports import kpis
 from lanewise.schemas import STAR_TABLES
@@ -75,6 +76,14 @@ def run_kpi_export_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return export_kpis(star, output_dir or scratch_folder(spark, "kpi"))
 
 
+def export_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export all seven tables of the star schema as CSV, and return the rows that each reads back with."""
+    star = stored_star(spark, data_dir, STAR_TABLES)
+    tables = {table: star.table(table) for table in STAR_TABLES}
+    exported = export_tables(spark, tables, output_dir or scratch_folder(spark, "bi"))
+    return by_table({table: rows.agg(F.count("*").alias("row_count")) for table, rows in exported.items()})
+
+
 def import_bi_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read an exported table of the star schema with its declared column types."""
     return read_csv(spark, folder, table, STAR_TABLES[table])

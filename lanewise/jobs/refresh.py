@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.errors import ControlTotalsError
+from lanewise.errors import ControlTotalsError, UnknownNameError
 from lanewise.functions.arithmetic import amount, or_zero
 from lanewise.jobs import catalog
 from lanewise.jobs.cleaning import run_cleaning_job
@@ -137,7 +137,7 @@ def run_full_refresh(
     as they are. The refresh fails if the stages' totals differ.
     """
     if start_at not in (None, *STAGE_NAMES):
-        raise ValueError(f"Unknown stage {start_at!r}; choose from {', '.join(STAGE_NAMES)}")
+        raise UnknownNameError("stage", start_at, STAGE_NAMES)
     output_dir = output_dir or scratch_folder(spark, "refresh")
     stages = _stages(spark, source_dir, output_dir, database)
     for name in STAGE_NAMES[STAGE_NAMES.index(start_at) if start_at else 0 :]:

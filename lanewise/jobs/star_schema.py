@@ -1,6 +1,6 @@
 """The modelling stage: clean tables and masters in, a stored star schema out."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +23,32 @@ def store_star_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     return write_table(rows, folder, table, partition_by=PARTITION_COLUMNS.get(table))
 
 
-def store_star(star: Star, folder: str, tables: Collection[str] = tuple(STAR_TABLES)) -> StoredStar:
+def store_star(
+    star: Star,
+    folder: str,
+    tables: Collection[str] = tuple(STAR_TABLES),
+    store: Callable[[DataFrame, str, str], DataFrame] = store_star_table,
+) -> StoredStar:
     """Store the fact table with the named dimensions and, if named, the flat analysis table."""
-    dimensions = {table: star.dimension(table) for table in DIMENSIONS if table in tables}
-    writes = [partial(store_star_table, rows, folder, table) for table, rows in dimensions.items()]
-    run_together(star.spark, [lambda: store_star_table(star.fact(), folder, "fact_orders"), *writes])
+    writes = [partial(store, star.dimension(table), folder, table) for table in DIMENSIONS if table in tables]
+    run_together(star.spark, [lambda: store(star.fact(), folder, "fact_orders"), *writes])
     stored = StoredStar(star.spark, folder)
     if "analytics" in tables:
         flat = flat_analysis_table(stored.fact(), stored.carriers(), stored.warehouses(), stored.products())
-        store_star_table(flat, folder, "analytics")
+        store(flat, folder, "analytics")
     return stored
 
 
-def stored_star(spark: SparkSession, data_dir: str, tables: Collection[str], folder: str | None = None) -> StoredStar:
-    """The star schema stored in ``data_dir``. If that holds raw extracts, ``tables`` are built first."""
+def stored_star(spark: SparkSession, data_dir: str, tables: Collection[str]) -> StoredStar:
+    """The star schema stored in ``data_dir``.
+
+    If that holds raw extracts, a working copy of ``tables`` is built in scratch space. It is only
+    read whole, so it is not worth the shuffle that partitioning it would take.
+    """
     star = open_star(spark, data_dir)
-    return star if isinstance(star, StoredStar) else store_star(star, folder or scratch_folder(spark, "star"), tables)
+    if isinstance(star, StoredStar):
+        return star
+    return store_star(star, scratch_folder(spark, "star"), tables, store=write_table)
 
 
 def build_dim_customer(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

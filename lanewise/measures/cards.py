@@ -8,7 +8,7 @@ from lanewise.functions.parsing import parse_date
 from lanewise.measures.context import summarize
 from lanewise.measures.definitions import MEASURES
 from lanewise.measures.evaluation import evaluate_views, formulas, resolve, tally_cells
-from lanewise.measures.fields import SAVED_VIEWS, Filters, filtered_field, passes, with_fields
+from lanewise.measures.fields import SAVED_VIEWS, Filters, filtered_field, passes, source_columns, with_fields
 from lanewise.plans.star import Star, open_star
 from lanewise.sources.raw import read_raw
 
@@ -117,7 +117,8 @@ def saved_view_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_details(star: Star, filters: Filters) -> DataFrame:
     """Every order that passes the filters, with the names of its carrier and warehouse."""
     fields = ["carrier_name", "warehouse_name", *map(filtered_field, filters)]
-    return as_doubles(with_fields(star.orders(), star, fields).where(passes(filters)).select(*DETAIL_COLUMNS))
+    orders = star.orders(lines="main_product_id" in source_columns(fields))
+    return as_doubles(with_fields(orders, star, fields).where(passes(filters)).select(*DETAIL_COLUMNS))
 
 
 def critical_late_order_details(spark: SparkSession, data_dir: str) -> DataFrame:

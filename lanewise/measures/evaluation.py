@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.errors import UnknownNameError
 from lanewise.measures.context import Context
 from lanewise.measures.definitions import BASE_MEASURES, COMPARISONS, MEASURES, Measure, Ranked, Scoped, Simple
 from lanewise.measures.fields import ROLES, Filters, filtered_field, passes, source_columns, with_fields
@@ -29,7 +30,7 @@ def resolve(measures: Measures) -> Mapping[str, Measure]:
     try:
         return {name: MEASURES[name] for name in measures}
     except KeyError as error:
-        raise ValueError(f"Unknown measure {error}; choose from {', '.join(MEASURES)}") from None
+        raise UnknownNameError("measure", error.args[0], MEASURES) from None
 
 
 def tally_cells(star: Star, measures: Iterable[Measure], fields: Iterable[str]) -> DataFrame:
@@ -43,7 +44,8 @@ def tally_cells(star: Star, measures: Iterable[Measure], fields: Iterable[str])
         bases.append(measure if isinstance(measure, Simple) else measure.base)
         fields += bases[-1].needs
     keys = source_columns(fields)
-    orders = star.orders(costs=any(base.costs for base in bases), lines=any(base.lines for base in bases))
+    lines = "main_product_id" in keys or any(base.lines for base in bases)
+    orders = star.orders(costs=any(base.costs for base in bases), lines=lines)
     return with_fields(tally(orders, *keys), star, fields)
 
 
@@ -127,12 +129,18 @@ def _rank(rows: DataFrame, name: str, measure: Ranked, context: Context) -> Data
 def evaluate_measures_ad_hoc(
     spark: SparkSession,
     data_dir: str,
-    measures: Measures = OPENING_MEASURES,
-    by: Sequence[str] = OPENING_GROUPS,
-    filters: Filters = OPENING_FILTERS,
+    measures: Measures | None = None,
+    by: Sequence[str] | None = None,
+    filters: Filters | None = None,
 ) -> DataFrame:
-    """A report of the user's own choosing. It opens on business customers' orders by month and carrier."""
-    return evaluate(open_star(spark, data_dir), measures, by, filters)
+    """A report of the user's own choosing.
+
+    Asked for nothing, it opens on business customers' orders of 2024 by month and carrier.
+    Otherwise it shows the base measures, ungrouped and unfiltered, wherever no choice is made.
+    """
+    if measures is None and by is None and filters is None:
+        measures, by, filters = OPENING_MEASURES, OPENING_GROUPS, OPENING_FILTERS
+    return evaluate(open_star(spark, data_dir), measures or BASE_MEASURES, by or (), filters)
 
 
 def measures_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:

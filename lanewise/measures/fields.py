@@ -12,6 +12,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.errors import UnknownNameError
 from lanewise.functions.labels import DELAY_BUCKET_SQL
 from lanewise.operators.combine import look_up
 from lanewise.plans.dimensions import calendar_attributes
@@ -90,7 +91,7 @@ def source_columns(fields: Iterable[str]) -> list[str]:
     try:
         return list(dict.fromkeys(FIELD_SOURCES[field] for field in fields))
     except KeyError as error:
-        raise ValueError(f"Unknown field {error}; choose from {', '.join(FIELD_SOURCES)}") from None
+        raise UnknownNameError("field", error.args[0], FIELD_SOURCES) from None
 
 
 def with_fields(rows: DataFrame, star: Star, fields: Collection[str]) -> DataFrame:

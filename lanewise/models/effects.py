@@ -36,7 +36,9 @@ def adjusted_late_rates(orders: DataFrame, penalty: float = 10.0) -> DataFrame:
     named = orders.select(*[F.col(column).alias(factor) for factor, column in FACTORS.items()], "is_late")
     cells = materialize(tally(named, *FACTORS), "factor-cells")
     values = cells.unpivot(["total_orders", "late_orders"], list(FACTORS), "factor", "factor_value")
-    values = regroup(values, "factor", "factor_value").withColumn("raw_late_pct", metrics.late_rate()).drop("late_orders")
+    values = regroup(values, "factor", "factor_value").select(
+        "factor", "factor_value", "total_orders", metrics.late_rate().alias("raw_late_pct")
+    )
     if cells.isEmpty():
         return values.withColumn("adjusted_late_pct", F.col("raw_late_pct"))
 
@@ -46,7 +48,9 @@ def adjusted_late_rates(orders: DataFrame, penalty: float = 10.0) -> DataFrame:
         metrics.late_rate().alias("label"),
         F.col("total_orders").cast("double").alias("weight"),
     )
-    penalties = values.select(F.array(own_term).alias("terms"), F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
+    penalties = values.select(
+        F.array(own_term).alias("terms"), F.lit(0.0).alias("label"), F.lit(penalty).alias("weight")
+    )
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_NO_LIMIT).fit(observations)
     regression = LinearRegression(
         weightCol="weight", predictionCol="adjusted_late_pct", fitIntercept=False, maxIter=10_000, tol=1e-15

@@ -170,5 +170,6 @@ def forecast_late_rates(totals: DataFrame, origin: date, months: int = 6) -> Dat
 
 def late_rate_forecast(spark: SparkSession, data_dir: str, origin: date = MID_YEAR, months: int = 6) -> DataFrame:
     """Each carrier's late rate for the coming half year, to see the peaks ahead."""
-    orders = open_star(spark, data_dir).orders().select("carrier_id", month_number("order_date").alias("month"), "is_late")
-    return forecast_late_rates(materialize(tally(orders, "carrier_id", "month"), "monthly-lateness"), origin, months)
+    orders = open_star(spark, data_dir).orders().select("carrier_id", "order_date", "is_late")
+    totals = tally(orders, "carrier_id", month_number("order_date").alias("month"))
+    return forecast_late_rates(materialize(totals, "monthly-lateness"), origin, months)

@@ -16,7 +16,7 @@ _SKETCH_BITS = 14
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def summarize_each(rows: DataFrame, label: str, aggregates: Mapping[str, Sequence[Column]]) -> DataFrame:
+def summarize_each(rows: DataFrame, label: str, aggregates: Mapping[str | int, Sequence[Column]]) -> DataFrame:
     """Compute several like-shaped sets of aggregates in one pass, as one labelled row for each set.
 
     Every row is there even if ``rows`` is empty.
@@ -95,7 +95,8 @@ def duplicate_counts(extract: DataFrame, key: str) -> DataFrame:
 
     def beyond(distinct: Column) -> list[Column]:
         repeats = total - distinct
-        return [total.alias("total_rows"), repeats.alias("duplicates"), percent(repeats, total, 3).alias("duplicate_pct")]
+        share = percent(repeats, total, 3)
+        return [total.alias("total_rows"), repeats.alias("duplicates"), share.alias("duplicate_pct")]
 
     bases = {"id": beyond(F.count("*")), "record": beyond(or_zero(F.sum("versions")))}
     return summarize_each(key_versions(extract, key), "basis", bases)

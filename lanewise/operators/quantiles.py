@@ -1,29 +1,24 @@
-"""Exact, linearly interpolated quantiles with bounded work per task.
+"""Exact, linearly interpolated quantiles with bounded memory per task.
 
-Spark's own exact percentile gathers every distinct value of a group in the memory of one task.
-Here the values are first counted. While a group has too many distinct values for one task, they
-are put into buckets, and each stretch of buckets that holds no wanted rank is merged into a single
-row. That changes no wanted quantile, and every pass makes the buckets ten thousand times finer.
-
-Values are counted and sorted as doubles, which is fast and keeps 15 digits. Interpolation is
-decimal, so the median of 10.01 and 10.02 is exactly 10.015.
+Spark's exact percentile gathers every distinct value of a group in one task, so it is only ever
+given value counts of a checked size. While a group has more distinct values than that, they are put
+into buckets, and each stretch of buckets that holds no wanted rank is merged into a single row.
+That changes no wanted quantile, and every pass makes the buckets ten thousand times finer.
 """
 
 import operator
 from collections.abc import Collection, Mapping, Sequence
-from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import ColumnOrName, as_column
-from lanewise.operators.combine import join_groups
+from lanewise.operators.combine import join_groups, stack
 from lanewise.sources.scratch import materialize
 
-MAX_VALUES_PER_TASK = 200_000
+MAX_VALUES_PER_TASK = 2_000_000
 _BUCKETS_PER_PASS = 10_000
-_EXACT_VALUE = "decimal(34,16)"
 
 
 def count_values(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -32,24 +27,19 @@ def count_values(rows: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -
 
 
 def exact_quantiles(
-    counts: DataFrame,
-    fractions: Mapping[str, float],
-    by: Sequence[str] = (),
-    *,
-    row_bound: int | None = None,
-    max_values: int = MAX_VALUES_PER_TASK,
+    counts: DataFrame, fractions: Mapping[str, float], by: Sequence[str] = (), row_bound: int | None = None
 ) -> DataFrame:
-    """One row per group with values, holding a decimal column for each named fraction.
+    """One row per group: a decimal column for each named fraction, and the ``null_count`` skipped.
 
-    ``counts`` are value counts as from :func:`count_values`; a value may repeat, and nulls are
-    skipped. They are read more than once, so they should be stored or cached. A caller who knows
-    an upper bound on their rows can pass it as ``row_bound`` to save counting them.
+    ``counts`` are value counts as from :func:`count_values`, in which a value may repeat. They are
+    read more than once, so they should be stored or cached. A caller who knows an upper bound on
+    their rows can pass it as ``row_bound`` to save counting them.
     """
-    counts = counts.where("value IS NOT NULL")
-    if (counts.count() if row_bound is None else row_bound) > max_values:
-        counts = _narrow(counts, fractions.values(), by, max_values)
-    quantiles = [F.expr(f"{_interpolation(fraction)} AS {name}") for name, fraction in fractions.items()]
-    return _with_ranks(counts, by).groupBy(*by).agg(*quantiles)
+    if (counts.count() if row_bound is None else row_bound) > MAX_VALUES_PER_TASK:
+        known = _narrow(counts.where("value IS NOT NULL"), fractions.values(), by)
+        counts = stack([known, counts.where("value IS NULL")])
+    quantiles = [_quantile(fraction).alias(name) for name, fraction in fractions.items()]
+    return counts.groupBy(*by).agg(*quantiles, F.expr("sum(if(value IS NULL, weight, 0)) AS null_count"))
 
 
 def weighted_mean() -> Column:
@@ -68,38 +58,20 @@ def weighted_deviation(centre: Column, sample: bool = False) -> Column:
     return F.sqrt(F.try_divide(F.abs(squares), count - int(sample)))
 
 
-def _so_far(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _with_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add how many values lie in or below each row, and how many its group has."""
-    so_far = _so_far(by)
-    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns({"reached": F.sum("weight").over(so_far), "total": F.sum("weight").over(whole_group)})
-
+def _quantile(fraction: float) -> Column:
+    """Keeping 15 digits drops the float error, so the median of 10.01 and 10.02 is exactly 10.015."""
+    return F.expr(f"try_cast(format_string('%.14e', percentile(value, {fraction}D, weight)) AS decimal(30,10))")
 
-def _rank(fraction: float) -> str:
-    """The zero-based, possibly fractional rank of a quantile, as a decimal."""
-    return f"((total - 1) * {Decimal(str(fraction)):f})"
 
-
-def _interpolation(fraction: float) -> str:
-    parts, whole = Decimal(str(fraction)).as_integer_ratio()
-    below = f"cast(min(value) FILTER (WHERE reached * {whole} > (total - 1) * {parts}) AS {_EXACT_VALUE})"
-    above = f"cast(min(value) FILTER (WHERE (reached - 1) * {whole} >= (total - 1) * {parts}) AS {_EXACT_VALUE})"
-    return f"{below} + ({above} - {below}) * ((max(total) - 1) * {Decimal(str(fraction)):f} % 1)"
-
-
-def _narrow(counts: DataFrame, fractions: Collection[float], by: Sequence[str], max_values: int) -> DataFrame:
-    """Equivalent value counts of a size that one task can sort."""
+def _narrow(counts: DataFrame, fractions: Collection[float], by: Sequence[str]) -> DataFrame:
+    """Equivalent value counts of a size that one task can hold."""
     irreducible = 3 * len(fractions) + 1
     width = counts.agg(F.max(F.abs("value"))).first()[0] or 1.0
     while True:
         width /= _BUCKETS_PER_PASS
         counts = materialize(_merge_unwanted_buckets(counts, fractions, by, width), "narrowed-values")
         largest_group = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-        if largest_group <= max(max_values, irreducible):
+        if largest_group <= max(MAX_VALUES_PER_TASK, irreducible):
             return counts
 
 
@@ -107,14 +79,14 @@ def _merge_unwanted_buckets(
     counts: DataFrame, fractions: Collection[float], by: Sequence[str], width: float
 ) -> DataFrame:
     as_one_row = [F.min("value").alias("value"), F.sum("weight").alias("weight")]
-    holds_rank = [F.expr(f"reached - weight - 1 < {rank} AND {rank} < reached") for rank in map(_rank, fractions)]
+    so_far = Window.partitionBy(*by).orderBy("value")
+    reached, last_rank = F.sum("weight").over(so_far), F.sum("weight").over(Window.partitionBy(*by)) - 1
+    ranks = [last_rank * fraction for fraction in fractions]
+    next_to_rank = [(reached - F.col("weight") - 1 < rank) & (rank < reached) for rank in ranks]
+
     bucketed = counts.withColumn("bucket", F.rint(F.col("value") / width))
-    buckets = (
-        _with_ranks(bucketed.groupBy(*by, "bucket").agg(*as_one_row), by)
-        .withColumn("wanted", reduce(operator.or_, holds_rank))
-        .withColumn("stretch", F.count_if("wanted").over(_so_far(by)))
-    )
-    buckets = materialize(buckets, "buckets")
+    buckets = bucketed.groupBy(*by, "bucket").agg(*as_one_row).withColumn("wanted", reduce(operator.or_, next_to_rank))
+    buckets = materialize(buckets.withColumn("stretch", F.count_if("wanted").over(so_far)), "buckets")
     kept = join_groups(bucketed, buckets.where("wanted").select(*by, "bucket"), [*by, "bucket"], "semi")
     merged = buckets.where("NOT wanted").groupBy(*by, "stretch").agg(*as_one_row).drop("stretch")
-    return kept.groupBy(*by, "value").agg(F.sum("weight").alias("weight")).unionByName(merged)
+    return stack([kept.groupBy(*by, "value").agg(F.sum("weight").alias("weight")), merged])

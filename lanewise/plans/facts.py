@@ -64,7 +64,7 @@ def flat_analysis_table(fact: DataFrame, carriers: DataFrame, warehouses: DataFr
     The order values are read once more for the limit above which an order is of high value.
     """
     values = materialize(count_values(fact, "order_value"), "value-counts")
-    high_value = exact_quantiles(values, {"limit": HIGH_VALUE_QUANTILE}).scalar()
+    high_value = exact_quantiles(values, {"value": HIGH_VALUE_QUANTILE}).select("value").scalar()
     sites = warehouses.withColumnsRenamed({"region": "warehouse_region", "country": "warehouse_country"})
     return (
         with_main_category(look_up(look_up(fact, carriers, "carrier_id"), sites, "warehouse_id"), products)

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise import domain
-from lanewise.functions.arithmetic import is_outlier, or_zero, z_score
+from lanewise.functions.arithmetic import as_doubles, is_outlier, or_zero, z_score
 from lanewise.functions.parsing import match_label, parse_date, parse_decimal, parse_double
-from lanewise.operators.combine import attach_row
 from lanewise.operators.dedupe import first_per_key
 from lanewise.operators.quantiles import count_values, exact_quantiles, weighted_deviation, weighted_mean
 from lanewise.schemas import COST, MONEY, MONEY_LIMIT, ORDER_DATES, ORDERS, RAW_TABLES
+from lanewise.session import run_together
 from lanewise.sources.raw import require_columns
 from lanewise.sources.scratch import materialize
 
@@ -32,12 +32,14 @@ class CostStatistics:
     replacement: Decimal | None
 
 
-def parse_orders(raw_orders: DataFrame) -> DataFrame:
-    """Raw rows with typed dates and amounts in cents. Unreadable values and unknown labels are null."""
+def _parse_dates(raw_orders: DataFrame) -> DataFrame:
     require_columns(raw_orders.columns, RAW_TABLES["raw_orders"].names, "raw_orders")
-    return raw_orders.withColumns(
+    return raw_orders.withColumns({name: parse_date(name) for name in ORDER_DATES})
+
+
+def _parse_values(orders: DataFrame) -> DataFrame:
+    return orders.withColumns(
         {
-            **{name: parse_date(name) for name in ORDER_DATES},
             "stated_cost": parse_double("shipping_cost", MONEY_LIMIT),
             "shipping_cost": parse_decimal("shipping_cost", MONEY),
             "order_value": parse_decimal("order_value", MONEY),
@@ -47,9 +49,14 @@ def parse_orders(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def parse_orders(raw_orders: DataFrame) -> DataFrame:
+    """Raw rows with typed dates and amounts in cents. Unreadable values and unknown labels are null."""
+    return _parse_values(_parse_dates(raw_orders))
+
+
 def distinct_orders(raw_orders: DataFrame) -> DataFrame:
-    """The first row of each order id, parsed before the shuffle because typed values are smaller."""
-    return first_per_key(parse_orders(raw_orders), ["order_id"])
+    """The first row of each order id, parsed. Dates go through the shuffle typed, at a third of their size."""
+    return _parse_values(first_per_key(_parse_dates(raw_orders), ["order_id"]))
 
 
 def is_usable() -> Column:
@@ -82,13 +89,15 @@ def measure_costs(orders: DataFrame) -> CostStatistics:
     medians = exact_quantiles(counts, {"carrier_median": 0.5}, by=["carrier_id"], row_bound=size)
     medians = materialize(medians, "carrier-medians")
 
-    counts = counts.join(medians, "carrier_id", "left").withColumn("value", F.coalesce("value", "carrier_median"))
-    median = exact_quantiles(counts, {"median": 0.5}, row_bound=size).first()["median"] or Decimal(0)
+    fills = medians.where("null_count > 0").selectExpr("carrier_median AS value", "null_count AS weight")
+    counts = counts.where("value IS NOT NULL").select("value", "weight").union(fills)
+    median = exact_quantiles(counts, {"median": 0.5}, row_bound=size).first().median or Decimal(0)
 
-    counts = counts.withColumn("value", F.coalesce("value", F.lit(median)).cast(MONEY))
-    moments = counts.agg(weighted_mean().alias("mean"), weighted_deviation(F.lit(median).cast(MONEY)).alias("deviation"))
-    replacement = exact_quantiles(counts, {"replacement": domain.OUTLIER_REPLACEMENT_QUANTILE}, row_bound=size)
-    return CostStatistics(carrier, medians, median, **attach_row(moments, replacement).first().asDict())
+    in_cents = counts.withColumn("value", F.coalesce("value", F.lit(median)).cast(MONEY))
+    moments = in_cents.agg(weighted_mean(), weighted_deviation(F.lit(median).cast(MONEY)))
+    upper = exact_quantiles(as_doubles(in_cents), {"cost": domain.OUTLIER_REPLACEMENT_QUANTILE}, row_bound=size)
+    (mean, deviation), replacement = run_together(orders.sparkSession, [moments.first, upper.first])
+    return CostStatistics(carrier, medians.drop("null_count"), median, mean, deviation, replacement.cost)
 
 
 def repair_deliveries(orders: DataFrame, commonest_carrier: Column) -> DataFrame:

@@ -5,6 +5,7 @@ as ``{fact_orders}``, to be filled with table names or, through ``spark.sql``, w
 """
 
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from lanewise.functions.labels import DELAY_BUCKET_ORDER_SQL, DELAY_BUCKET_SQL
 from lanewise.operators.combine import stack
 from lanewise.operators.totals import regroup, tally, totals_sql
 from lanewise.plans.star import Star, open_star
-from lanewise.schemas import FACT_ORDERS, MASTER_EXTRACTS, STAR_TABLES
+from lanewise.schemas import DIMENSIONS, FACT_ORDERS, STAR_TABLES
 from lanewise.sources.scratch import materialize
 
 
@@ -178,11 +179,32 @@ def kpi_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_orders(star: Star) -> DataFrame:
     """Each order with the attributes of all its dimensions, the calendar in two roles, and delivery labels."""
-    dimensions = {table: star.dimension(table) for table in ("dim_date", *MASTER_EXTRACTS)}
-    return star.spark.sql(WIDE_VIEW, fact_orders=star.fact(), **dimensions)
+    return star.spark.sql(WIDE_VIEW, **star.dimensions(), fact_orders=star.fact())
 
 
 def reporting_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the one-table view for reporting tools available to SQL, and return it."""
     wide_orders(open_star(spark, data_dir)).createOrReplaceTempView(WIDE_VIEW_NAME)
     return spark.table(WIDE_VIEW_NAME)
+
+
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL over the star tables and their eight views, without publishing them in a catalog.
+
+    Only the tables and views whose names occur in the statement are defined, as temporary views.
+    """
+    star = open_star(spark, data_dir)
+    tables = {name: partial(star.dimension, name) for name in DIMENSIONS}
+    tables |= {"fact_orders": cache(star.fact), "analytics": star.analytics}
+    definitions = {name: f"SELECT * FROM {{{name}}}" for name in tables} | CATALOG_VIEWS
+    for name, definition in definitions.items():
+        if name in statement.lower():
+            inputs = {table: read() for table, read in tables.items() if f"{{{table}}}" in definition}
+            spark.sql(definition, **inputs).createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
+def monthly_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, revenue, late rate and lead time per month, as a SQL user gets them from the monthly view."""
+    columns = "order_year_month, total_orders, total_revenue, late_rate_pct, avg_lead_time_days"
+    return run_sql(spark, data_dir, f"SELECT {columns} FROM v_kpi_monthly ORDER BY 1")

@@ -1,19 +1,24 @@
 """A closer look at shipping costs: the outliers that cleaning replaces, those it misses, and percentiles."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import OUTLIER_REACH, as_doubles
 from lanewise.functions.parsing import parse_double
 from lanewise.operators.combine import join_groups
 from lanewise.operators.dedupe import first_per_key
-from lanewise.operators.quantiles import count_values, exact_quantiles, weighted_deviation, weighted_mean
 from lanewise.operators.totals import grain_name
 from lanewise.plans import orders
+from lanewise.quality import trimming
 from lanewise.sources.raw import read_raw
 from lanewise.sources.scratch import materialize
 
 ESTIMATED_QUANTILES = {"p50": 0.5, "p75": 0.75, "p99": 0.99}
+MAX_COST_BINS = 500_000
+
+# The trimming step travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(trimming)
 
 
 def replaced_costs(raw_orders: DataFrame) -> DataFrame:
@@ -40,26 +45,24 @@ def stated_amounts(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def _trim(counts: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Describe each carrier's costs between its limits, and draw the limits in around their mean."""
-    remaining = join_groups(counts, carriers, ["carrier_id"]).where("value BETWEEN low AND high")
-    described = remaining.groupBy("carrier_id", "rounds", "cost_count", "centre", "low", "high").agg(
-        F.expr("sum(weight) AS kept_count"),
-        weighted_mean().alias("kept_mean"),
-        weighted_deviation(F.col("centre")).alias("kept_std"),
-        F.expr("min(value) AS kept_min"),
-        F.expr("max(value) AS kept_max"),
+def _trim(costs: DataFrame, limits: DataFrame) -> DataFrame:
+    """Bin each carrier's costs between its limits, and trim the bins for as long as that is exact."""
+    binned = (
+        join_groups(costs, limits, ["carrier_id"])
+        .where("cost BETWEEN kept_min AND kept_max")
+        .groupBy("carrier_id", "rounds", "value_count", F.width_bucket("cost", "kept_min", "kept_max", MAX_COST_BINS))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("least(greatest(avg(cost), min(cost)), max(cost)) AS mean"),
+            F.expr("var_pop(cost) AS variance"),
+            F.expr("min(cost) AS least"),
+            F.expr("max(cost) AS most"),
+        )
     )
-    low, high = (f"kept_mean {sign} {OUTLIER_REACH}D * kept_std" for sign in "-+")
-    removes = f"kept_min < kept_max AND (kept_min < {low} OR kept_max > {high})"
-    return described.withColumns(
-        {
-            "rounds": F.expr(f"rounds + int({removes})"),
-            "cost_count": F.expr("greatest(cost_count, kept_count)"),
-            "low": F.expr(f"greatest(kept_min, {low})"),
-            "high": F.expr(f"least(kept_max, {high})"),
-            "unsettled": F.expr(removes),
-        }
+    return binned.groupBy("carrier_id").applyInPandas(
+        lambda bins: trimming.trim_histogram(bins, "carrier_id", OUTLIER_REACH),
+        "carrier_id string, rounds int, value_count bigint, kept_count bigint,"
+        " kept_mean double, kept_std double, kept_min double, kept_max double, settled boolean",
     )
 
 
@@ -67,24 +70,21 @@ def trim_until_settled(amounts: DataFrame) -> DataFrame:
     """Apply the outlier rule to each carrier's costs again and again, until it removes nothing.
 
     What remains of a carrier's costs is always an interval, so the loop carries just two limits
-    per carrier, and each pass reads the counts of the distinct costs rather than the orders.
+    per carrier. A task sees a bounded histogram of the interval, never the costs themselves, and
+    one histogram usually serves for many applications of the rule.
     """
-    counts = materialize(count_values(amounts, "shipping_cost", by=["carrier_id"]), "cost-counts")
-    start = exact_quantiles(counts, {"median": 0.5}, by=["carrier_id"]).selectExpr(
-        "carrier_id",
-        "0 AS rounds",
-        "0L AS cost_count",
-        "double(median) AS centre",
-        "double('-inf') AS low",
-        "double('inf') AS high",
+    costs = materialize(amounts.selectExpr("carrier_id", "shipping_cost AS cost"), "costs").dropna(subset="cost")
+    ranges = costs.groupBy("carrier_id").agg(
+        F.lit(0).alias("rounds"),
+        F.count("*").alias("value_count"),
+        F.min("cost").alias("kept_min"),
+        F.max("cost").alias("kept_max"),
     )
-    carriers = _trim(counts, materialize(start, "cost-limits"))
-    while True:
-        progress = Observation()
-        carriers = materialize(carriers.observe(progress, F.count_if("unsettled").alias("open")), "cost-limits")
-        if not progress.get["open"]:
-            return carriers.drop("centre", "low", "high", "unsettled")
-        carriers = carriers.where("NOT unsettled").unionByName(_trim(counts, carriers.where("unsettled")))
+    carriers = materialize(_trim(costs, materialize(ranges, "cost-limits")), "cost-limits")
+    while not carriers.where("NOT settled").isEmpty():
+        trimmed = _trim(costs, carriers.where("NOT settled"))
+        carriers = materialize(carriers.where("settled").unionByName(trimmed), "cost-limits")
+    return carriers.drop("settled").withColumnRenamed("value_count", "cost_count")
 
 
 def iterative_cost_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

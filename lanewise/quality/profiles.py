@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.arithmetic import as_doubles, percent
 from lanewise.operators import profiling
 from lanewise.plans.star import open_star
-from lanewise.schemas import EXTRACT_KEYS
+from lanewise.schemas import EXTRACT_KEYS, ORDERS
 from lanewise.sources.raw import read_raw
 
 ORDER_MEASURES = ("order_value", "shipping_cost", "delay_days", "lead_time_days", "shipping_cost_ratio")
@@ -76,6 +76,17 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(open_star(spark, data_dir).orders(costs=True).select(*ORDER_MEASURES))
 
 
+def clean_order_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order columns in which cleaning leaves nulls. No rows means that none remain."""
+    return profiling.missing_values(open_star(spark, data_dir).orders(costs=True).select(*ORDERS.names))
+
+
+def order_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each status and each priority occurs among the clean orders, commonest first."""
+    counts = profiling.cell_counts(open_star(spark, data_dir).orders().select("order_status", "priority_level"))
+    return counts.withColumnRenamed("count", "order_count").orderBy("column_name", F.desc("order_count"), "value")
+
+
 def before_and_after(before: DataFrame, after: DataFrame, dataset: str) -> DataFrame:
     """Per column of a raw table: its nulls and distinct values, and the nulls left after cleaning.
 

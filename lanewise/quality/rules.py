@@ -11,6 +11,7 @@ from lanewise.functions.parsing import match_label, parse_date, parse_double
 from lanewise.operators.combine import attach_row, stack
 from lanewise.operators.profiling import by_table, summarize_each
 from lanewise.plans import order_lines, orders
+from lanewise.schemas import COST
 from lanewise.sources.raw import read_raw
 
 # Each rule with the condition under which a parsed row violates it.
@@ -109,7 +110,7 @@ def cleaning_counters(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
         (raw_lines.groupBy().count().scalar() - F.col("distinct_lines")).alias("duplicate_lines"),
         "orphan_lines",
         F.lit(statistics.commonest_carrier).alias("mode_carrier"),
-        amount(F.lit(statistics.replacement)).alias("cost_p99"),
+        amount(F.lit(statistics.replacement).cast(COST)).alias("cost_p99"),
     )
 
 

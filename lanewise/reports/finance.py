@@ -1,14 +1,19 @@
 """What shipping costs relative to what is sold, and how much revenue delays put at risk."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount, percent
+from lanewise.operators.profiling import summarize_each
 from lanewise.operators.ranking import share
 from lanewise.operators.totals import tally
 from lanewise.plans.star import open_star
 
+MINIMUM_ORDER_VALUES = (0, 25, 50, 100, 250, 500)
+
 
 def cost_ratio_by_region(orders: DataFrame) -> DataFrame:
     """Shipping cost over order value per region, dearest first.
@@ -93,3 +98,31 @@ def revenue_at_risk(orders: DataFrame) -> DataFrame:
 def revenue_at_risk_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much revenue hangs on late orders, and how urgent those orders were."""
     return revenue_at_risk(open_star(spark, data_dir).orders())
+
+
+def minimum_value_effects(orders: DataFrame, minimums: Sequence[int] = MINIMUM_ORDER_VALUES) -> DataFrame:
+    """For each minimum order value: what refusing smaller orders would lose, save and leave.
+
+    Orders are tallied once by the band between two minimums, and each minimum sums its bands.
+    """
+    floor = F.greatest(*[F.when(F.col("order_value") >= minimum, minimum) for minimum in minimums], F.lit(0))
+    bands = tally(orders, floor.alias("band_floor"))
+
+    def effects(minimum: int) -> list[Column]:
+        def total(name: str, side: str) -> Column:
+            return F.expr(f"coalesce(sum({name}) FILTER (WHERE band_floor {side} {minimum}), 0)")
+
+        return [
+            total("total_orders", "<").alias("refused_orders"),
+            amount(total("revenue", "<")).alias("lost_revenue"),
+            amount(total("cost", "<")).alias("saved_shipping_cost"),
+            percent(total("ratio_sum", ">="), total("priced_orders", ">=")).alias("avg_ratio_pct"),
+            percent(total("cost", ">="), total("revenue", ">=")).alias("pooled_ratio_pct"),
+        ]
+
+    return summarize_each(bands, "minimum_value", {minimum: effects(minimum) for minimum in minimums})
+
+
+def minimum_order_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to set a minimum order value: the shipping burden that each candidate would leave."""
+    return minimum_value_effects(open_star(spark, data_dir).orders(costs=True))

@@ -93,7 +93,8 @@ def geo_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_mix(orders: DataFrame) -> DataFrame:
     """Order counts per region, with a column for each priority and their total."""
-    counts = [F.count_if(F.col("priority_level") == level).alias(f"{level.lower()}_orders") for level in PRIORITY_LEVELS]
+    priority = F.col("priority_level")
+    counts = [F.count_if(priority == level).alias(f"{level.lower()}_orders") for level in PRIORITY_LEVELS]
     return orders.groupBy("region").agg(*counts, F.count("*").alias("total_orders"))
 
 

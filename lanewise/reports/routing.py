@@ -105,7 +105,11 @@ def route_recommendations(
     return (
         lanes.join(carriers.selectExpr("carrier_id", "true AS known"), "carrier_id", "left")
         .groupBy(*ROUTE)
-        .agg(F.count_if(qualifies).alias("candidates"), F.min(F.when(qualifies, merit)).alias("best"), *merged_totals(lanes))
+        .agg(
+            F.count_if(qualifies).alias("candidates"),
+            F.min(F.when(qualifies, merit)).alias("best"),
+            *merged_totals(lanes),
+        )
         .where("candidates > 0")
         .select(
             *ROUTE,

@@ -19,6 +19,9 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A bare empty field is always null. A null marker that no text equals keeps a quoted one empty text.
+_CSV_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\uffffnull"}
+
 # A CSV file whose values may hold line breaks is read by a single task, so files are kept small.
 _CSV_ROWS_PER_FILE = 1_000_000
 
@@ -58,8 +61,7 @@ def replace_partitions(rows: DataFrame, folder: str, name: str, partition_by: st
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table written by :func:`write_csv`. A wrong header or an ill-typed value is an error."""
-    reader = spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(_committed(spark, folder, name))
+    return spark.read.schema(schema).options(**_CSV_FORMAT, **_CSV_READING).csv(_committed(spark, folder, name))
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:

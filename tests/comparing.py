@@ -22,7 +22,7 @@ SPARK_TYPES = {
 }
 
 
-def run_sql(source_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
+def query_duckdb(source_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement over the raw tables of a folder."""
     connection = duckdb.connect()
     for table in RAW_TABLES:
@@ -56,7 +56,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, query: str, source_dir: str) -> None:
     """The columns, types and rows of the query's SQL statement."""
-    cursor = run_sql(source_dir, STATEMENTS[query])
+    cursor = query_duckdb(source_dir, STATEMENTS[query])
     wanted_types = [(name, SPARK_TYPES.get(str(kind), str(kind))) for name, kind, *_ in cursor.description]
     assert result.dtypes == wanted_types, f"\n found {result.dtypes}\nwanted {wanted_types}"
     assert_same_rows(result.collect(), cursor.fetchall())
+
+
+def model_rows(source_dir: str, query: str) -> list[tuple]:
+    """The rows of a query over the SQL model's clean tables, such as ``deliveries`` or ``analytics``."""
+    return query_duckdb(source_dir, crosscheck.over_model(query)).fetchall()
