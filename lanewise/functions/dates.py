@@ -10,24 +10,24 @@ from lanewise.functions.arithmetic import ColumnOrName, as_column
 _SECONDS_PER_DAY = 86_400
 
 
-def date_key(day: ColumnOrName) -> Column:
-    """A day as the integer ``yyyyMMdd``."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+def date_key(day: str) -> Column:
+    """A date column as the integer ``yyyyMMdd``."""
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def year_month(day: ColumnOrName) -> Column:
-    """A day's month, like ``2023-04``."""
-    return F.substring(as_column(day).cast("string"), 1, 7)
+def year_month(day: str) -> Column:
+    """A date column's month, like ``2023-04``."""
+    return F.expr(f"left(string({day}), 7)")
 
 
-def year_quarter(day: ColumnOrName) -> Column:
-    """A day's quarter, like ``2023-Q2``."""
-    return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
+def year_quarter(day: str) -> Column:
+    """A date column's quarter, like ``2023-Q2``."""
+    return F.expr(f"year({day}) || '-Q' || quarter({day})")
 
 
-def month_number(day: ColumnOrName) -> Column:
+def month_number(day: str) -> Column:
     """Months since the year 0, so that a range frame over it follows the calendar across gaps."""
-    return F.year(day) * 12 + F.month(day) - 1
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
 def month_number_of(day: date) -> int:

@@ -9,38 +9,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Spark's casts are more lenient than the extracts' formats: they take '2024-1-5', '1d' and 'NaN'.
-_DATE = r"^\d{4}-\d\d-\d\d\z"
+_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+0*\d{1,3})? *+\z"
 _SPACE = r"\p{IsWhite_Space}"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def _cast_if_matches(name: str, pattern: str, kind: str) -> Column:
+    return F.expr(f"if(`{name}` RLIKE r'{pattern}', try_cast(`{name}` AS {kind}), NULL)")
+
+
 def parse_date(name: str) -> Column:
     """The day that a text column names as exactly ``yyyy-MM-dd``."""
-    text = F.col(name)
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return _cast_if_matches(name, _DATE, "date")
 
 
 def parse_decimal(name: str, kind: DecimalType) -> Column:
     """A text column as ``kind``, rounded once from its exact digits; null if it does not fit."""
-    text = F.col(name)
-    return F.when(text.rlike(_NUMBER), text.try_cast(kind.simpleString()))
+    return _cast_if_matches(name, _NUMBER, kind.simpleString())
 
 
 def parse_double(name: str, limit: float = math.inf) -> Column:
     """A text column as a double; null unless its size is below ``limit``."""
-    text = F.col(name)
-    number = text.try_cast("double")
-    return F.when((F.abs(number) < limit) & text.rlike(_NUMBER), number)
+    in_range = F.expr(f"abs(try_cast(`{name}` AS double)) < double('{limit}')")
+    return F.when(in_range, _cast_if_matches(name, _NUMBER, "double"))
 
 
 def match_label(name: str, labels: Sequence[str]) -> Column:
-    """The label that a text column spells, ignoring case and outer white space; else null."""
-    text = F.col(name)
-    label = F.when(text.isin(*labels), text)
-    for candidate in labels:
-        label = label.when(text.rlike(rf"^{_SPACE}*+(?i:\Q{candidate}\E){_SPACE}*+\z"), candidate)
-    return label
+    """The label that a text column spells, ignoring case and outer white space; else null.
+
+    Most values are spelled right, and those never reach a regular expression.
+    """
+    exact = f"WHEN `{name}` IN ({', '.join(map(repr, labels))}) THEN `{name}`"
+    loose = [rf"WHEN `{name}` RLIKE r'^{_SPACE}*+(?i:{label}){_SPACE}*+\z' THEN '{label}'" for label in labels]
+    return F.expr(f"CASE {exact} {' '.join(loose)} END")
 
 
 def standardize_label(name: str, labels: Sequence[str]) -> Column:

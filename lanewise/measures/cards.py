@@ -8,7 +8,15 @@ from lanewise.functions.parsing import parse_date
 from lanewise.measures.context import summarize
 from lanewise.measures.definitions import MEASURES
 from lanewise.measures.evaluation import evaluate_views, formulas, resolve, tally_cells
-from lanewise.measures.fields import SAVED_VIEWS, Filters, filtered_field, passes, source_columns, with_fields
+from lanewise.measures.fields import (
+    DATE_LIMITS,
+    SAVED_VIEWS,
+    Filters,
+    filtered_field,
+    passes,
+    source_columns,
+    with_fields,
+)
 from lanewise.plans.star import Star, open_star
 from lanewise.sources.raw import read_raw
 
@@ -94,7 +102,7 @@ def executive_cards(star: Star, saved_filters: DataFrame) -> DataFrame:
     A slicer's choices are alternatives. Null choices, invalid dates and unknown slicers are ignored.
     """
     sets = _filter_sets(saved_filters)
-    cells = tally_cells(star, EXECUTIVE_CARDS.values(), LIST_SLICERS)
+    cells = tally_cells(star, EXECUTIVE_CARDS.values(), (), [*LIST_SLICERS, *DATE_LIMITS])
     totals = summarize(_match(cells, sets), ["filter_set"])
     return sets.select("filter_set").join(totals, "filter_set", "left").select("filter_set", *formulas(EXECUTIVE_CARDS))
 

@@ -113,8 +113,8 @@ class Period(Scope):
             .join(calendar.selectExpr("date AS order_date"), "order_date", "semi")
             .distinct()
         )
-        cells = context.cells.drop(*DATE_FIELDS).join(covered, "order_date")
-        return replace(context, cells=cells, filters=undated.filters)
+        cells = context.cells.withColumn("order_date", F.col("date")).drop(*DATE_FIELDS)
+        return replace(context, cells=cells.join(covered, "order_date"), filters=undated.filters)
 
 
 def _ending_on_last_day(days: DataFrame, groups: Sequence[str], first: Column) -> DataFrame:

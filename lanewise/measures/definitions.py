@@ -23,6 +23,10 @@ class Simple:
     lines: bool = False
     needs: tuple[str, ...] = ()
 
+    @property
+    def base(self) -> "Simple":
+        return self
+
 
 @dataclass(frozen=True)
 class Scoped:
@@ -32,6 +36,10 @@ class Scoped:
     scope: Scope
     compare: Callable[[Column, Column], Column] | None = None
 
+    @property
+    def needs(self) -> tuple[str, ...]:
+        return (*self.base.needs, *self.scope.needs)
+
 
 @dataclass(frozen=True)
 class Ranked:
@@ -41,6 +49,10 @@ class Ranked:
     dimension: str
     ranks_before: Callable[[Column, Column], Column]
 
+    @property
+    def needs(self) -> tuple[str, ...]:
+        return (*self.base.needs, ROLES[self.dimension].key)
+
     @property
     def scope(self) -> Scope:
         return Ignoring(ROLES[self.dimension].fields)

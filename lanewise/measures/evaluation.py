@@ -1,17 +1,17 @@
 """Evaluate any measures under any filters and grouping."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.errors import UnknownNameError
-from lanewise.measures.context import Context
+from lanewise.measures.context import Context, Scope
 from lanewise.measures.definitions import BASE_MEASURES, COMPARISONS, MEASURES, Measure, Ranked, Scoped, Simple
 from lanewise.measures.fields import ROLES, Filters, filtered_field, passes, source_columns, with_fields
 from lanewise.operators.combine import attach_row, join_groups, stack
-from lanewise.operators.totals import tally
+from lanewise.operators.totals import regroup, tally
 from lanewise.plans.star import Star, open_star
 from lanewise.sources.scratch import materialize
 
@@ -33,19 +33,19 @@ def resolve(measures: Measures) -> Mapping[str, Measure]:
         raise UnknownNameError("measure", error.args[0], MEASURES) from None
 
 
-def tally_cells(star: Star, measures: Iterable[Measure], fields: Iterable[str]) -> DataFrame:
-    """Totals fine enough to filter and group by the fields, with all that the measures read."""
-    fields, bases = list(fields), []
-    for measure in measures:
-        if isinstance(measure, Scoped):
-            fields += measure.scope.needs
-        elif isinstance(measure, Ranked):
-            fields.append(ROLES[measure.dimension].key)
-        bases.append(measure if isinstance(measure, Simple) else measure.base)
-        fields += bases[-1].needs
+def _needed_fields(measures: Collection[Measure], by: Iterable[str], filter_names: Iterable[str]) -> list[str]:
+    needs = [field for measure in measures for field in measure.needs]
+    return list(dict.fromkeys([*by, *map(filtered_field, filter_names), *needs]))
+
+
+def tally_cells(star: Star, measures: Collection[Measure], by: Iterable[str], filter_names: Iterable[str]) -> DataFrame:
+    """Totals fine enough for the grouping and the filters, with all that the measures read."""
+    fields = _needed_fields(measures, by, filter_names)
     keys = source_columns(fields)
-    lines = "main_product_id" in keys or any(base.lines for base in bases)
-    orders = star.orders(costs=any(base.costs for base in bases), lines=lines)
+    orders = star.orders(
+        costs=any(measure.base.costs for measure in measures),
+        lines=any(measure.base.lines for measure in measures) or "main_product_id" in keys,
+    )
     return with_fields(tally(orders, *keys), star, fields)
 
 
@@ -60,25 +60,25 @@ def evaluate(star: Star, measures: Measures, by: Sequence[str] = (), filters: Fi
     own scope lifts it.
     """
     measures, filters = resolve(measures), filters or {}
-    cells = tally_cells(star, measures.values(), [*by, *map(filtered_field, filters)])
-    context = Context(star, cells, tuple(by), filters)
-    comparisons = {name: measure for name, measure in measures.items() if not isinstance(measure, Simple)}
+    context = Context(star, tally_cells(star, measures.values(), by, filters), tuple(by), filters)
+    # Working names keep a measure apart from a total of the same name while other totals are joined.
+    columns = {f"_measure_{position}": measure for position, measure in enumerate(measures.values())}
+    comparisons = {column: measure for column, measure in columns.items() if not isinstance(measure, Simple)}
     if comparisons:
-        lifted = [field for measure in comparisons.values() for field in measure.scope.lifts]
-        context = replace(context, cells=materialize(cells.where(passes(context.without(lifted).filters)), "cells"))
+        context = _condense(context, measures.values(), [measure.scope for measure in comparisons.values()])
 
-    own_values = {name: comparisons[name].base if name in comparisons else measures[name] for name in measures}
-    rows = context.totals().select(*by, *formulas(own_values))
-    for name, measure in comparisons.items():
-        rows = (_rescope if isinstance(measure, Scoped) else _rank)(rows, name, measure, context)
-    return rows.select(*by, *measures)
+    rows = context.totals().select(*by, *formulas({column: measure.base for column, measure in columns.items()}))
+    for column, measure in comparisons.items():
+        compared = (_rescope if isinstance(measure, Scoped) else _rank)(rows, column, measure, context)
+        rows = compared.select(*by, *columns)
+    return rows.toDF(*by, *measures)
 
 
 def evaluate_views(star: Star, measures: Measures, views: Mapping[str, Filters]) -> DataFrame:
     """One row of simple measures for each ``saved_view``, a named set of filters; in one pass."""
     measures = resolve(measures)
-    fields = [filtered_field(name) for filters in views.values() for name in filters]
-    cells = materialize(tally_cells(star, measures.values(), fields), "cells")
+    filter_names = [name for filters in views.values() for name in filters]
+    cells = materialize(tally_cells(star, measures.values(), (), filter_names), "cells")
     totals = stack(
         Context(star, cells, (), filters).totals().withColumn("saved_view", F.lit(view))
         for view, filters in views.items()
@@ -86,6 +86,14 @@ def evaluate_views(star: Star, measures: Measures, views: Mapping[str, Filters])
     return totals.select("saved_view", *formulas(measures))
 
 
+def _condense(context: Context, measures: Collection[Measure], scopes: Iterable[Scope]) -> Context:
+    """Apply the filters that hold in every scope, and store the cells at the coarsest grain that is left."""
+    fixed = context.without([field for scope in scopes for field in scope.lifts]).filters
+    liftable = {name: choice for name, choice in context.filters.items() if name not in fixed}
+    cells = regroup(context.cells.where(passes(fixed)), *_needed_fields(measures, context.by, liftable))
+    return replace(context, cells=materialize(cells, "cells"), filters=liftable)
+
+
 def _beside(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_groups(rows, other, keys, "left") if keys else attach_row(rows, other)
 
@@ -93,14 +101,9 @@ def _beside(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 def _rescope(rows: DataFrame, name: str, measure: Scoped, context: Context) -> DataFrame:
     """Replace the base value in column ``name`` by, or compare it with, its value in the other scope."""
     other = measure.scope.apply(context)
-    value = measure.base.formula()
-    value_of_nothing = replace(other, cells=context.cells.limit(0), by=()).totals().select(value).scalar()
-    scoped = F.coalesce("_scoped", value_of_nothing)
-    return (
-        _beside(rows, other.totals().select(*other.by, value.alias("_scoped")), other.by)
-        .withColumn(name, measure.compare(F.col(name), scoped) if measure.compare else scoped)
-        .drop("_scoped")
-    )
+    scoped = measure.base.formula()
+    value = measure.compare(F.col(name), scoped) if measure.compare else scoped
+    return _beside(rows, other.totals(), other.by).withColumn(name, value)
 
 
 def _rank(rows: DataFrame, name: str, measure: Ranked, context: Context) -> DataFrame:
@@ -122,7 +125,6 @@ def _rank(rows: DataFrame, name: str, measure: Ranked, context: Context) -> Data
         _beside(rows, ladders, other.by)
         .withColumn("_members", members.groupBy().count().scalar())
         .withColumn(name, F.size(better) + 1)
-        .drop("_ladder", "_members")
     )
 
 

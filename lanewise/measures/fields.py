@@ -63,13 +63,16 @@ ROLES = {
 }
 
 DATE_FIELDS = tuple(DIM_DATE.names)
+MONTH_FIELDS = ("year", "quarter", "month", "month_name", "month_abbr", "year_month", "year_quarter")
 DATE_LIMITS = {"date_from": operator.ge, "date_to": operator.le}
 
-# Every field with the fact column that determines it.
+# Every field with the fact column that determines it. Fields that need no day come from the month,
+# by which the facts are stored, so a filter on them skips whole partitions.
 FIELD_SOURCES = {
     **{name: name for name in ("region", "country", "order_status", "priority_level", "is_late")},
     "delay_bucket": "delay_days",
     **dict.fromkeys(DATE_FIELDS, "order_date"),
+    **dict.fromkeys(MONTH_FIELDS, "order_year_month"),
     **{field: role.key for role in ROLES.values() for field in role.fields},
 }
 
@@ -97,9 +100,10 @@ def source_columns(fields: Iterable[str]) -> list[str]:
 def with_fields(rows: DataFrame, star: Star, fields: Collection[str]) -> DataFrame:
     """Add fields to orders or to their totals, joining only the dimensions that they come from."""
     sources = source_columns(fields)
-    if "order_date" in sources:
-        attributes = calendar_attributes("order_date")
-        rows = rows.withColumns({field: attributes[field] for field in fields if field in attributes})
+    for source in {"order_date", "order_year_month"}.intersection(sources):
+        attributes = calendar_attributes("_day")
+        dated = {field: attributes[field] for field in fields if FIELD_SOURCES[field] == source}
+        rows = rows.withColumn("_day", F.col(source).cast("date")).withColumns(dated).drop("_day")
     if "delay_bucket" in fields:
         rows = rows.withColumn("delay_bucket", F.expr(DELAY_BUCKET_SQL))
     for table, role in ROLES.items():

@@ -59,10 +59,10 @@ def cell_counts(rows: DataFrame) -> DataFrame:
     return texts.unpivot([], rows.columns, "column_name", "value").dropna().groupBy("column_name", "value").count()
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """:func:`null_counts` with ``n_unique``, the exact number of distinct non-null values."""
+def with_distinct_counts(profile: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``n_unique``, the exact number of distinct non-null values, to a profile of the columns of ``rows``."""
     distinct = cell_counts(rows).groupBy("column_name").agg(F.count("*").alias("n_unique"))
-    return null_counts(rows).join(distinct, "column_name", "left").fillna({"n_unique": 0})
+    return profile.join(distinct, "column_name", "left").fillna({"n_unique": 0})
 
 
 def approx_column_profile(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from lanewise.operators import profiling
 from lanewise.plans.star import open_star
 from lanewise.schemas import EXTRACT_KEYS, ORDERS
 from lanewise.sources.raw import read_raw
+from lanewise.sources.scratch import materialize
 
 ORDER_MEASURES = ("order_value", "shipping_cost", "delay_days", "lead_time_days", "shipping_cost_ratio")
 
@@ -52,17 +53,14 @@ def incomplete_columns(rows: DataFrame) -> DataFrame:
 
     A cheap first pass finds those columns, so that only their values are shuffled to be counted.
     """
-    names = [column.column_name for column in profiling.missing_values(rows).collect()]
-    return (
-        profiling.column_profile(rows.select(*names) if names else rows.limit(0))
-        .where("null_count > 0")
-        .select(
-            "column_name",
-            "dtype",
-            F.col("null_count").alias("n_null"),
-            percent("null_count", "row_count", 2).alias("pct_null"),
-            "n_unique",
-        )
+    incomplete = materialize(profiling.null_counts(rows).where("null_count > 0"), "null-counts")
+    names = [column.column_name for column in incomplete.collect()]
+    return profiling.with_distinct_counts(incomplete, rows.select(*names) if names else rows.limit(0)).select(
+        "column_name",
+        "dtype",
+        F.col("null_count").alias("n_null"),
+        percent("null_count", "row_count", 2).alias("pct_null"),
+        "n_unique",
     )
 
 
@@ -95,7 +93,7 @@ def before_and_after(before: DataFrame, after: DataFrame, dataset: str) -> DataF
     left = profiling.null_counts(after).selectExpr("column_name", "null_count AS missing_after")
     rows_after = after.groupBy().count().scalar()
     return (
-        profiling.column_profile(before)
+        profiling.with_distinct_counts(profiling.null_counts(before), before)
         .join(left, "column_name", "left")
         .select(
             F.lit(dataset).alias("dataset"),

@@ -167,8 +167,8 @@ DIMENSIONS = ("dim_date", *MASTER_EXTRACTS)
 
 PRIMARY_KEYS = {table: schema.names[0] for table, schema in STAR_TABLES.items()}
 
-# The two order-grain tables are stored by month, so that reports on a period skip the rest.
-PARTITION_COLUMNS = {"fact_orders": "order_year_month", "analytics": "order_year_month"}
+# The facts are stored by month, so that a report on a period skips the rest.
+PARTITION_COLUMNS = {"fact_orders": "order_year_month"}
 
 # The fact table's foreign keys with the dimension that each points at.
 FOREIGN_KEYS = {

@@ -67,7 +67,7 @@ def stream_late_order_monitor(
         f"order_id string, updated_at timestamp, actual_delivery_date date, {_STATE_COLUMNS}",
         keys=["order_id"],
     )
-    clock = KeyedTable(spark, f"{output_dir}/clock", "today date", keys=[])
+    clock = KeyedTable(spark, f"{output_dir}/clock", "today date", keys=["today"])
     open_orders = KeyedTable(spark, f"{output_dir}/open_orders", f"order_id string, {_STATE_COLUMNS}", ["order_id"])
     alerts = KeyedTable(
         spark,

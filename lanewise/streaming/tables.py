@@ -44,9 +44,10 @@ class KeyedTable:
     def read(self, before_batch: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that a batch found; with ``keys_of``, only those of its keys."""
         snapshot, changes = self._folders(before_batch)
-        rows = self._scan(snapshot, keys_of)
+        rows, changed = self._scan(snapshot), self._scan(changes)
+        if keys_of is not None and (snapshot or changes):
+            rows, changed = map(self._selector(keys_of), (rows, changed))
         if changes:
-            changed = self._scan(changes, keys_of)
             newest = first_per_key(changed, self.keys, [F.desc("_batch")]) if len(changes) > 1 else changed
             rows = stack([join_groups(rows, changed.select(*self.keys), self.keys, "anti"), newest])
         return rows.drop("_batch").where(self.live)
@@ -91,15 +92,24 @@ class KeyedTable:
                 break
         return snapshot, changes
 
-    def _scan(self, paths: Sequence[str], keys_of: DataFrame | None) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(f"{self.columns}, _batch bigint").parquet(*paths)
-        if not paths:
-            return rows.limit(0)
-        return rows if keys_of is None else join_groups(rows, keys_of.select(*self.keys).distinct(), self.keys, "semi")
+        return rows if paths else rows.limit(0)
+
+    def _selector(self, wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the keys of ``wanted``.
+
+        Files are sorted by key, so the range of the keys lets Parquet skip most of a long history
+        when a batch holds only recent ids.
+        """
+        leading = F.col(self.keys[0])
+        in_range = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
+        keys = wanted.select(*self.keys).distinct()
+        return lambda rows: join_groups(rows.where(in_range), keys, self.keys, "semi")
 
     def _write(self, batch_id: int, kind: str, rows: DataFrame) -> DataFrame:
         typed = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(self.columns)]
-        rows = rows.selectExpr(*typed, f"{batch_id}L AS _batch")
+        rows = rows.selectExpr(*typed, f"{batch_id}L AS _batch").sortWithinPartitions(*self.keys)
         return write_table(rows, self.folder, f"{batch_id - BEFORE_STREAM:010d}-{kind}").drop("_batch")
 
 

@@ -1,9 +1,13 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
 from lanewise import cli
+from lanewise.commands import commands
 from tests.comparing import model_rows
 
 
@@ -32,3 +36,8 @@ def test_options_reach_the_command_and_the_result_is_exported(messy, tmp_path, c
 def test_a_missing_input_ends_with_one_line_and_an_error_code(tmp_path, capsys):
     assert cli.main(["clean_orders", str(tmp_path)]) == 1
     assert capsys.readouterr().err == f"lanewise: Input not found: {tmp_path}/raw_orders.parquet\n"
+
+
+def test_every_command_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "commands.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(commands())

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.commands import commands
+from lanewise.measures.evaluation import evaluate
 from lanewise.operators.combine import look_up
 from lanewise.operators.dedupe import first_per_key
 from lanewise.plans.star import StoredStar
 from lanewise.reports import delays, overview, warehouses
+from lanewise.streaming.tables import KeyedTable
 
 
 def plan_of(rows) -> str:
@@ -49,9 +51,18 @@ def test_the_worst_orders_are_found_without_a_full_sort(spark, small):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_a_month_of_the_stored_facts_is_read_alone(spark, messy_star):
-    month = StoredStar(spark, messy_star).fact().where("order_year_month = '2024-02'")
-    assert re.search(r"PartitionFilters: \[[^\]]*2024-02", plan_of(month))
+def test_report_filters_reach_the_stored_facts(never_broadcasting, messy_star):
+    filters = {"year_quarter": "2024-Q1", "region": "Africa", "date_to": "2024-02-20"}
+    plan = plan_of(evaluate(StoredStar(never_broadcasting, messy_star), ["late_rate_pct"], ["carrier_name"], filters))
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-Q1", plan)
+    assert "EqualTo(region,Africa)" in plan and "LessThanOrEqual(order_date,2024-02-20)" in plan
+
+
+def test_a_batch_reads_only_its_range_of_the_stored_keys(never_broadcasting, tmp_path):
+    table = KeyedTable(never_broadcasting, str(tmp_path), "id bigint", ["id"])
+    table.replace(0, never_broadcasting.range(100))
+    plan = plan_of(table.read(keys_of=never_broadcasting.range(90, 95)))
+    assert "GreaterThanOrEqual(id,90)" in plan and "LessThanOrEqual(id,94)" in plan
 
 
 def test_a_dominant_key_is_split_when_its_dimension_is_too_large_to_broadcast(never_broadcasting):
