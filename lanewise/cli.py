@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lanewise.commands import commands
@@ -69,8 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel("ERROR")
     try:
         result = command(spark, **options)
-    except (MissingInputError, MissingColumnsError, UnknownNameError, ControlTotalsError) as error:
-        print(f"lanewise: {error}", file=sys.stderr)
+    except (MissingInputError, MissingColumnsError, UnknownNameError, ControlTotalsError, AnalysisException) as error:
+        print(f"lanewise: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     if export_dir:
         result = write_csv(result, export_dir, command.__name__)

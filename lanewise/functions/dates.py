@@ -25,9 +25,9 @@ def year_quarter(day: str) -> Column:
     return F.expr(f"year({day}) || '-Q' || quarter({day})")
 
 
-def month_number(day: str) -> Column:
-    """Months since the year 0, so that a range frame over it follows the calendar across gaps."""
-    return F.expr(f"year({day}) * 12 + month({day}) - 1")
+def month_number() -> Column:
+    """A fact row's ``month`` counted from the year 0, so that a range frame follows the calendar across gaps."""
+    return F.expr("order_year * 12 + order_month - 1 AS month")
 
 
 def month_number_of(day: date) -> int:

@@ -87,7 +87,7 @@ def load(star: StoredStar, database: str | None = None) -> DataFrame:
         )
         for name, kind in publish(star.spark, star.folder, database).items()
     )
-    return materialize(counts.coalesce(1), "load-counts")
+    return materialize(counts.repartition(1).sortWithinPartitions("object_name"), "load-counts")
 
 
 def run_catalog_load_job(

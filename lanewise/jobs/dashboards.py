@@ -11,7 +11,7 @@ from lanewise.jobs.star_schema import stored_star
 from lanewise.measures import cards
 from lanewise.measures.fields import SAVED_VIEWS
 from lanewise.operators.combine import stack
-from lanewise.plans.facts import with_main_category
+from lanewise.plans.facts import shared_totals, with_main_category
 from lanewise.plans.star import Star
 from lanewise.reports import carriers, delays, geography, kpis, overview, warehouses
 from lanewise.session import run_together
@@ -25,30 +25,31 @@ REFRESH_LOG = "last_refresh"
 def _pages(star: Star, saved_filters: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]:
     """For each page, its datasets with the functions that compute them."""
     fact, fleet, sites, products = star.fact(), star.carriers(), star.warehouses(), star.products()
+    totals = shared_totals(fact)
     return {
         "executive": {
             "dashboard_cards_by_filter": partial(cards.executive_cards, star, saved_filters),
-            "kpi_monthly_trends": partial(kpis.monthly_kpis, fact),
-            "geo_drilldown": partial(geography.drilldown, fact),
-            "order_status_split": partial(overview.status_split, fact),
-            "region_priority_pivot": partial(geography.priority_mix, fact),
+            "kpi_monthly_trends": partial(kpis.monthly_kpis, totals),
+            "geo_drilldown": partial(geography.drilldown, totals),
+            "order_status_split": partial(overview.status_split, totals),
+            "region_priority_pivot": partial(geography.priority_mix, totals),
         },
         "carriers": {
-            "carrier_scorecard": partial(carriers.yearly_scorecard, fact, fleet),
-            "carrier_quadrants": partial(carriers.cost_reliability_quadrants, fact, fleet),
-            "carrier_monthly_trend": partial(carriers.monthly_late_rates, fact, fleet),
-            "best_and_worst_carriers": partial(carriers.punctuality_extremes, fact, fleet),
+            "carrier_scorecard": partial(carriers.yearly_scorecard, totals, fleet),
+            "carrier_quadrants": partial(carriers.cost_reliability_quadrants, totals, fleet),
+            "carrier_monthly_trend": partial(carriers.monthly_late_rates, totals, fleet),
+            "best_and_worst_carriers": partial(carriers.punctuality_extremes, totals, fleet),
         },
         "warehouses": {
-            "warehouse_season_heatmap": partial(warehouses.seasonal_late_rates, fact, sites),
-            "warehouse_scorecard": partial(warehouses.site_cards, fact, sites),
-            "warehouse_monthly_load": partial(warehouses.monthly_load, fact, sites),
+            "warehouse_season_heatmap": partial(warehouses.seasonal_late_rates, totals, sites),
+            "warehouse_scorecard": partial(warehouses.site_cards, totals, sites),
+            "warehouse_monthly_load": partial(warehouses.monthly_load, totals, sites),
         },
         "delays": {
             "delay_distribution": partial(delays.delay_buckets, fact),
-            "rolling_late_rate": partial(delays.late_rate_trend, fact),
+            "rolling_late_rate": partial(delays.late_rate_trend, totals),
             "kpi_by_category": partial(kpis.category_kpis, with_main_category(fact, products)),
-            "kpi_by_priority": partial(kpis.priority_kpis, fact),
+            "kpi_by_priority": partial(kpis.priority_kpis, totals),
             "critical_late_order_details": partial(cards.order_details, star, SAVED_VIEWS["critical_late"]),
             "saved_view_alerts": partial(cards.alert_cards, star),
         },

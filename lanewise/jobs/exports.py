@@ -10,6 +10,7 @@ from lanewise.functions.arithmetic import as_doubles
 from lanewise.jobs.star_schema import stored_star
 from lanewise.operators.combine import stack
 from lanewise.operators.profiling import by_table
+from lanewise.plans.facts import shared_totals
 from lanewise.plans.star import Star, open_star
 from lanewise.reports import kpis
 from lanewise.schemas import STAR_TABLES
@@ -17,14 +18,15 @@ from lanewise.session import run_together
 from lanewise.sources.scratch import scratch_folder
 from lanewise.sources.tables import read_csv, write_csv
 
-KPI_TABLES: Mapping[str, Callable[[Star], DataFrame]] = {
-    "kpi_global": lambda star: kpis.headline_kpis(star.fact()),
-    "kpi_by_carrier": lambda star: kpis.carrier_kpis(star.fact(), star.carriers()),
-    "kpi_by_warehouse": lambda star: kpis.warehouse_kpis(star.fact(), star.warehouses()),
-    "kpi_by_region": lambda star: kpis.region_kpis(star.fact()),
-    "kpi_monthly_trends": lambda star: kpis.monthly_kpis(star.fact()),
-    "kpi_by_priority": lambda star: kpis.priority_kpis(star.fact()),
-    "kpi_by_category": lambda star: kpis.category_kpis(star.analytics()),
+# Each KPI table as a function of the facts, or of their shared totals, and the rest of the star.
+KPI_TABLES: Mapping[str, Callable[[DataFrame, Star], DataFrame]] = {
+    "kpi_global": lambda fact, star: kpis.headline_kpis(fact),
+    "kpi_by_carrier": lambda fact, star: kpis.carrier_kpis(fact, star.carriers()),
+    "kpi_by_warehouse": lambda fact, star: kpis.warehouse_kpis(fact, star.warehouses()),
+    "kpi_by_region": lambda fact, star: kpis.region_kpis(fact),
+    "kpi_monthly_trends": lambda fact, star: kpis.monthly_kpis(fact),
+    "kpi_by_priority": lambda fact, star: kpis.priority_kpis(fact),
+    "kpi_by_category": lambda fact, star: kpis.category_kpis(star.analytics()),
 }
 
 SUMMARY_KPIS = (
@@ -63,7 +65,8 @@ def executive_summary(exported: Mapping[str, DataFrame]) -> DataFrame:
 
 def export_kpis(star: Star, folder: str) -> DataFrame:
     """Export the seven KPI tables, and return their summary."""
-    tables = {name: compute(star) for name, compute in KPI_TABLES.items()}
+    totals = shared_totals(star.fact())
+    tables = {name: compute(totals, star) for name, compute in KPI_TABLES.items()}
     return executive_summary(export_tables(star.spark, tables, folder))
 
 

@@ -142,7 +142,8 @@ def evaluate_measures_ad_hoc(
     """
     if measures is None and by is None and filters is None:
         measures, by, filters = OPENING_MEASURES, OPENING_GROUPS, OPENING_FILTERS
-    return evaluate(open_star(spark, data_dir), measures or BASE_MEASURES, by or (), filters)
+    report = evaluate(open_star(spark, data_dir), measures or BASE_MEASURES, by or (), filters)
+    return report.orderBy(*by) if by else report
 
 
 def measures_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:

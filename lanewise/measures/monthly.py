@@ -33,7 +33,7 @@ def monthly_series(orders: DataFrame, key: str, first: date, last: date) -> Data
     a month falls to nothing.
     """
     in_calendar = orders.where(F.isnotnull(key) & F.col("order_date").between(first, last))
-    months = _every_month(tally(in_calendar, key, month_number("order_date").alias("month")), key, first, last)
+    months = _every_month(tally(in_calendar, key, month_number()), key, first, last)
     in_time = Window.partitionBy(key).orderBy("month")
     this_year = Window.partitionBy(key, F.floor(F.col("month") / 12)).orderBy("month")
     late, total = (F.sum(name).over(in_time.rowsBetween(-2, 0)) for name in ("late_orders", "total_orders"))

@@ -49,7 +49,7 @@ def monthly_demand(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     return (
         per_order.join(orders, "order_id")
         .dropna(subset=DEMAND_SERIES)
-        .groupBy(*DEMAND_SERIES, month_number("order_date").alias("month"))
+        .groupBy(*DEMAND_SERIES, month_number())
         .agg(amount(F.sum("units")).alias("units"), F.sum("lines").alias("lines"))
     )
 
@@ -170,6 +170,6 @@ def forecast_late_rates(totals: DataFrame, origin: date, months: int = 6) -> Dat
 
 def late_rate_forecast(spark: SparkSession, data_dir: str, origin: date = MID_YEAR, months: int = 6) -> DataFrame:
     """Each carrier's late rate for the coming half year, to see the peaks ahead."""
-    orders = open_star(spark, data_dir).orders().select("carrier_id", "order_date", "is_late")
-    totals = tally(orders, "carrier_id", month_number("order_date").alias("month"))
+    orders = open_star(spark, data_dir).orders().select("carrier_id", "order_year", "order_month", "is_late")
+    totals = tally(orders, "carrier_id", month_number())
     return forecast_late_rates(materialize(totals, "monthly-lateness"), origin, months)

@@ -25,11 +25,11 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join a dimension that may be too large to broadcast to rows in which one key may dominate.
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a table that may be too large to broadcast to rows in which one key may dominate.
 
-    Spark broadcasts the dimension while it is below the session's threshold. Beyond that, adaptive
+    Spark broadcasts the table while it is below the session's threshold. Beyond that, adaptive
     execution splits a hot key's partition, but only if both sides come straight from a shuffle;
-    the hint keeps a deduplicated dimension from reusing its partitioning and blocking that.
+    the hint keeps a deduplicated table from reusing its partitioning and blocking that.
     """
-    return rows.join(dimension.hint("rebalance"), key, "left")
+    return rows.join(table.hint("rebalance"), key, how)

@@ -61,7 +61,12 @@ def merged_totals(totals: DataFrame) -> list[Column]:
 
 
 def tally(orders: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """Totals of fact rows per group; a single row without ``by``."""
+    """Totals of fact rows per group; a single row without ``by``.
+
+    Finer totals may stand in for the fact rows, which lets several reports share one pass over them.
+    """
+    if "total_orders" in orders.columns:
+        return regroup(orders, *by)
     return orders.groupBy(*by).agg(*order_totals(orders))
 
 

@@ -9,10 +9,23 @@ from lanewise.functions.dates import date_key, year_month
 from lanewise.functions.labels import DELAY_BUCKET_SQL
 from lanewise.operators.combine import look_up
 from lanewise.operators.quantiles import count_values, exact_quantiles
+from lanewise.operators.totals import tally
 from lanewise.plans.order_lines import totals_per_order
 from lanewise.schemas import ANALYTICS, COST_RATIO, FACT_ORDERS
 from lanewise.sources.scratch import materialize
 
+REPORT_AXES = (
+    "order_year",
+    "order_month",
+    "order_year_month",
+    "carrier_id",
+    "warehouse_id",
+    "region",
+    "country",
+    "order_status",
+    "priority_level",
+)
+
 
 def delay_days() -> Column:
     """Days from the promised to the actual delivery: negative if early, 0 if either is unknown."""
@@ -50,6 +63,14 @@ def order_facts(clean_orders: DataFrame, lines: DataFrame | None = None) -> Data
     return facts.selectExpr(*[name for name in FACT_ORDERS.names if name in available])
 
 
+def shared_totals(fact: DataFrame) -> DataFrame:
+    """The facts tallied by all the usual axes at once, for jobs that run many reports.
+
+    Its size follows the numbers of months, carriers and warehouses, not the number of orders.
+    """
+    return materialize(tally(fact, *REPORT_AXES), "shared-totals")
+
+
 def with_main_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Add the category and subcategory of each order's main product; null if it is unknown."""
     categories = products.selectExpr(

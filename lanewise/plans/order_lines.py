@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import decimal_ratio
 from lanewise.functions.parsing import parse_decimal
+from lanewise.operators.combine import look_up
 from lanewise.operators.dedupe import first_per_key
 from lanewise.schemas import DISCOUNT, FACT_ORDERS, LINE_NUMBER, LINE_TOTAL, ORDER_LINES, RAW_TABLES
 from lanewise.sources.raw import require_columns
@@ -49,7 +50,7 @@ def usable_lines(raw_lines: DataFrame) -> DataFrame:
 
 def clean(raw_lines: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """The usable lines that belong to a clean order."""
-    lines = usable_lines(raw_lines).join(clean_orders.select("order_id"), "order_id", "semi")
+    lines = look_up(usable_lines(raw_lines), clean_orders.select("order_id"), "order_id", "semi")
     return lines.selectExpr(*ORDER_LINES.names)
 
 

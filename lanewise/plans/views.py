@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.functions.arithmetic import DIVIDEND_TYPE
 from lanewise.functions.labels import DELAY_BUCKET_ORDER_SQL, DELAY_BUCKET_SQL
 from lanewise.operators.combine import stack
-from lanewise.operators.totals import regroup, tally, totals_sql
+from lanewise.operators.totals import regroup, totals_sql
+from lanewise.plans.facts import shared_totals
 from lanewise.plans.star import Star, open_star
 from lanewise.schemas import DIMENSIONS, FACT_ORDERS, STAR_TABLES
-from lanewise.sources.scratch import materialize
 
 
 def _ratio(numerator: str, denominator: str) -> str:
@@ -150,8 +150,7 @@ CATALOG_VIEWS = {
 
 def register_kpi_views(fact: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> None:
     """Define the six KPI views for this session. One pass over the facts serves them all."""
-    groupings = [key for view in KPI_VIEWS.values() for key in view.grouping]
-    cells = materialize(tally(fact, *groupings), "view-totals")
+    cells = shared_totals(fact)
     dimensions = {"dim_carrier": carriers, "dim_warehouse": warehouses}
     for name, view in KPI_VIEWS.items():
         rows = fact.sparkSession.sql(view.over_totals("{totals}"), totals=regroup(cells, *view.grouping), **dimensions)

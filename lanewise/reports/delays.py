@@ -97,7 +97,7 @@ def late_rate_trend(orders: DataFrame) -> DataFrame:
     last_rows, last_months = by_month.rowsBetween(-2, 0), by_month.rangeBetween(-2, 0)
     pooled = percent(F.sum("late_orders").over(last_months), F.sum("total_orders").over(last_months))
     return (
-        tally(orders, month_number("order_date").alias("month"))
+        tally(orders, month_number())
         .select(
             month_label("month").alias("order_year_month"),
             "total_orders",

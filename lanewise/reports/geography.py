@@ -93,9 +93,16 @@ def geo_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_mix(orders: DataFrame) -> DataFrame:
     """Order counts per region, with a column for each priority and their total."""
-    priority = F.col("priority_level")
-    counts = [F.count_if(priority == level).alias(f"{level.lower()}_orders") for level in PRIORITY_LEVELS]
-    return orders.groupBy("region").agg(*counts, F.count("*").alias("total_orders"))
+    columns = [f"{level.lower()}_orders" for level in PRIORITY_LEVELS]
+    return (
+        tally(orders, "region", "priority_level")
+        .groupBy("region")
+        .pivot("priority_level", list(PRIORITY_LEVELS))
+        .sum("total_orders")
+        .toDF("region", *columns)
+        .fillna(0)
+        .withColumn("total_orders", sum(map(F.col, columns)))
+    )
 
 
 def region_priority_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def _punctuality() -> list[Column]:
 
 def headline_kpis(fact: DataFrame) -> DataFrame:
     """One row of fourteen KPIs over all orders. Without orders, sums are 0 and means null."""
-    return tally(fact).select(
+    totals = tally(fact).fillna(0, ["total_orders", "delivered_orders", "late_orders"])
+    return totals.select(
         "total_orders",
         F.col("delivered_orders").alias("total_delivered"),
         amount(or_zero("revenue"), 2).alias("total_revenue"),

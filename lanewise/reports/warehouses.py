@@ -154,7 +154,7 @@ def unusual_months(orders: DataFrame, baseline_months: int = 12) -> DataFrame:
     usual = ratio(before("late_orders"), before("total_orders"))
     expected = F.col("total_orders") * usual
     score = F.round(z_score("late_orders", expected, F.sqrt(expected * (1 - usual))), 6)
-    months = tally(orders.dropna(subset="warehouse_id"), "warehouse_id", month_number("order_date").alias("month"))
+    months = tally(orders.dropna(subset="warehouse_id"), "warehouse_id", month_number())
     return months.select(
         "warehouse_id",
         month_label("month").alias("order_year_month"),

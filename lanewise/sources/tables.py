@@ -3,12 +3,17 @@
 A table is the subfolder ``name`` of a location. Writing it replaces that table and nothing else.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.errors import MissingInputError
 from lanewise.sources import files
 
+log = logging.getLogger(__name__)
+
 # RFC 4180 quoting with nothing trimmed, so that any text survives a round trip.
 _CSV_FORMAT = {
     "header": True,
@@ -64,8 +69,17 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) ->
     return spark.read.schema(schema).options(**_CSV_FORMAT, **_CSV_READING).csv(_committed(spark, folder, name))
 
 
+def _without_exponent(name: str) -> Column:
+    """A double as text with all its digits. Spark would print it with an exponent from ten million up."""
+    plain = rf"regexp_replace(string(cast(`{name}` AS decimal(38,10))), r'(\.\d+?)0*$', '$1')"
+    return F.expr(f"if(abs(`{name}`) BETWEEN 1e7 AND 1e27, {plain}, string(`{name}`))")
+
+
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace a table of UTF-8 CSV files with headers and return what was stored."""
-    writer = rows.write.options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-    writer.csv(f"{folder}/{name}", mode="overwrite")
+    written = Observation()
+    texts = rows.withColumns({column: _without_exponent(column) for column, kind in rows.dtypes if kind == "double"})
+    writer = texts.observe(written, F.count("*").alias("rows")).write
+    writer.options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(f"{folder}/{name}", mode="overwrite")
+    log.info("Wrote %d rows to %s/%s", written.get["rows"], folder, name)
     return read_csv(rows.sparkSession, folder, name, rows.schema)

@@ -20,6 +20,7 @@ from lanewise.operators.dedupe import first_per_key
 from lanewise.plans.facts import is_late
 from lanewise.sources.raw import stream_raw
 from lanewise.sources.scratch import scratch_folder
+from lanewise.sources.tables import write_table
 from lanewise.streaming.batches import drain
 from lanewise.streaming.tables import KeyedTable, net_effect
 
@@ -61,12 +62,6 @@ def stream_late_order_monitor(
     the open orders are kept in a table of their own, and only they are looked at again each batch.
     """
     output_dir = output_dir or scratch_folder(spark, "late-order-monitor")
-    states = KeyedTable(
-        spark,
-        f"{output_dir}/order_states",
-        f"order_id string, updated_at timestamp, actual_delivery_date date, {_STATE_COLUMNS}",
-        keys=["order_id"],
-    )
     clock = KeyedTable(spark, f"{output_dir}/clock", "today date", keys=["today"])
     open_orders = KeyedTable(spark, f"{output_dir}/open_orders", f"order_id string, {_STATE_COLUMNS}", ["order_id"])
     alerts = KeyedTable(
@@ -78,7 +73,7 @@ def stream_late_order_monitor(
     )
 
     def review(batch: DataFrame, batch_id: int) -> None:
-        touched = states.upsert(batch_id, batch)
+        touched = write_table(batch, output_dir, "current_batch")
         days = stack([clock.read(batch_id), touched.select(utc_date("updated_at").alias("today"))])
         today = clock.replace(batch_id, days.agg(F.max("today").alias("today"))).first().today
         waiting = open_orders.read(batch_id).join(touched.select("order_id"), "order_id", "anti")

@@ -91,7 +91,7 @@ def test_exported_kpi_files_hold_the_kpi_tables(spark, messy, messy_star, tmp_pa
     exports.run_kpi_export_job(spark, messy_star, str(tmp_path))
     star = StoredStar(spark, messy_star)
     for name, compute in exports.KPI_TABLES.items():
-        assert_matches_sql(read_csv(spark, str(tmp_path), name, compute(star).schema), name, messy)
+        assert_matches_sql(read_csv(spark, str(tmp_path), name, compute(star.fact(), star).schema), name, messy)
 
 
 def test_the_star_schema_survives_a_csv_round_trip(spark, messy_star, tmp_path):

@@ -14,7 +14,8 @@ from lanewise.schemas import EXTRACT_KEYS
 from lanewise.sources import scratch
 from lanewise.sources.csv_files import read_file_lines
 from lanewise.sources.raw import read_raw
-from tests.building import order, raw_table
+from lanewise.sources.tables import write_csv
+from tests.building import frame, order, raw_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.messy import FILES
 
@@ -78,6 +79,14 @@ def test_csv_extracts_import_to_the_same_tables_in_the_same_order(splitting, sma
     assert_matches_sql(kpi_by_category(splitting, str(tmp_path / "raw")), "kpi_by_category", small)
 
 
+def test_large_amounts_are_exported_without_an_exponent_and_read_back_the_same(spark, tmp_path):
+    amounts = [17965085.05, -2e9, 12345678.123456789, 0.1135, 1e300]
+    stored = write_csv(frame(spark, "x double", [(x,) for x in amounts]).coalesce(1), str(tmp_path), "amounts")
+    [file] = (tmp_path / "amounts").glob("*.csv")
+    assert file.read_text().split()[:3] == ["x", "17965085.05", "-2000000000.0"]
+    assert [row.x for row in stored.collect()] == amounts
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     [path] = scratch.materialize(spark.range(3, numPartitions=1), "example").inputFiles()
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
