@@ -52,12 +52,16 @@ def ingest_order_folder(spark: SparkSession, csv_dir: str, output_dir: str | Non
     return store_order_files(read_file_lines(spark, csv_dir), output_dir or scratch_folder(spark, "ingest"))
 
 
+def csv_name(table: str) -> str:
+    return f"{table.removeprefix('raw_')}.csv"
+
+
 def import_csv_extracts(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Turn ``orders.csv``, ``order_lines.csv`` and the four master files into a source folder.
 
     Returns the number of rows stored for each table.
     """
-    paths = {table: files.require(spark, f"{csv_dir}/{table.removeprefix('raw_')}.csv") for table in EXTRACT_KEYS}
+    paths = {table: files.require(spark, f"{csv_dir}/{csv_name(table)}") for table in EXTRACT_KEYS}
 
     def convert(table: str) -> DataFrame:
         stored = write_table(read_csv_extract(spark, paths[table], table), output_dir, raw_name(table))

@@ -100,8 +100,7 @@ def measure_costs(orders: DataFrame) -> CostStatistics:
     return CostStatistics(carrier, medians.drop("null_count"), median, mean, deviation, replacement.cost)
 
 
-def repair_deliveries(orders: DataFrame, commonest_carrier: Column) -> DataFrame:
-    """Apply every repair but that of the shipping cost to :func:`distinct_orders`."""
+def _repair_deliveries(orders: DataFrame, commonest_carrier: Column) -> DataFrame:
     delivered = F.coalesce("actual_delivery_date", "expected_delivery_date")
     too_early = delivered < F.col("order_date")
     assumed_delivery = F.date_add("order_date", domain.ASSUMED_LEAD_DAYS)
@@ -120,6 +119,14 @@ def repair_deliveries(orders: DataFrame, commonest_carrier: Column) -> DataFrame
     )
 
 
+def repair_without_costs(orders: DataFrame) -> DataFrame:
+    """Apply every repair but that of the shipping cost to :func:`distinct_orders`.
+
+    This plan is fully lazy; the commonest carrier is only looked for if ``carrier_id`` is used.
+    """
+    return _repair_deliveries(orders, orders.groupBy("carrier_id").count().agg(_commonest_carrier()).scalar())
+
+
 def repair_orders(orders: DataFrame, statistics: CostStatistics) -> DataFrame:
     """Apply all repairs to :func:`distinct_orders`, keeping the unusable ones and the flags."""
     filled = F.coalesce("shipping_cost", F.coalesce("carrier_median", F.lit(statistics.overall_median)).cast(MONEY))
@@ -127,7 +134,7 @@ def repair_orders(orders: DataFrame, statistics: CostStatistics) -> DataFrame:
     outlier = is_outlier(score)
     cost = F.when(outlier, F.lit(statistics.replacement).cast(COST)).otherwise(F.col("cost_before"))
     return (
-        repair_deliveries(orders, F.lit(statistics.commonest_carrier))
+        _repair_deliveries(orders, F.lit(statistics.commonest_carrier))
         .join(statistics.carrier_medians, "carrier_id", "left")
         .withColumns({"cost_imputed": F.isnull("shipping_cost"), "cost_before": filled})
         .withColumns({"z_score": score, "cost_outlier": outlier, "shipping_cost": F.greatest(cost, F.lit(0))})
@@ -141,11 +148,6 @@ def clean(raw_orders: DataFrame) -> DataFrame:
 
 
 def clean_without_costs(raw_orders: DataFrame) -> DataFrame:
-    """The clean orders without ``shipping_cost``, which spares measuring the costs.
-
-    This plan is fully lazy; the commonest carrier is only looked for if ``carrier_id`` is used.
-    """
-    orders = distinct_orders(raw_orders)
-    carrier = orders.groupBy("carrier_id").count().agg(_commonest_carrier()).scalar()
+    """The clean orders without ``shipping_cost``, which spares measuring the costs."""
     columns = [name for name in ORDERS.names if name != "shipping_cost"]
-    return repair_deliveries(orders, carrier).where(is_usable()).selectExpr(*columns)
+    return repair_without_costs(distinct_orders(raw_orders)).where(is_usable()).selectExpr(*columns)

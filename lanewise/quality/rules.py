@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.domain import ORDER_STATUSES, PRIORITY_LEVELS
-from lanewise.functions.arithmetic import amount, is_outlier, or_zero, z_score
+from lanewise.functions.arithmetic import amount, is_outlier, or_zero, percent, z_score
 from lanewise.functions.parsing import match_label, parse_date, parse_double
 from lanewise.operators.combine import attach_row, stack
 from lanewise.operators.profiling import by_table, summarize_each
 from lanewise.plans import order_lines, orders
+from lanewise.plans.facts import is_late
 from lanewise.schemas import COST
 from lanewise.sources.raw import read_raw
 
@@ -117,3 +118,26 @@ def cleaning_counters(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
 def cleaning_audit_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     """An account of everything that cleaning changes."""
     return cleaning_counters(read_raw(spark, source_dir, "raw_orders"), read_raw(spark, source_dir, "raw_order_lines"))
+
+
+def imputation_effect(raw_orders: DataFrame) -> DataFrame:
+    """Per carrier: the reported late rate, next to that of the orders whose carrier and delivery were stated.
+
+    Cleaning takes an unknown delivery to be on time and gives unknown carriers' orders to the
+    commonest one. ``worst_case_late_pct`` instead takes every unknown or impossible delivery as late.
+    """
+    repaired = orders.repair_without_costs(orders.distinct_orders(raw_orders)).where(orders.is_usable())
+    assumed = F.expr("delivery_imputed OR delivery_incoherent")
+    stated, late = ~(assumed | F.col("carrier_imputed")), is_late() == 1
+    return repaired.groupBy("carrier_id").agg(
+        F.count("*").alias("total_orders"),
+        F.count_if(stated).alias("stated_orders"),
+        percent(F.count_if(late), F.count("*")).alias("late_rate_pct"),
+        percent(F.count_if(late & stated), F.count_if(stated)).alias("stated_late_pct"),
+        percent(F.count_if(late | assumed), F.count("*")).alias("worst_case_late_pct"),
+    )
+
+
+def delivery_imputation_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each carrier's punctuality rests on what cleaning assumed."""
+    return imputation_effect(read_raw(spark, source_dir, "raw_orders"))

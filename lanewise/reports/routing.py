@@ -167,3 +167,35 @@ def reallocation_gain(orders: DataFrame, worst_carriers: int = 3, reliable_below
 def carrier_reallocation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delays dropping the three worst carriers would avoid."""
     return reallocation_gain(open_star(spark, data_dir).orders())
+
+
+def upgrade_gain(
+    orders: DataFrame, carriers: DataFrame, below: str = "Economy", minimum: str = "Standard"
+) -> DataFrame:
+    """Per urgent priority: what moving its orders from service level ``below`` to ``minimum`` would do.
+
+    A moved order takes on the late rate and the cost ratio of the better level in its own region
+    and priority, so a level is not credited for serving easy places. Where there is nothing to
+    compare with, the orders stay.
+    """
+    urgent = orders.where(F.col("priority_level").isin(*URGENT_PRIORITIES))
+    levels = tally_by_attributes(urgent, carriers, "carrier_id", ["service_level"], by=["priority_level", "region"])
+
+    def on(level: str, value: Column) -> Column:
+        return F.max(F.when(F.col("service_level") == level, value))
+
+    moved = {total: on(below, F.col(total)) for total in ("total_orders", "late_orders", "revenue", "cost")}
+    regions = levels.groupBy("priority_level", "region").agg(
+        moved["total_orders"].alias("upgraded_orders"),
+        moved["late_orders"].alias("late_orders"),
+        (moved["late_orders"] - moved["total_orders"] * on(minimum, metrics.late_rate()) / 100).alias("delays_avoided"),
+        (moved["revenue"] * on(minimum, metrics.cost_ratio()) / 100 - moved["cost"]).alias("extra_shipping_cost"),
+    )
+    effects = regions.columns[2:]
+    return regions.dropna(subset=effects).groupBy("priority_level").agg(*[F.sum(name).alias(name) for name in effects])
+
+
+def urgent_order_upgrade_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delays avoided, and the cost added, if urgent orders never travelled on Economy."""
+    star = open_star(spark, data_dir)
+    return upgrade_gain(star.orders(costs=True), star.carriers())

@@ -42,11 +42,12 @@ def _number_rows(scanned: DataFrame, name: str, within: Sequence[str]) -> DataFr
 def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV file, or a folder of files with one layout, as the raw table ``table``.
 
-    Headers may be spelled loosely, and ``source_row`` records the order of the rows. Only the
-    masters may hold line breaks inside values, because a file that does cannot be split.
+    Headers may be spelled loosely, and ``source_row`` records the order of the rows. Files are
+    split among tasks, unless a quote left open on some line shows that a value spans lines.
     """
-    multi_line = table not in ("raw_orders", "raw_order_lines")
-    scanned = spark.read.csv(files.require(spark, path), header=True, escape='"', multiLine=multi_line)
+    lines = spark.read.text(files.require(spark, path))
+    multi_line = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    scanned = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
     return conform(_number_rows(scanned, "source_row", within=[]), RAW_TABLES[table], table)
 
 
