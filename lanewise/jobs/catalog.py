@@ -19,14 +19,17 @@ log = logging.getLogger(__name__)
 # Dimensions come first, so that the facts never point at a table that is not there yet.
 PUBLISHED_TABLES = (*DIMENSIONS, "fact_orders")
 
+_SOURCE_PROPERTY = "lanewise.source"
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def qualified_name(spark: SparkSession, database: str | None, name: str) -> str:
-    """The SQL name of a published object; without ``database``, in the session's current one."""
-    return f"{_quoted(database or spark.catalog.currentDatabase())}.{name}"
+def sql_names(spark: SparkSession, database: str | None) -> dict[str, str]:
+    """The qualified name of each table and view; without ``database``, in the session's current one."""
+    prefix = _quoted(database or spark.catalog.currentDatabase())
+    return {name: f"{prefix}.{name}" for name in (*PUBLISHED_TABLES, *CATALOG_VIEWS)}
 
 
 def _publish_table(spark: SparkSession, table: str, name: str, path: str) -> bool:
@@ -37,7 +40,8 @@ def _publish_table(spark: SparkSession, table: str, name: str, path: str) -> boo
         return False
     partitioning = f"PARTITIONED BY ({PARTITION_COLUMNS[table]})" if table in PARTITION_COLUMNS else ""
     spark.sql(
-        f"CREATE TABLE {name} ({STAR_TABLES[table].toDDL()}) USING parquet {partitioning} LOCATION :path",
+        f"CREATE TABLE {name} ({STAR_TABLES[table].toDDL()}) USING parquet {partitioning}"
+        f" LOCATION :path TBLPROPERTIES ('{_SOURCE_PROPERTY}' = :path)",
         args={"path": files.qualified(spark, path)},
     )
     if partitioning:
@@ -64,7 +68,7 @@ def publish(spark: SparkSession, star_dir: str, database: str | None = None) ->
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    names = {name: qualified_name(spark, database, name) for name in (*PUBLISHED_TABLES, *CATALOG_VIEWS)}
+    names = sql_names(spark, database)
     for name in names:
         spark.catalog.dropTempView(name)
     published = {}
@@ -79,10 +83,20 @@ def publish(spark: SparkSession, star_dir: str, database: str | None = None) ->
     return published
 
 
+def is_published(spark: SparkSession, star_dir: str, database: str | None = None) -> bool:
+    """Whether the catalog holds all tables and views, and its facts are those stored in ``star_dir``."""
+    names = sql_names(spark, database)
+    if not all(map(spark.catalog.tableExists, names.values())):
+        return False
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {names['fact_orders']}").collect())
+    return properties.get(_SOURCE_PROPERTY) == files.qualified(spark, f"{star_dir}/fact_orders")
+
+
 def load(star: StoredStar, database: str | None = None) -> DataFrame:
     """Publish a stored star schema, then verify it by counting the rows that SQL finds under each name."""
+    names = sql_names(star.spark, database)
     counts = stack(
-        star.spark.table(qualified_name(star.spark, database, name)).selectExpr(
+        star.spark.table(names[name]).selectExpr(
             f"'{name}' AS object_name", f"'{kind}' AS object_kind", "count(*) AS row_count"
         )
         for name, kind in publish(star.spark, star.folder, database).items()

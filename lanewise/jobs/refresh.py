@@ -22,7 +22,6 @@ from lanewise.jobs.star_schema import run_star_schema_job
 from lanewise.operators.combine import stack
 from lanewise.operators.totals import tally
 from lanewise.plans.star import CleanStar, StoredStar
-from lanewise.plans.views import CATALOG_VIEWS
 from lanewise.reports.kpis import headline_kpis
 from lanewise.schemas import MASTER_EXTRACTS, STAR_TABLES
 from lanewise.sources import files
@@ -37,13 +36,13 @@ STAGE_NAMES = ("clean", "transform", "load", "kpi")
 
 @dataclass(frozen=True)
 class Stage:
-    """A stage with the paths that it reads and commits, and the catalog names that it publishes."""
+    """A stage with the paths that it reads and commits, and a check on any effect that is not a file."""
 
     run: Callable[[], object]
     control_totals: Callable[[], DataFrame]
     inputs: list[str]
     outputs: list[str]
-    published: list[str]
+    in_effect: Callable[[], bool] | None = None
 
 
 def _totals_of_facts(fact: DataFrame) -> DataFrame:
@@ -57,7 +56,6 @@ def _totals_of_facts(fact: DataFrame) -> DataFrame:
 
 def _stages(spark: SparkSession, source_dir: str, output_dir: str, database: str | None) -> dict[str, Stage]:
     kpi_dir = f"{output_dir}/kpi"
-    sql_name = partial(catalog.qualified_name, spark, database)
 
     def extracts(*tables: str) -> list[str]:
         return [raw_path(source_dir, table) for table in tables]
@@ -77,28 +75,25 @@ def _stages(spark: SparkSession, source_dir: str, output_dir: str, database: str
             control_totals=lambda: _totals_of_facts(CleanStar(spark, source_dir, output_dir).orders(costs=True)),
             inputs=extracts("raw_orders", "raw_order_lines"),
             outputs=commits("clean_orders", "clean_order_lines", "quality_report"),
-            published=[],
         ),
         "transform": Stage(
             run=partial(run_star_schema_job, spark, source_dir, output_dir, clean_dir=output_dir),
             control_totals=lambda: _totals_of_facts(StoredStar(spark, output_dir).fact()),
             inputs=commits("clean_orders", "clean_order_lines") + extracts(*MASTER_EXTRACTS.values()),
             outputs=commits(*STAR_TABLES),
-            published=[],
         ),
         "load": Stage(
             run=lambda: catalog.load(StoredStar(spark, output_dir), database),
-            control_totals=lambda: _totals_of_facts(spark.table(sql_name("fact_orders"))),
+            control_totals=lambda: _totals_of_facts(spark.table(catalog.sql_names(spark, database)["fact_orders"])),
             inputs=commits(*catalog.PUBLISHED_TABLES),
             outputs=[],
-            published=[sql_name(name) for name in (*catalog.PUBLISHED_TABLES, *CATALOG_VIEWS)],
+            in_effect=partial(catalog.is_published, spark, output_dir, database),
         ),
         "kpi": Stage(
             run=lambda: export_kpis(StoredStar(spark, output_dir), kpi_dir),
             control_totals=exported_totals,
             inputs=commits("fact_orders", "analytics", "dim_carrier", "dim_warehouse"),
             outputs=commits(*KPI_TABLES, folder=kpi_dir),
-            published=[],
         ),
     }
 
@@ -109,7 +104,7 @@ def _fingerprints(spark: SparkSession, paths: list[str]) -> str:
 
 def _has_outputs(spark: SparkSession, stage: Stage) -> bool:
     stored = all(files.exists(spark, path) for path in stage.outputs)
-    return stored and all(spark.catalog.tableExists(name) for name in stage.published)
+    return stored and (stage.in_effect is None or stage.in_effect())
 
 
 def _bring_up_to_date(spark: SparkSession, stage: Stage, receipt: str, force: bool) -> bool:

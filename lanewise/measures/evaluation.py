@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise.errors import UnknownNameError
 from lanewise.measures.context import Context, Scope
-from lanewise.measures.definitions import BASE_MEASURES, COMPARISONS, MEASURES, Measure, Ranked, Scoped, Simple
+from lanewise.measures.definitions import BASE_MEASURES, MEASURES, Measure, Ranked, Scoped, Simple
 from lanewise.measures.fields import ROLES, Filters, filtered_field, passes, source_columns, with_fields
 from lanewise.operators.combine import attach_row, join_groups, stack
 from lanewise.operators.totals import regroup, tally
@@ -18,7 +18,19 @@ from lanewise.sources.scratch import materialize
 Measures = Iterable[str] | Mapping[str, Measure]
 
 # What the ad-hoc report shows until its user picks something else.
-OPENING_MEASURES = (*BASE_MEASURES, *COMPARISONS, "late_rate_status", "selected_region")
+OPENING_MEASURES = (
+    "total_orders",
+    "total_items_shipped",
+    "revenue_text",
+    "revenue_share_pct",
+    "shipping_cost_ratio_pct",
+    "late_rate_pct",
+    "late_rate_status",
+    "carrier_late_rate_vs_avg",
+    "carrier_rank_by_late_rate",
+    "revenue_yoy_growth_pct",
+    "orders_ytd",
+)
 OPENING_GROUPS = ("year_month", "carrier_id", "carrier_name")
 OPENING_FILTERS = {"year": 2024, "customer_segment": ("B2B", "Enterprise")}
 

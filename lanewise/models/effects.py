@@ -30,7 +30,7 @@ def adjusted_late_rates(orders: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     The model minimises the orders' squared errors plus ``penalty`` times the squared effects. Orders
     that agree in all factors enter as one weighted row. The penalty enters as one more row for each
-    effect, which observes it to be 0; that leaves the constant free, and is exact with either of
+    effect, which observes it to be 0; that leaves the constant free, and means the same to both of
     the solvers between which Spark chooses by the number of effects.
     """
     named = orders.select(*[F.col(column).alias(factor) for factor, column in FACTORS.items()], "is_late")

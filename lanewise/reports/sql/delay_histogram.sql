@@ -6,6 +6,7 @@ bins AS (
 )
 SELECT bin_no, low + span * (bin_no - 1) / 30 AS lower_edge, low + span * bin_no / 30 AS upper_edge,
     (SELECT count(*) FROM late
-        WHERE 30 * (days - low) >= span * (bin_no - 1) AND (30 * (days - low) < span * bin_no OR bin_no = 30)) AS order_count,
+        WHERE 30 * (days - low) >= span * (bin_no - 1) AND (30 * (days - low) < span * bin_no OR bin_no = 30))
+        AS order_count,
     mean_delay
 FROM bins

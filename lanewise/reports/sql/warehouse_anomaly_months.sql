@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT warehouse_id, order_year_month, date_trunc('month', order_date) AS month, count(*) AS n, count(*) FILTER (is_late = 1) AS k
+    SELECT warehouse_id, order_year_month, date_trunc('month', order_date) AS month, count(*) AS n,
+        count(*) FILTER (is_late = 1) AS k
     FROM deliveries WHERE warehouse_id IS NOT NULL GROUP BY ALL
 ), compared AS (
     SELECT m.*, coalesce(sum(b.n), 0)::BIGINT AS baseline_orders, sum(b.k) / sum(b.n) AS p

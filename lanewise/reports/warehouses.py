@@ -14,7 +14,7 @@ MONTH_COLUMNS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep",
 
 
 def lateness_by_site(orders: DataFrame, warehouses: DataFrame, more_orders_than: int = 100) -> DataFrame:
-    """Late rate and mean delay of each known site with enough orders to judge it; worst first."""
+    """Late rate and mean delay of each known site with enough orders to tell; worst first."""
     site = ["warehouse_name", "city", "country"]
     return (
         tally_by_attributes(orders, warehouses, "warehouse_id", site)

@@ -2,21 +2,27 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.sources.scratch import scratch_folder
 from lanewise.sources.tables import write_table
 
 
-def drain(stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, int], object]) -> None:
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """The job's own folder below ``output_dir``, so that no two jobs ever share their progress."""
+    return f"{output_dir or scratch_folder(spark, 'stream')}/{job}"
+
+
+def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], object]) -> None:
     """Apply a function to each micro-batch that is available now, and return when none is left.
 
-    Progress is kept below ``output_dir``. After a stop Spark hands over the unfinished batch again,
+    Progress is kept below ``folder``. After a stop Spark hands over the unfinished batch again,
     with the same rows and the same id.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{output_dir}/_checkpoint").start().awaitTermination()
+    writer.option("checkpointLocation", f"{folder}/_checkpoint").start().awaitTermination()
 
 
-def quarantine(rows: DataFrame, output_dir: str, batch_id: int) -> None:
+def quarantine(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Set rows aside in the table ``quarantine``, in a partition that a replay of the batch replaces."""
-    write_table(rows, f"{output_dir}/quarantine", f"batch={batch_id}")
+    write_table(rows, f"{folder}/quarantine", f"batch={batch_id}")

@@ -13,8 +13,7 @@ from lanewise.operators.combine import stack
 from lanewise.operators.dedupe import first_per_key
 from lanewise.plans import order_lines, orders
 from lanewise.sources.raw import stream_raw
-from lanewise.sources.scratch import scratch_folder
-from lanewise.streaming.batches import drain, quarantine
+from lanewise.streaming.batches import drain, job_folder, quarantine
 from lanewise.streaming.tables import KeyedTable, net_effect
 
 
@@ -39,16 +38,16 @@ def stream_order_intake(
     Rows without an order id or a valid order date are quarantined. The former count nowhere; orders
     whose standing row is one of the latter are counted under a null date.
     """
-    output_dir = output_dir or scratch_folder(spark, "order-intake")
+    folder = job_folder(spark, output_dir, "order_intake")
     seen = KeyedTable(
         spark,
-        f"{output_dir}/seen_orders",
+        f"{folder}/seen_orders",
         "order_id string, source_row bigint, order_date date, booked_value decimal(16,2), copies bigint",
         keys=["order_id"],
     )
     daily = KeyedTable(
         spark,
-        f"{output_dir}/daily_bookings",
+        f"{folder}/daily_bookings",
         "order_date date, order_count bigint, repeated_rows bigint, booked_value decimal(28,2)",
         keys=["order_date"],
         live="order_count > 0",
@@ -56,14 +55,14 @@ def stream_order_intake(
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         parsed = orders.parse_orders(batch.withColumn("as_stated", F.struct(*batch.columns)))
-        quarantine(parsed.where(~orders.is_usable()).select("as_stated.*"), output_dir, batch_id)
+        quarantine(parsed.where(~orders.is_usable()).select("as_stated.*"), folder, batch_id)
         arrivals = parsed.dropna(subset="order_id").select(
             "order_id", "source_row", "order_date", orders.booked_value().alias("booked_value"), F.expr("1 AS copies")
         )
         change = seen.merge(batch_id, arrivals, _first_with_copies)
         daily.add(batch_id, net_effect(change, _booking, daily.keys))
 
-    drain(stream_raw(spark, source_dir, "raw_orders", files_per_batch), output_dir, take_in)
+    drain(stream_raw(spark, source_dir, "raw_orders", files_per_batch), folder, take_in)
     return as_doubles(daily.read())
 
 
@@ -88,17 +87,17 @@ def stream_order_line_rollup(
     Lines are added up under their order id whether or not that order has arrived; the totals show
     once it has, with a valid date. A stream-to-stream join could not take back a counted line.
     """
-    output_dir = output_dir or scratch_folder(spark, "line-rollup")
+    folder = job_folder(spark, output_dir, "line_rollup")
     seen = KeyedTable(
         spark,
-        f"{output_dir}/seen_lines",
+        f"{folder}/seen_lines",
         "order_line_id string, source_row bigint, order_id string, usable boolean,"
         " quantity decimal(18,8), line_total decimal(22,2)",
         keys=["order_line_id"],
     )
     totals = KeyedTable(
         spark,
-        f"{output_dir}/order_totals",
+        f"{folder}/order_totals",
         "order_id string, source_row bigint, order_date date, total_lines bigint,"
         " quantity decimal(28,8), line_total decimal(28,2)",
         keys=["order_id"],
@@ -121,7 +120,7 @@ def stream_order_line_rollup(
         change = seen.merge(batch_id, lines, lambda rows: first_per_key(rows, seen.keys))
         totals.merge(batch_id, stack([heads, net_effect(change, _line_share, totals.keys)]), _order_with_totals)
 
-    drain(stack([new_orders, new_lines]), output_dir, match)
+    drain(stack([new_orders, new_lines]), folder, match)
     return (
         totals.read()
         .where("order_date IS NOT NULL AND total_lines > 0")

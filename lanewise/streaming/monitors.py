@@ -19,9 +19,8 @@ from lanewise.operators.combine import stack
 from lanewise.operators.dedupe import first_per_key
 from lanewise.plans.facts import is_late
 from lanewise.sources.raw import stream_raw
-from lanewise.sources.scratch import scratch_folder
 from lanewise.sources.tables import write_table
-from lanewise.streaming.batches import drain
+from lanewise.streaming.batches import drain, job_folder
 from lanewise.streaming.tables import KeyedTable, net_effect
 
 LOAD_WINDOW_DAYS = 7
@@ -61,19 +60,19 @@ def stream_late_order_monitor(
     Today is the UTC day of the newest update seen. An order can fall overdue without a message, so
     the open orders are kept in a table of their own, and only they are looked at again each batch.
     """
-    output_dir = output_dir or scratch_folder(spark, "late-order-monitor")
-    clock = KeyedTable(spark, f"{output_dir}/clock", "today date", keys=["today"])
-    open_orders = KeyedTable(spark, f"{output_dir}/open_orders", f"order_id string, {_STATE_COLUMNS}", ["order_id"])
+    folder = job_folder(spark, output_dir, "late_order_monitor")
+    clock = KeyedTable(spark, f"{folder}/clock", "today date", keys=["today"])
+    open_orders = KeyedTable(spark, f"{folder}/open_orders", f"order_id string, {_STATE_COLUMNS}", ["order_id"])
     alerts = KeyedTable(
         spark,
-        f"{output_dir}/alerts",
+        f"{folder}/alerts",
         f"order_id string, alert string, days_late int, {_STATE_COLUMNS}",
         keys=["order_id"],
         live="alert IS NOT NULL",
     )
 
     def review(batch: DataFrame, batch_id: int) -> None:
-        touched = write_table(batch, output_dir, "current_batch")
+        touched = write_table(batch, folder, "current_batch")
         days = stack([clock.read(batch_id), touched.select(utc_date("updated_at").alias("today"))])
         today = clock.replace(batch_id, days.agg(F.max("today").alias("today"))).first().today
         waiting = open_orders.read(batch_id).join(touched.select("order_id"), "order_id", "anti")
@@ -82,7 +81,7 @@ def stream_late_order_monitor(
         overdue = waiting.where(F.col("expected_delivery_date") < F.lit(today))
         alerts.upsert(batch_id, with_alert(stack([overdue, touched]), today))
 
-    drain(latest_states(stream_raw(spark, source_dir, "order_updates", files_per_batch)), output_dir, review)
+    drain(latest_states(stream_raw(spark, source_dir, "order_updates", files_per_batch)), folder, review)
     return as_doubles(alerts.read())
 
 
@@ -103,16 +102,16 @@ def stream_carrier_alerts(
     An order is delivered by its earliest message with an actual date, so corrections and returns do
     not count again. If an earlier message turns up, the delivery moves to its carrier and week.
     """
-    output_dir = output_dir or scratch_folder(spark, "carrier-alerts")
+    folder = job_folder(spark, output_dir, "carrier_alerts")
     delivered = KeyedTable(
         spark,
-        f"{output_dir}/deliveries",
+        f"{folder}/deliveries",
         "order_id string, updated_at timestamp, update_id bigint, carrier_id string, is_late int",
         keys=["order_id"],
     )
     weekly = KeyedTable(
         spark,
-        f"{output_dir}/weekly_deliveries",
+        f"{folder}/weekly_deliveries",
         "carrier_id string, week_start date, deliveries bigint, late_deliveries bigint",
         keys=["carrier_id", "week_start"],
         live="deliveries > 0",
@@ -127,7 +126,7 @@ def stream_carrier_alerts(
         earliest = partial(first_per_key, keys=delivered.keys, order=["updated_at", "update_id"])
         weekly.add(batch_id, net_effect(delivered.merge(batch_id, batch, earliest), _weekly_count, weekly.keys))
 
-    drain(messages, output_dir, count)
+    drain(messages, folder, count)
     rate = percent("late_deliveries", "deliveries")
     return weekly.read().withColumns({"late_rate_pct": rate, "late_rate_status": late_rate_status(rate)})
 
@@ -158,13 +157,13 @@ def stream_warehouse_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each warehouse's dispatches and their value over sliding seven-day windows."""
-    output_dir = output_dir or scratch_folder(spark, "warehouse-load")
+    folder = job_folder(spark, output_dir, "warehouse_load")
     windows = KeyedTable(
         spark,
-        f"{output_dir}/dispatch_windows",
+        f"{folder}/dispatch_windows",
         "warehouse_id string, window_start date, dispatches bigint, dispatched_value double, too_late bigint",
         keys=["warehouse_id", "window_start"],
     )
     changed_windows = dispatch_windows(stream_raw(spark, source_dir, "order_updates", files_per_batch))
-    drain(changed_windows, output_dir, lambda batch, batch_id: windows.upsert(batch_id, batch))
+    drain(changed_windows, folder, lambda batch, batch_id: windows.upsert(batch_id, batch))
     return windows.read()

@@ -13,23 +13,22 @@ from lanewise.plans.facts import is_late
 from lanewise.schemas import ORDERS
 from lanewise.sources import files
 from lanewise.sources.raw import read_raw, stream_raw
-from lanewise.sources.scratch import scratch_folder
 from lanewise.sources.tables import read_table, replace_partitions, write_table
-from lanewise.streaming.batches import drain, quarantine
+from lanewise.streaming.batches import drain, job_folder, quarantine
 from lanewise.streaming.tables import BEFORE_STREAM, Change, KeyedTable, net_effect
 
 MONTHLY_KPIS = "monthly_kpis"
 _MONTH = "order_year_month"
 
 
-def open_order_table(spark: SparkSession, source_dir: str, output_dir: str) -> KeyedTable:
+def open_order_table(spark: SparkSession, source_dir: str, folder: str) -> KeyedTable:
     """The stored orders, which start as the clean ones.
 
     Each row also holds the time and id of the update that it came from, and the order date with
     which the order started; an inserted order has none.
     """
     columns = f"{ORDERS.toDDL()}, updated_at timestamp, update_id bigint, starting_date date"
-    table = KeyedTable(spark, f"{output_dir}/orders", columns, keys=["order_id"])
+    table = KeyedTable(spark, f"{folder}/orders", columns, keys=["order_id"])
     if not table.exists():
         clean = orders.clean(read_raw(spark, source_dir, "raw_orders"))
         start = clean.selectExpr("*", "NULL AS updated_at", "NULL AS update_id", "order_date AS starting_date")
@@ -50,13 +49,13 @@ def _latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(table: KeyedTable, updates: DataFrame, output_dir: str, batch_id: int) -> Change:
+def merge_updates(table: KeyedTable, updates: DataFrame, folder: str, batch_id: int) -> Change:
     """Merge one batch of the feed, quarantining updates without an order id, a time or an order date.
 
     An update's values are taken as they are, except that status and priority are standardised.
     """
     valid = orders.is_usable() & F.isnotnull("updated_at")
-    quarantine(updates.where(~valid), output_dir, batch_id)
+    quarantine(updates.where(~valid), folder, batch_id)
     accepted = updates.where(valid).withColumns(
         {
             "order_status": standardize_label("order_status", ORDER_STATUSES),
@@ -74,9 +73,9 @@ def upsert_order_updates(
     Returns the table with each order's ``origin``, which is 'unchanged', 'updated' or 'inserted'.
     """
     feed = stream_raw(spark, source_dir, "order_updates", files_per_batch)
-    output_dir = output_dir or scratch_folder(spark, "order-upsert")
-    table = open_order_table(spark, source_dir, output_dir)
-    drain(feed, output_dir, lambda batch, batch_id: merge_updates(table, batch, output_dir, batch_id))
+    folder = job_folder(spark, output_dir, "order_upsert")
+    table = open_order_table(spark, source_dir, folder)
+    drain(feed, folder, lambda batch, batch_id: merge_updates(table, batch, folder, batch_id))
     origin = F.when(F.isnull("update_id"), "unchanged").when(F.isnull("starting_date"), "inserted").otherwise("updated")
     return as_doubles(table.read().select(*ORDERS.names, origin.alias("origin"), "update_id"))
 
@@ -117,25 +116,25 @@ def refresh_monthly_kpis(
     ever recounted. ``refreshed`` marks the months that a changed order started in or now lies in.
     """
     feed = stream_raw(spark, source_dir, "order_updates", files_per_batch)
-    output_dir = output_dir or scratch_folder(spark, "monthly-kpis")
-    table = open_order_table(spark, source_dir, output_dir)
+    folder = job_folder(spark, output_dir, "monthly_refresh")
+    table = open_order_table(spark, source_dir, folder)
     totals = KeyedTable(
         spark,
-        f"{output_dir}/monthly_totals",
+        f"{folder}/monthly_totals",
         f"{_MONTH} string, carrier_id string, total_orders bigint, late_orders bigint,"
         " total_revenue decimal(28,2), total_shipping_cost decimal(28,4), marks bigint",
         keys=[_MONTH, "carrier_id"],
     )
-    if not files.is_complete(spark, f"{output_dir}/{MONTHLY_KPIS}"):
+    if not files.is_complete(spark, f"{folder}/{MONTHLY_KPIS}"):
         if not totals.exists():
             totals.add(BEFORE_STREAM, _monthly_share(table.read()))
-        write_table(_monthly_kpis(totals.read()), output_dir, MONTHLY_KPIS, partition_by=_MONTH)
+        write_table(_monthly_kpis(totals.read()), folder, MONTHLY_KPIS, partition_by=_MONTH)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        change = merge_updates(table, batch, output_dir, batch_id)
+        change = merge_updates(table, batch, folder, batch_id)
         moved = totals.add(batch_id, net_effect(change, _monthly_share, totals.keys))
         touched_months = totals.read(batch_id + 1).join(moved.select(_MONTH), _MONTH, "semi")
-        replace_partitions(_monthly_kpis(touched_months), output_dir, MONTHLY_KPIS, _MONTH)
+        replace_partitions(_monthly_kpis(touched_months), folder, MONTHLY_KPIS, _MONTH)
 
-    drain(feed, output_dir, refresh)
-    return read_table(spark, output_dir, MONTHLY_KPIS, _monthly_kpis(totals.read()).schema).where("total_orders > 0")
+    drain(feed, folder, refresh)
+    return read_table(spark, folder, MONTHLY_KPIS, _monthly_kpis(totals.read()).schema).where("total_orders > 0")

@@ -1,32 +1,42 @@
-"""Every query that has a SQL statement returns the columns, types and rows of that statement."""
+"""Every query that has a SQL statement returns the columns, types and rows of that statement.
 
+On the messy tables each query starts from the raw extracts. On the sample and the empty tables, the
+queries that can also read a stored star schema do so.
+"""
+
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lanewise.commands import commands
+from lanewise.jobs.star_schema import run_star_schema_job
+from lanewise.sources.raw import raw_path, read_raw
 from tests.comparing import STATEMENTS, assert_matches_sql
 
 COMMANDS = commands()
 
 
-def compare(spark, query, data_dir, source_dir, label):
-    session = spark.newSession()
-    session.sql(f"CREATE DATABASE {label}_{query}")
-    session.catalog.setCurrentDatabase(f"{label}_{query}")
-    assert_matches_sql(COMMANDS[query](session, data_dir), query, source_dir)
-
-
 @pytest.fixture(scope="module")
-def comparisons(request, spark, messy, empty, small):
+def comparisons(request, spark, tmp_path_factory):
     """The selected comparisons, started side by side: on tables this small a query mostly waits for Spark."""
-    folders = {"messy": messy, "empty": empty, "small": small}
     selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
+    sources = {case["data"]: request.getfixturevalue(case["data"]) for case in selected}
+    stars = {data: str(tmp_path_factory.mktemp(data) / "star") for data in sources.keys() - {"messy"}}
+    for data, folder in stars.items():
+        read_raw(spark, sources[data], "dashboard_filters").write.parquet(raw_path(folder, "dashboard_filters"))
+        run_star_schema_job(spark, sources[data], folder)
+
+    def compare(query, data):
+        session = spark.newSession()
+        session.sql(f"CREATE DATABASE {data}_{query}")
+        session.catalog.setCurrentDatabase(f"{data}_{query}")
+        reads_a_star = data in stars and "data_dir" in inspect.signature(COMMANDS[query]).parameters
+        result = COMMANDS[query](session, stars[data] if reads_a_star else sources[data])
+        assert_matches_sql(result, query, sources[data])
+
     pool = ThreadPoolExecutor(6)
-    yield {
-        (query, data): pool.submit(compare, spark, query, folders[data], folders[data], data)
-        for query, data in ((case["query"], case["data"]) for case in selected)
-    }
+    yield {(case["query"], case["data"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -34,17 +44,3 @@ def comparisons(request, spark, messy, empty, small):
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(comparisons, query, data):
     comparisons[query, data].result()
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        "kpi_by_carrier",
-        "product_delay_exposure",
-        "analytics_column_profile",
-        "reporting_wide_view",
-        "referential_audit",
-    ],
-)
-def test_a_stored_star_gives_the_same_result_as_the_extracts(spark, messy, messy_star, query):
-    compare(spark, query, messy_star, messy, "stored")

@@ -123,7 +123,7 @@ def test_every_dashboard_dataset_is_stored_with_the_rows_of_its_report(spark, so
     assert pq.read_table(tmp_path / dashboards.REFRESH_LOG)["refreshed_at"].null_count == 0
 
 
-def test_a_refresh_resumes_after_a_stop_and_notices_new_input(spark, tmp_path, monkeypatch):
+def test_a_refresh_resumes_after_a_stop_and_notices_new_input(spark, messy_star, tmp_path, monkeypatch):
     source, output = write_source(tmp_path / "in", raw_orders=[order("A"), order("B", delay=2)]), tmp_path / "out"
 
     def run(**options):
@@ -144,8 +144,9 @@ def test_a_refresh_resumes_after_a_stop_and_notices_new_input(spark, tmp_path, m
     assert rewritten_since(stopped) == {*STAR_TABLES, *exports.KPI_TABLES}
 
     finished = commit_times(output)
+    catalog.publish(spark, messy_star, "resumed")
     run()
-    assert rewritten_since(finished) == set()
+    assert rewritten_since(finished) == set() and catalog.is_published(spark, str(output), "resumed")
 
     deliver(tmp_path / "in", "raw_orders", [order("C") | {"source_row": 3}])
     cleaning.clean_orders(spark, source, str(output))

@@ -51,10 +51,15 @@ def test_batches_in_any_order_and_a_stop_before_a_commit_change_nothing(spark, t
     assert_matches_sql(job(spark, source, output, files_per_batch=1), job.__name__, source)
     assert_matches_sql(job(spark, source, output), job.__name__, source)
     if job in QUARANTINED:
-        set_aside = spark.read.parquet(f"{output}/quarantine").count()
+        set_aside = spark.read.parquet(f"{output}/*/quarantine").count()
         assert [(set_aside,)] == model_rows(source, f"SELECT count(*) {QUARANTINED[job]}")
 
 
+def test_jobs_that_share_an_output_folder_each_read_the_whole_feed(spark, messy, tmp_path):
+    for job in (monitors.stream_carrier_alerts, monitors.stream_warehouse_load):
+        assert_matches_sql(job(spark, messy, str(tmp_path)), job.__name__, messy)
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots_and_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k string, n bigint", ["k"], live="n <> 0", snapshot_every=2)
     batches = [[("a", 1), (None, 5)], [("a", 2), ("b", 1)], [("b", -1), (None, 1)], [("c", 1)], [("b", 4)]]
@@ -100,7 +105,7 @@ def test_monthly_kpis_rewrite_only_touched_months_and_forget_emptied_ones(spark,
         return kpis.select("order_year_month", "total_orders", "refreshed").collect()
 
     def march_files():
-        return sorted((output / updates.MONTHLY_KPIS / "order_year_month=2024-03").iterdir())
+        return sorted((output / "monthly_refresh" / updates.MONTHLY_KPIS / "order_year_month=2024-03").iterdir())
 
     assert len(months_after()) == 3
     untouched = march_files()
