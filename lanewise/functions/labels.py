@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lanewise.domain import DELAY_BUCKETS, GRADES, LATE_RATE_ALERTS, ON_TIME_LIGHTS
-from lanewise.functions.arithmetic import ColumnOrName, as_column, decimal_ratio
+from lanewise.functions.arithmetic import ColumnOrName, as_column, decimal_ratio, denoised
 
 
 def _by_delay(results: list[str]) -> str:
@@ -38,6 +38,7 @@ def on_time_light(on_time_rate: Column) -> Column:
 
 def grade(value: Column, limits: tuple[float, float, float]) -> Column:
     """The benchmark grade of a KPI. Falling limits mean that more is better."""
+    value = denoised(value)
     first, second, third = limits
     if first > third:
         bands = (value > first, value >= second, value >= third, value < third)

@@ -79,24 +79,29 @@ def run_kpi_export_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return export_kpis(star, output_dir or scratch_folder(spark, "kpi"))
 
 
+def _bi_folder(output_dir: str) -> str:
+    """The CSV tables have a folder of their own, or they would replace stored tables of the same names."""
+    return f"{output_dir}/bi"
+
+
 def export_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all seven tables of the star schema as CSV, and return the rows that each reads back with."""
     star = stored_star(spark, data_dir, STAR_TABLES)
     tables = {table: star.table(table) for table in STAR_TABLES}
-    exported = export_tables(spark, tables, output_dir or scratch_folder(spark, "bi"))
+    exported = export_tables(spark, tables, _bi_folder(output_dir or scratch_folder(spark, "export")))
     return by_table({table: rows.agg(F.count("*").alias("row_count")) for table, rows in exported.items()})
 
 
 def import_bi_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read an exported table of the star schema with its declared column types."""
-    return read_csv(spark, folder, table, STAR_TABLES[table])
+    """Read a table of the star schema that was exported to ``folder``, with its declared column types."""
+    return read_csv(spark, _bi_folder(folder), table, STAR_TABLES[table])
 
 
 def export_and_import_bi_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the facts and products as CSV, import both, and return the orders as a reporting tool gets them."""
     star = open_star(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark, "bi")
-    export_tables(spark, {"dim_product": star.products(), "fact_orders": star.fact()}, output_dir)
+    output_dir = output_dir or scratch_folder(spark, "export")
+    export_tables(spark, {"dim_product": star.products(), "fact_orders": star.fact()}, _bi_folder(output_dir))
     products = import_bi_table(spark, output_dir, "dim_product")
     names = products.selectExpr("product_id AS main_product_id", "product_name AS main_product_name")
     orders = import_bi_table(spark, output_dir, "fact_orders").join(names, "main_product_id", "left")

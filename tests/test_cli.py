@@ -1,6 +1,5 @@
 """The command line."""
 
-import re
 from pathlib import Path
 
 import pandas as pd
@@ -8,6 +7,8 @@ import pytest
 
 from lanewise import cli
 from lanewise.commands import commands
+from lanewise.measures.definitions import MEASURES
+from lanewise.measures.fields import FIELD_SOURCES
 from tests.comparing import model_rows
 
 
@@ -38,6 +39,7 @@ def test_a_missing_input_ends_with_one_line_and_an_error_code(tmp_path, capsys):
     assert capsys.readouterr().err == f"lanewise: Input not found: {tmp_path}/raw_orders.parquet\n"
 
 
-def test_every_command_is_documented():
-    text = (Path(__file__).parents[1] / "docs" / "commands.md").read_text(encoding="utf-8")
-    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == set(commands())
+@pytest.mark.parametrize(("page", "names"), [("commands", commands()), ("measures", [*MEASURES, *FIELD_SOURCES])])
+def test_everything_that_a_user_can_name_is_documented(page, names):
+    text = (Path(__file__).parents[1] / "docs" / f"{page}.md").read_text(encoding="utf-8")
+    assert [name for name in names if f"`{name}`" not in text] == []

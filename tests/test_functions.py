@@ -79,6 +79,7 @@ def test_delay_buckets_hold_both_their_ends(spark):
 def test_grades_at_their_limits(spark):
     more_is_better = {92.1: "Excellent", 92.0: "Good", 85.0: "Good", 75.0: "Acceptable", 74.9: "Poor", None: None}
     less_is_better = {4.9: "Excellent", 5.0: "Good", 15.0: "Acceptable", 25.0: "Acceptable", 25.1: "Poor"}
+    less_is_better[math.nextafter(5.0, 0)] = "Good"
     assert_maps(spark, "double", labels.grade(F.col("x"), GRADE_LIMITS["on_time_rate"]), more_is_better)
     assert_maps(spark, "double", labels.grade(F.col("x"), GRADE_LIMITS["late_rate"]), less_is_better)
 

@@ -103,6 +103,12 @@ def test_the_star_schema_survives_a_csv_round_trip(spark, messy_star, tmp_path):
         exports.import_bi_table(spark, str(tmp_path), "dim_date")
 
 
+def test_exporting_into_the_stars_own_folder_leaves_the_star_intact(spark, messy, messy_star, tmp_path):
+    folder = str(shutil.copytree(messy_star, tmp_path / "model"))
+    assert_matches_sql(exports.export_and_import_bi_files(spark, folder, folder), "export_and_import_bi_files", messy)
+    assert_same_rows(StoredStar(spark, folder).fact().collect(), StoredStar(spark, messy_star).fact().collect())
+
+
 def test_the_strict_load_puts_every_order_in_one_of_its_two_tables(spark, messy_star, tmp_path):
     for _ in range(2):
         strict_load.load_fact_with_constraints(spark, messy_star, str(tmp_path))
