@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.functions.arithmetic import as_doubles
 from lanewise.jobs.cleaning import store_clean_tables
 from lanewise.operators.profiling import by_table
-from lanewise.plans.facts import flat_analysis_table
 from lanewise.plans.star import CleanStar, RawStar, Star, StoredStar, open_star
 from lanewise.schemas import DIMENSIONS, MASTER_EXTRACTS, PARTITION_COLUMNS, PRIMARY_KEYS, STAR_TABLES
 from lanewise.session import run_together
@@ -34,8 +33,7 @@ def store_star(
     run_together(star.spark, [lambda: store(star.fact(), folder, "fact_orders"), *writes])
     stored = StoredStar(star.spark, folder)
     if "analytics" in tables:
-        flat = flat_analysis_table(stored.fact(), stored.carriers(), stored.warehouses(), stored.products())
-        store(flat, folder, "analytics")
+        store(stored.derive_analytics(), folder, "analytics")
     return stored
 
 

@@ -1,5 +1,7 @@
 """The order-grain fact table and the flat analysis table."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,13 +81,16 @@ def with_main_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     return look_up(fact, categories, "main_product_id")
 
 
-def flat_analysis_table(fact: DataFrame, carriers: DataFrame, warehouses: DataFrame, products: DataFrame) -> DataFrame:
-    """The facts with their carrier, warehouse and product attributes, flags and delay bucket.
+def high_value_limit(orders: DataFrame) -> Decimal | None:
+    """The value from which an order is of high value: the exact upper quartile of all orders."""
+    values = materialize(count_values(orders, "order_value"), "value-counts")
+    return exact_quantiles(values, {"value": HIGH_VALUE_QUANTILE}).first().value
 
-    The order values are read once more for the limit above which an order is of high value.
-    """
-    values = materialize(count_values(fact, "order_value"), "value-counts")
-    high_value = exact_quantiles(values, {"value": HIGH_VALUE_QUANTILE}).select("value").scalar()
+
+def flat_analysis_table(
+    fact: DataFrame, carriers: DataFrame, warehouses: DataFrame, products: DataFrame, high_value: Decimal | None
+) -> DataFrame:
+    """The facts with their carrier, warehouse and product attributes, flags and delay bucket."""
     sites = warehouses.withColumnsRenamed({"region": "warehouse_region", "country": "warehouse_country"})
     return (
         with_main_category(look_up(look_up(fact, carriers, "carrier_id"), sites, "warehouse_id"), products)

@@ -1,16 +1,17 @@
 """The star schema as reports see it, whether it is stored or derived from the raw extracts."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.errors import MissingInputError
 from lanewise.plans import dimensions, order_lines, orders
-from lanewise.plans.facts import flat_analysis_table, order_facts
+from lanewise.plans.facts import flat_analysis_table, high_value_limit, order_facts
 from lanewise.schemas import DIMENSIONS, EXTRACT_KEYS, MASTER_EXTRACTS, ORDER_LINES, ORDERS, STAR_TABLES
+from lanewise.session import run_together
 from lanewise.sources import files
 from lanewise.sources.raw import raw_path, read_raw
-from lanewise.sources.scratch import materialize
 from lanewise.sources.tables import read_table
 
 
@@ -42,9 +43,13 @@ class Star(ABC):
         return self.orders(costs=True, lines=True)
 
     def analytics(self) -> DataFrame:
-        """The flat analysis table. It reads the facts twice, so they are derived once and kept."""
-        fact = materialize(self.fact(), "facts")
-        return flat_analysis_table(fact, self.carriers(), self.warehouses(), self.products())
+        """The flat analysis table."""
+        return self.derive_analytics()
+
+    def derive_analytics(self) -> DataFrame:
+        """The flat analysis table from the facts and dimensions, whether or not one is stored."""
+        fact, high_value = run_together(self.spark, [self.fact, partial(high_value_limit, self.orders())])
+        return flat_analysis_table(fact, self.carriers(), self.warehouses(), self.products(), high_value)
 
     def dimensions(self) -> dict[str, DataFrame]:
         return {table: self.dimension(table) for table in DIMENSIONS}

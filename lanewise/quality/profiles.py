@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import as_doubles, percent
 from lanewise.operators import profiling
-from lanewise.plans.star import open_star
+from lanewise.plans.star import StoredStar, open_star
 from lanewise.schemas import EXTRACT_KEYS, ORDERS
 from lanewise.sources.raw import read_raw
 from lanewise.sources.scratch import materialize
@@ -52,6 +52,7 @@ def incomplete_columns(rows: DataFrame) -> DataFrame:
     """Type, nulls and distinct values of the columns that hold nulls.
 
     A cheap first pass finds those columns, so that only their values are shuffled to be counted.
+    The rows are read twice, so they should be stored.
     """
     incomplete = materialize(profiling.null_counts(rows).where("null_count > 0"), "null-counts")
     names = [column.column_name for column in incomplete.collect()]
@@ -66,7 +67,9 @@ def incomplete_columns(rows: DataFrame) -> DataFrame:
 
 def analytics_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the flat analysis table still has gaps."""
-    return incomplete_columns(as_doubles(open_star(spark, data_dir).analytics()))
+    star = open_star(spark, data_dir)
+    flat = as_doubles(star.analytics())
+    return incomplete_columns(flat if isinstance(star, StoredStar) else materialize(flat, "analytics"))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
