@@ -1,7 +1,7 @@
 """Shares and ranks among the rows of a report.
 
 These windows see a whole frame in one task. They are meant for aggregated frames, with a row per
-carrier, region or month, and never for orders. :func:`top` is safe on frames of any size.
+carrier, warehouse, region or month, and never for orders. :func:`top` is safe on frames of any size.
 """
 
 from collections.abc import Sequence

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,8 +42,17 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def stream_raw(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a raw table as a stream of its files, with its declared schema."""
-    files.require(spark, raw_path(source_dir, table))
+    """Read a raw table as a stream of its files, with its declared schema.
+
+    A stream would read a missing column as nulls, so the files that are already there are checked.
+    """
+    path = files.require(spark, raw_path(source_dir, table))
+    try:
+        require_columns(spark.read.parquet(path).columns, RAW_TABLES[table].names, table)
+    except AnalysisException as error:
+        no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not no_files_yet:
+            raise
     reader = spark.readStream.schema(RAW_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

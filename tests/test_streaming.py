@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lanewise.errors import MissingColumnsError
 from lanewise.streaming import intake, monitors, tables, updates
 from lanewise.streaming.tables import KeyedTable
 from tests.building import column, deliver, frame, line, order, update, write_source
@@ -60,6 +61,14 @@ def test_jobs_that_share_an_output_folder_each_read_the_whole_feed(spark, messy,
         assert_matches_sql(job(spark, messy, str(tmp_path)), job.__name__, messy)
 
 
+def test_a_stream_may_start_without_files_but_not_with_the_wrong_ones(spark, tmp_path):
+    (tmp_path / "raw_orders.parquet").mkdir()
+    assert intake.stream_order_intake(spark, str(tmp_path)).collect() == []
+    spark.range(1).write.parquet(str(tmp_path / "raw_orders.parquet"), mode="append")
+    with pytest.raises(MissingColumnsError, match="order_id"):
+        intake.stream_order_intake(spark, str(tmp_path))
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots_and_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k string, n bigint", ["k"], live="n <> 0", snapshot_every=2)
     batches = [[("a", 1), (None, 5)], [("a", 2), ("b", 1)], [("b", -1), (None, 1)], [("c", 1)], [("b", 4)]]
