@@ -143,7 +143,7 @@ def test_a_refresh_resumes_after_a_stop_and_notices_new_input(spark, messy_star,
         raise ConnectionError("made-up outage")
 
     with monkeypatch.context() as outage, pytest.raises(ConnectionError):
-        outage.setattr(star_schema, "flat_analysis_table", lose_the_cluster)
+        outage.setattr(StoredStar, "derive_analytics", lose_the_cluster)
         run()
     stopped = commit_times(output)
     assert run() == [(stage, 2, 1, 200.0, 20.0) for stage in refresh.STAGE_NAMES]
