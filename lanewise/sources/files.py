@@ -65,16 +65,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{digest:064x}"
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short control file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short control file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a short control file; ``None`` if there is none."""
     file_system, location = _locate(spark, path)
@@ -96,3 +101,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)

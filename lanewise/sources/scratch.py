@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from lanewise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -17,8 +21,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lanewise-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -35,4 +38,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the storage of frames that ``materialize`` returned. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _materialized.pop(frame, None):
+            files.remove_own_folder(frame.sparkSession, folder)
