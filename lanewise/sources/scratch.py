@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -12,6 +15,7 @@ from lanewise.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_trackers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("trackers", default=())
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,9 +44,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _materialized[stored] = folder
+    for frames in _trackers.get():
+        frames.append(stored)
     return stored
 
 
+@contextmanager
+def tracking() -> Iterator[list[DataFrame]]:
+    """List the frames that this thread materializes inside the block, so that they can be released later."""
+    frames: list[DataFrame] = []
+    token = _trackers.set((*_trackers.get(), frames))
+    try:
+        yield frames
+    finally:
+        _trackers.reset(token)
+
+
 def release(*frames: DataFrame) -> None:
     """Free the storage of frames that ``materialize`` returned. Any other frame is left alone."""
     for frame in frames:
