@@ -7,9 +7,8 @@ connection, and a softmax in two steps, first over classes of symbols and then w
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +18,11 @@ from lanewise.llm.arrays import Ragged, bounds_of, ranges
 
 # The symbol that stands before the start of a text.
 BOUNDARY = 0
-_WINDOWS_AT_ONCE = 64
+_WINDOWS_AT_ONCE = 256
 # The decay rates of Adam's two averages, and the term that keeps its divisor above 0.
 _FAST_DECAY, _SLOW_DECAY, _EPSILON = 0.9, 0.99, 1e-6
-_MAX_LOGIT = 20.0
+# Logits are held within these limits, so that their exponentials need no other guard against overflow.
+_MAX_LOGIT = 25.0
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,9 @@ class Architecture:
     """The model knows ``classes ** 2`` symbols. Scoring windows hold ``context`` symbols and advance by ``stride``."""
 
     width: int = 16
-    context: int = 32
-    stride: int = 24
-    classes: int = 40
+    context: int = 16
+    stride: int = 12
+    classes: int = 32
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context:
@@ -49,8 +49,8 @@ class Architecture:
 
     def split(self, flat: np.ndarray) -> Weights:
         """Named views of one flat vector."""
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes()])[:-1])
-        return Weights(*(part.reshape(shape) for part, shape in zip(parts, self.shapes())))
+        bounds = pairwise(accumulate(map(math.prod, self.shapes()), initial=0))
+        return Weights(*(flat[first:end].reshape(shape) for (first, end), shape in zip(bounds, self.shapes())))
 
 
 class Weights(NamedTuple):
@@ -94,6 +94,7 @@ class AttentionModel:
         places = np.arange(architecture.context)
         # By key and query, how far back the key lies; negative for the future.
         self._distances = places - places[:, None]
+        self._embedding_cells = np.arange(self._weights.embedding.size).reshape(-1, architecture.width)
 
     def log_probabilities(self, texts: Ragged) -> Ragged:
         """The natural logarithm of the probability of every symbol, given those before it in its window.
@@ -134,19 +135,18 @@ class AttentionModel:
         by_state = prediction.propagate((np.arange(context) < counts[:, None]).ravel(), slopes.output)
 
         slopes.value[:] = mixed.reshape(-1, width).T @ by_state
-        by_mixed = (by_state @ weights.value.T).reshape(mixed.shape)
-        by_logit = np.empty_like(shares)
-        np.matmul(inputs, by_mixed.transpose(0, 2, 1), out=by_logit.transpose(1, 0, 2))
-        by_logit -= np.einsum("wqd,wqd->wq", by_mixed, mixed)
+        by_mixed = (by_state @ weights.value.T.copy()).reshape(mixed.shape)
+        by_logit = _products(inputs, by_mixed)
+        by_logit -= np.einsum("kwq,kwq->wq", by_logit, shares)
         by_logit *= shares
-        slopes.distance[:] = np.bincount(self._distances.clip(min=0).ravel(), np.einsum("kwq->kq", by_logit).ravel())
+        by_pair = np.ones(len(windows), by_logit.dtype) @ by_logit
+        slopes.distance[:] = np.bincount(self._distances.clip(min=0).ravel(), by_pair.ravel())
         by_query = (by_logit.transpose(1, 2, 0) @ inputs).reshape(-1, width)
         slopes.query[:] = inputs.reshape(-1, width).T @ by_query
         by_input = (shares.transpose(1, 0, 2) @ by_mixed + by_logit.transpose(1, 0, 2) @ queries).reshape(-1, width)
-        by_input += by_state + by_query @ weights.query.T
-        symbols = windows[:, :-1].ravel().astype(np.intp)
-        for column, by_column in enumerate(by_input.T):
-            slopes.embedding[:, column] = np.bincount(symbols, by_column, len(slopes.embedding))
+        by_input += by_state + by_query @ weights.query.T.copy()
+        cells = self._embedding_cells.take(windows[:, :-1], axis=0)
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), by_input.ravel())
         return flat
 
     def _windows(self, texts: Ragged, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,37 +167,41 @@ class AttentionModel:
         inputs = weights.embedding.take(symbols, axis=0)
         asking = inputs[:, -last:].reshape(-1, width)
         queries = (asking @ weights.query).reshape(len(symbols), last, width)
-        logits = np.empty((symbols.shape[1], len(symbols), last), inputs.dtype)
-        np.matmul(inputs, queries.transpose(0, 2, 1), out=logits.transpose(1, 0, 2))
-        distances = self._distances[:, -last:]
-        shares = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        shares, distances = _exponentiate(_products(inputs, queries)), self._distances[:, -last:]
         shares *= (np.exp(weights.distance)[distances] * (distances >= 0))[:, None]
         shares *= 1 / shares.sum(axis=0)
         mixed = shares.transpose(1, 2, 0) @ inputs
         return _Attended(inputs, queries, shares, mixed, asking + mixed.reshape(-1, width) @ weights.value)
 
 
+def _products(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The inner products within each window, by key, window and query, so that sums over keys are fast."""
+    products = np.empty((keys.shape[1], *queries.shape[:2]), keys.dtype)
+    np.matmul(keys, queries.transpose(0, 2, 1).copy(), out=products.transpose(1, 0, 2))
+    return products
+
+
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+
 class _Prediction:
     """The two softmaxes for a batch of states, which are sorted by the class of their target."""
 
     def __init__(self, output: np.ndarray, states: np.ndarray, targets: np.ndarray) -> None:
-        classes, members = np.divmod(targets.ravel(), output.shape[1])
+        classes = targets.ravel() // output.shape[1]
         self._output, self._order = output, np.argsort(classes, kind="stable")
-        self._bounds = bounds_of(np.bincount(classes)).tolist()
-        self._states = np.ones((len(states), states.shape[1] + 1), states.dtype)
-        self._states[:, :-1] = states.take(self._order, axis=0)
-        logits = np.empty((output.shape[1], 2, len(states)), states.dtype)
-        for number, step, rows in self._parts():
-            np.matmul(output[number], self._states[rows].T, out=logits[:, step, rows])
-        logits -= logits.max(axis=0)
-        self._chances = np.exp(np.maximum(logits, -2 * _MAX_LOGIT, out=logits), out=logits)
-        self._chances *= 1 / self._chances.sum(axis=0)
-        wanted = np.concatenate([classes[self._order], members[self._order]]).astype(np.intp)
-        self._targets = wanted * len(wanted) + np.arange(len(wanted))
-
-    def _parts(self) -> Iterator[tuple[int, int, slice]]:
-        yield -1, 0, slice(None)
-        yield from ((number, 1, slice(*rows)) for number, rows in enumerate(pairwise(self._bounds)))
+        self._states = np.column_stack([states.take(self._order, axis=0), np.ones(len(states), states.dtype)])
+        bounds = enumerate(pairwise(bounds_of(np.bincount(classes)).tolist()))
+        self._parts = [(-1, 0, slice(None)), *((number, 1, slice(*rows)) for number, rows in bounds)]
+        logits, columns = np.empty((2, output.shape[1], len(states)), states.dtype), self._states.T.copy()
+        for number, step, rows in self._parts:
+            np.matmul(output[number], columns[:, rows], out=logits[step, :, rows])
+        self._odds = _exponentiate(logits)
+        self._totals = self._odds.sum(axis=1)
+        classes = classes[self._order].astype(np.intp)
+        wanted = np.stack([classes, targets.ravel()[self._order] + (1 - classes) * output.shape[1]])
+        self._targets = wanted * len(states) + np.arange(len(states))
 
     def _unsorted(self, values: np.ndarray) -> np.ndarray:
         places = np.empty_like(self._order)
@@ -205,16 +209,16 @@ class _Prediction:
         return values.take(places, axis=0)
 
     def log_probabilities(self) -> np.ndarray:
-        return self._unsorted(np.log(self._chances.ravel()[self._targets]).reshape(2, -1).sum(axis=0))
+        return self._unsorted(np.log(self._odds.take(self._targets) / self._totals).sum(axis=0))
 
     def propagate(self, counted: np.ndarray, by_output: np.ndarray) -> np.ndarray:
         """Fill in the gradient by the output weights, and return that by the states."""
-        errors = self._chances
-        errors.ravel()[self._targets] -= 1
-        errors[:, :, np.flatnonzero(~counted[self._order])] = 0
+        errors, counted = self._odds, counted[self._order]
+        errors *= (counted / self._totals)[:, None]
+        errors.ravel()[self._targets] -= counted
         by_state = np.empty((2, len(self._states), self._states.shape[1] - 1), errors.dtype)
-        for number, step, rows in self._parts():
-            part = errors[:, step, rows]
+        for number, step, rows in self._parts:
+            part = errors[step, :, rows]
             np.matmul(part, self._states[rows], out=by_output[number])
             np.matmul(part.T, self._output[number, :, :-1], out=by_state[step, rows])
         return self._unsorted(by_state[0] + by_state[1])
