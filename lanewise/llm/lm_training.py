@@ -16,7 +16,9 @@ from lanewise.llm.tasks import Batches, combined, map_batches, map_groups, slice
 
 SHARD_IDS = 1 << 21
 WAVE_GROWTH = 4
-FIRST_RATE, LAST_RATE = 0.04, 0.004
+# Weights average well only once they have settled, so the first shard is gone through several times.
+WARM_UP_PASSES = 3
+FIRST_RATE, LAST_RATE = 0.07, 0.001
 _UNSEEN_COUNT = 0.1
 # Weights are averaged as whole multiples of this, so the order in which tasks finish does not matter.
 _PRECISION = 2.0**-20
@@ -50,7 +52,7 @@ def id_type(vocabulary: int) -> np.dtype:
 
 
 def train_model(texts: DataFrame, vocabulary: int, architecture: Architecture, seed: int) -> SubwordModel:
-    """Learn from every id of the stored rows (``serial``, ``ids``), each exactly once.
+    """Learn from every id of the stored rows (``serial``, ``ids``).
 
     The rows are dealt to shards of about ``SHARD_IDS`` ids, which are taken in ever larger waves. All
     shards of a wave start from the same weights, and the mean of their results starts the next.
@@ -94,5 +96,8 @@ def _train_shard(model: SubwordModel, rates: tuple[float, float], seed: int, bat
     shard = pa.concat_batches(list(batches)).sort_by("serial")
     texts = model.to_symbols(Ragged.from_binary(shard["ids"], id_type(len(model.symbols))))
     network = AttentionModel(model.architecture, model.weights)
-    network.train(texts, rates, np.random.default_rng([seed, shard["shard"][0].as_py()]))
+    number = shard["shard"][0].as_py()
+    random, passes = np.random.default_rng([seed, number]), 1 if number else WARM_UP_PASSES
+    for rates_of_pass in pairwise(np.linspace(*rates, passes + 1)):
+        network.train(texts, rates_of_pass, random)
     yield pa.record_batch({"weights": [np.rint(network.flat / _PRECISION).astype(np.int64)]})

@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 import string
+import struct
 from functools import lru_cache
 from pathlib import Path
 
@@ -11,16 +13,19 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lanewise.errors import MissingInputError
-from lanewise.llm.arrays import Ragged, slices_up_to
+from lanewise.llm.arrays import Ragged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 # What one Python worker remembers: so many words of at most so many bytes.
 REMEMBERED_WORDS, REMEMBERED_BYTES = 500_000, 32
-_BYTES_PER_CALL = 1 << 15
+# The byte-level rule never splits a run of letters; these are the Latin, Greek and Cyrillic ones.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -56,7 +61,10 @@ def _splits_at_safe_cuts(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spanning = any(
-        token["lstrip"] or token["rstrip"] or _MAY_CUT[list(token["content"].encode())].any()
+        token["lstrip"]
+        or token["rstrip"]
+        or token["content"].isalpha()
+        or _MAY_CUT[list(token["content"].encode())].any()
         for token in definition["added_tokens"]
     )
     return plain and not definition["normalizer"] and not spanning
@@ -70,11 +78,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_safe_cuts(json.loads(definition))
+        self._model = self._tokenizer.model
+        spell = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._spelling = {ord(letter): spell(letter)[0][0] for letter in f" {_LETTERS}"}
         self._known: dict[bytes, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()
 
@@ -95,19 +105,24 @@ class Encoder:
     def _encode_distinct(self, distinct: pa.Array) -> Ragged:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for part in slices_up_to(np.array([len(words[place]) for place in new], np.int64), _BYTES_PER_CALL):
-            texts = [words[place].decode(errors="replace") for place in new[part]]
-            for place, encoding in zip(new[part], self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= REMEMBERED_BYTES:
-                    self._known[words[place]] = ids[place]
+        for place in [place for place, known in enumerate(ids) if known is None]:
+            ids[place] = self._encode_new(words[place].decode(errors="replace"))
+            if len(words[place]) <= REMEMBERED_BYTES:
+                self._known[words[place]] = ids[place]
         if len(self._known) > REMEMBERED_WORDS:
             # Common words are met early, so the latest ones are the least likely to be missed.
             for _ in range(len(self._known) - REMEMBERED_WORDS * 3 // 4):
                 self._known.popitem()
         return Ragged.from_binary(pa.array(ids, pa.large_binary()), ID_TYPE)
 
+    def _encode_new(self, text: str) -> bytes:
+        """A plain word needs no splitting, and goes straight to the merges at a third of the cost."""
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:

@@ -21,7 +21,7 @@ PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, rare array<lon
 
 @dataclass(frozen=True)
 class TokenCounts:
-    """A stored ``table`` (``token``, ``count``) with its ``total`` count and ``distinct`` rows, and its ``common`` part."""
+    """A stored ``table`` (``token``, ``count``) with its sum, its number of rows, and its common part."""
 
     table: DataFrame
     total: int

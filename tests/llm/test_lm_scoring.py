@@ -88,7 +88,8 @@ def test_the_baseline_is_exact_when_few_counts_are_broadcast_and_shards_are_aver
 
 def test_without_training_rows_every_text_is_still_scored(spark):
     (row,) = score_documents(frame(spark, [(1, "a b")]), F.lit(True)).collect()
-    assert row[1:6] == (True, 3, 0, 0, pytest.approx(0)) and row.score == pytest.approx(-3 * math.log10(50_258), rel=0.05)
+    assert row[1:6] == (True, 3, 0, 0, pytest.approx(0))
+    assert row.score == pytest.approx(-3 * math.log10(50_258), rel=0.05)
 
 
 def test_the_model_beats_the_baseline_on_held_out_documents(spark, medium):

@@ -116,8 +116,8 @@ def test_targets_stop_at_their_limit_and_the_excess_is_shared_again(spark, many_
     docs = frame(spark, [(1, "w " * size or None, None, source) for source, size in sizes.items()])
     plan = {row.source: (row.weight, row.target) for row in plan_mix(docs, (5, 2, 1)).collect()}
     assert plan == {"B": (5, 30), "a": (2, 300), "b": (1, 170), "c": (5, 0), "é": (2, 330), None: (1, 170)}
-    named = dict(plan_mix(docs, {"a": 1, None: 3}, total_share=0.4).where("rate > 0").select("source", "target").collect())
-    assert named == {"a": 100, None: 300}
+    named = plan_mix(docs, {"a": 1, None: 3}, total_share=0.4).where("rate > 0").select("source", "target")
+    assert dict(named.collect()) == {"a": 100, None: 300}
 
 
 def test_copies_follow_the_rates_whatever_the_partitioning(spark):

@@ -145,5 +145,8 @@ def test_pairs_at_the_threshold_share_a_cap_and_unrelated_ones_do_not():
     aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
     filters = CapFilters(64, 4_000_000, 0.93, 0.99, 0)
     own, near, far = map(filters.decode, (first, 0.93 * first + math.sqrt(1 - 0.93**2) * aside, aside))
-    meets = [[len(np.intersect1d(own.take([n]).values, c.take([n]).values)) > 0 for n in range(600)] for c in (near, far)]
-    assert np.mean(meets[0]) >= 0.97 and np.mean(meets[1]) < 0.02
+
+    def share_meeting(other):
+        return np.mean([np.isin(own.take([row]).values, other.take([row]).values).any() for row in range(len(own))])
+
+    assert share_meeting(near) >= 0.97 and share_meeting(far) < 0.02

@@ -34,6 +34,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, tokenize
     assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_no_run_of_plain_letters_is_split(encoder, tokenizer):
+    text = f" {subwords._LETTERS}"
+    assert len(tokenizer.pre_tokenizer.pre_tokenize_str(text)) == 1
+    assert encoder.encode(pa.array([text])).values.tolist() == tokenizer.encode(text).ids
+
+
 def test_forgetting_words_changes_no_id(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(subwords, "REMEMBERED_WORDS", 20)
     text = prose(random.Random(0), 300)

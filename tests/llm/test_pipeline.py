@@ -50,7 +50,10 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path, query):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.repeated_passages, queries.REPEATED_PASSAGES_SQL), (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL)],
+    [
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL),
+    ],
     ids=["passages", "documents"],
 )
 def test_a_query_agrees_with_its_sql(spark, medium, query, statement):
