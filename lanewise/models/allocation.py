@@ -1,26 +1,41 @@
 """Split each warehouse's volume among its carriers so that the fewest orders are late.
 
-Spark reduces the orders to lanes. A large network is dealt out by warehouse into blocks that are
-solved in parallel, each with its own share of the carriers' capacity. The carriers' prices give a
-lower bound on any plan; if the blocks' plan is not close enough to it, fewer and larger blocks are
-tried. A network that fits one block is solved exactly at once.
+Overloaded carriers are given tolls. In each pass, Spark lets every warehouse choose its lanes under the
+current tolls and adds up the carriers' loads, from which the next tolls follow. The choices start soft
+and are sharpened until linear-programming duality proves the plan close enough to the best. Only
+figures about carriers ever leave the tasks, however many warehouses there are.
 """
 
-import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.models import transport
+from lanewise.models import tolls as pricing
+from lanewise.operators.combine import look_up
 from lanewise.operators.totals import tally
 from lanewise.plans.star import open_star
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import materialize, release
 
-MAX_LANES_PER_BLOCK = 20_000
+_FIRST_SOFTNESS, _SHARPENING, _FIRST_DAMPING = 0.04, 3, 0.15
+_MAX_PASSES = 1000
+_CELLS_AT_ONCE = 1 << 20
 
-# The solver travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(transport)
+# The pricing step travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(pricing)
+
+
+class Policy(NamedTuple):
+    """The share ``moved`` of every warehouse's orders follows the tolls; the rest stays where it is."""
+
+    tolls: np.ndarray
+    softness: float
+    moved: float
 
 
 def lane_rates(orders: DataFrame) -> DataFrame:
@@ -30,35 +45,58 @@ def lane_rates(orders: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_blocks(lanes: DataFrame, blocks: int, headroom: float) -> DataFrame:
-    solved = lanes.groupBy(F.pmod(F.xxhash64("warehouse_id"), blocks)).applyInPandas(
-        lambda block: transport.solve_block(block.sort_values(["warehouse_id", "carrier_id"]), headroom),
-        f"{lanes.schema.toDDL()}, planned_orders double, price double",
-    )
-    return materialize(solved, "lane-plan")
-
-
-def _gap_per_order(plan: DataFrame, headroom: float) -> float:
-    """How many late orders per order the best plan could at most save, by linear-programming duality."""
-    carriers = plan.groupBy("carrier_id").agg(
-        F.expr("greatest(sum(price * current_orders) / sum(current_orders), 0) AS toll"),
-        (F.sum("current_orders") * headroom).alias("capacity"),
-    )
-    warehouses = (
-        plan.join(carriers, "carrier_id")
-        .groupBy("warehouse_id")
-        .agg(
-            F.expr("sum(planned_orders * late_rate) - min(late_rate + toll) * sum(current_orders) AS excess"),
-            F.expr("sum(current_orders) AS orders"),
-        )
-    )
-    excess, orders = warehouses.agg(F.sum("excess"), F.sum("orders")).first()
-    return (excess + carriers.agg(F.expr("sum(toll * capacity)")).first()[0]) / orders
-
-
-def allocate(
-    lanes: DataFrame, headroom: float = 1.2, tolerance: float = 0.001, max_lanes: int = MAX_LANES_PER_BLOCK
-) -> DataFrame:
+def find_policy(
+    ask: Callable[[np.ndarray, float], pricing.Response],
+    current: np.ndarray,
+    late_now: float,
+    headroom: float,
+    tolerance: float,
+) -> Policy:
+    """A policy that overloads no carrier and is provably within ``tolerance`` late orders per order of the best."""
+    capacity, allowed = headroom * current, tolerance * current.sum()
+    tolls, softness, damping = np.zeros(len(current)), _FIRST_SOFTNESS, _FIRST_DAMPING
+    response, fewest = ask(tolls, softness), -np.inf
+    for _ in range(_MAX_PASSES):
+        over = response.loads > capacity
+        moved = ((capacity - current)[over] / (response.loads - current)[over]).min(initial=1.0)
+        late_orders = moved * response.late_orders + (1 - moved) * late_now
+        fewest = max(fewest, response.cheapest - tolls @ capacity)
+        if late_orders - fewest <= allowed:
+            return Policy(tolls, softness, moved)
+        lost_to_softness = response.late_orders + tolls @ response.loads - response.cheapest
+        imbalance = abs(late_orders - response.late_orders) + tolls @ np.abs(capacity - response.loads)
+        if lost_to_softness > max(0.7 * allowed, imbalance / 4):
+            softness, damping = softness / _SHARPENING, max(damping, _FIRST_DAMPING)
+            response = ask(tolls, softness)
+            continue
+        trial = pricing.next_tolls(tolls, response, capacity, softness, damping)
+        answer = ask(trial, softness)
+        if answer.soft_cheapest - response.soft_cheapest >= (trial - tolls) @ capacity - 1e-9 * allowed:
+            tolls, response, damping = trial, answer, max(damping / 4, 1e-9)
+        else:
+            damping *= 8
+    raise RuntimeError(f"No plan within {tolerance} late orders per order of the best after {_MAX_PASSES} passes")
+
+
+def _ask(sites: DataFrame, tolls: np.ndarray, softness: float) -> pricing.Response:
+    rows_at_once = max(1, _CELLS_AT_ONCE // len(tolls))
+
+    def respond(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(3 + len(tolls) * (len(tolls) + 1))
+        for batch in batches:
+            for part in pa.table(batch).to_batches(rows_at_once):
+                rates, lanes = np.full((len(part), len(tolls)), np.inf), part["lanes"].flatten()
+                site = np.repeat(np.arange(len(part)), part["lanes"].value_lengths())
+                rates[site, lanes.field("carrier").to_numpy()] = lanes.field("late_rate")
+                sums += pricing.respond(part["orders"].to_numpy(), rates, tolls, softness)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    totals = sites.mapInArrow(respond, "place long, value double").groupBy("place").sum("value").toArrow()
+    flat = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), 3 + len(tolls) * (len(tolls) + 1))
+    return pricing.Response.from_flat(flat, len(tolls))
+
+
+def allocate(lanes: DataFrame, headroom: float = 1.2, tolerance: float = 0.001) -> DataFrame:
     """Add ``planned_orders`` to :func:`lane_rates`.
 
     Each warehouse keeps its total, each carrier gets at most ``headroom`` times its current total,
@@ -67,12 +105,23 @@ def allocate(
     if headroom <= 1:
         raise ValueError("headroom must be above 1, or no order could move")
     lanes = materialize(lanes, "lanes")
-    blocks = max(1, math.ceil(lanes.count() / max_lanes))
-    while True:
-        plan = _solve_in_blocks(lanes, blocks, headroom)
-        if blocks == 1 or _gap_per_order(plan, headroom) <= tolerance:
-            return plan.drop("price")
-        blocks //= 2
+    volumes = [F.sum("current_orders").alias("orders"), F.expr("sum(current_orders * late_rate) AS late")]
+    carriers = lanes.groupBy("carrier_id").agg(*volumes).toArrow().sort_by("carrier_id")
+    if not len(carriers):
+        return lanes.withColumn("planned_orders", F.lit(0.0))
+    numbers = carriers.select(["carrier_id"]).append_column("carrier", [np.arange(len(carriers), dtype=np.int32)])
+    numbered = look_up(lanes, lanes.sparkSession.createDataFrame(numbers), "carrier_id")
+    sites = numbered.groupBy("warehouse_id").agg(volumes[0], F.expr("collect_list((carrier, late_rate)) AS lanes"))
+    sites = materialize(sites.drop("warehouse_id"), "sites")
+    current, late_now = carriers["orders"].to_numpy(), carriers["late"].to_numpy().sum()
+    tolls, softness, moved = find_policy(partial(_ask, sites), current, late_now, headroom, tolerance)
+    release(sites)
+
+    site, cost = Window.partitionBy("warehouse_id"), F.col("late_rate") + F.get(F.lit(tolls), F.col("carrier"))
+    chosen = F.sum("current_orders").over(site) * F.col("odds") / F.sum("odds").over(site)
+    planned = float(moved) * chosen + float(1 - moved) * F.col("current_orders")
+    with_odds = numbered.withColumn("odds", F.exp((F.min(cost).over(site) - cost) / softness))
+    return with_odds.select(*lanes.columns, planned.alias("planned_orders"))
 
 
 def allocate_carriers_under_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The transportation problem of one block of lanes, solved inside a task by successive shortest paths."""
+"""An exact solver of small allocations, by successive shortest paths, to hold the distributed one against."""
 
 import numpy as np
 import pandas as pd
