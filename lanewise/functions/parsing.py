@@ -1,6 +1,8 @@
-"""Strict readers for dirty text. Whatever cannot be read becomes null, never an error."""
+"""Strict readers for dirty text. Whatever cannot be read becomes null.
+
+A number that can be read but not stored is an error: it never turns into null or 0.
+"""
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -10,7 +12,9 @@ from pyspark.sql.types import DecimalType
 
 # Spark's casts are more lenient than the extracts' formats: they take '2024-1-5', '1d' and 'NaN'.
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+0*\d{1,3})? *+\z"
+_UNSIGNED = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_NUMBER = rf"^ *+[+-]?+{_UNSIGNED}"
+_POSITIVE_NUMBER = rf"^ *+\+?+(?=[0.]*+[1-9]){_UNSIGNED}"
 _SPACE = r"\p{IsWhite_Space}"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -24,15 +28,31 @@ def parse_date(name: str) -> Column:
     return _cast_if_matches(name, _DATE, "date")
 
 
+def out_of_range(name: str, kind: str) -> Column:
+    """Fail the query, naming a text column's number that the type ``kind`` cannot hold."""
+    return F.raise_error(F.concat(F.lit(f"{name} holds the number "), name, F.lit(f", which does not fit {kind}")))
+
+
 def parse_decimal(name: str, kind: DecimalType) -> Column:
-    """A text column as ``kind``, rounded once from its exact digits; null if it does not fit."""
-    return _cast_if_matches(name, _NUMBER, kind.simpleString())
+    """A text column as ``kind``, rounded once from its exact digits."""
+    ddl = kind.simpleString()
+    # The cast cannot cope with a huge negative exponent, so such a number is recognised as a double.
+    stored = F.expr(f"try_cast(if(abs(try_cast(`{name}` AS double)) < 1e-40, '0', `{name}`) AS {ddl})")
+    return F.when(F.col(name).rlike(_NUMBER), F.coalesce(stored, out_of_range(name, ddl)))
+
+
+def parse_double(name: str, allow_infinite: bool = False) -> Column:
+    """A text column as a double. With ``allow_infinite``, a number beyond all doubles is an infinity."""
+    value = _cast_if_matches(name, _NUMBER, "double")
+    if allow_infinite:
+        return value
+    too_large = F.expr(f"abs(try_cast(`{name}` AS double)) = double('inf')") & F.col(name).rlike(_NUMBER)
+    return F.when(too_large, out_of_range(name, "double")).otherwise(value)
 
 
-def parse_double(name: str, limit: float = math.inf) -> Column:
-    """A text column as a double; null unless its size is below ``limit``."""
-    in_range = F.expr(f"abs(try_cast(`{name}` AS double)) < double('{limit}')")
-    return F.when(in_range, _cast_if_matches(name, _NUMBER, "double"))
+def is_positive_number(name: str) -> Column:
+    """Whether a text column is a number above 0, of whatever size."""
+    return F.coalesce(F.col(name).rlike(_POSITIVE_NUMBER), F.lit(False))
 
 
 def match_label(name: str, labels: Sequence[str]) -> Column:

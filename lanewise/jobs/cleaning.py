@@ -1,41 +1,34 @@
 """The cleaning stage: raw orders and lines in, clean tables and a quality report out."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.arithmetic import as_doubles
 from lanewise.plans import order_lines, orders
 from lanewise.quality.profiles import before_and_after
-from lanewise.session import run_together
 from lanewise.sources.raw import read_raw
-from lanewise.sources.scratch import scratch_folder
+from lanewise.sources.scratch import scratch_folder, temporary
 from lanewise.sources.tables import write_csv, write_table
 
 log = logging.getLogger(__name__)
 
 
+@temporary()
 def store_clean_orders(raw_orders: DataFrame, output_dir: str) -> DataFrame:
     """Store the clean orders by date. Sorting by id as well lets a busy day spread over several files."""
     return write_table(orders.clean(raw_orders).orderBy("order_date", "order_id"), output_dir, "clean_orders")
 
 
-def store_clean_lines(raw_lines: DataFrame, raw_orders: DataFrame, output_dir: str) -> DataFrame:
-    """Store the clean lines. Of the orders they need only ids and dates, so they do not wait for them."""
-    lines = order_lines.clean(raw_lines, orders.clean_without_costs(raw_orders))
-    return write_table(lines, output_dir, "clean_order_lines")
+def store_clean_lines(raw_lines: DataFrame, known_orders: DataFrame, output_dir: str) -> DataFrame:
+    """Store the clean lines of the given clean orders, of which only the ids are read."""
+    return write_table(order_lines.clean(raw_lines, known_orders), output_dir, "clean_order_lines")
 
 
-def store_clean_tables(raw_orders: DataFrame, raw_lines: DataFrame, output_dir: str) -> list[DataFrame]:
-    """Store the clean orders and the clean lines side by side, and return the two."""
-    return run_together(
-        raw_orders.sparkSession,
-        [
-            partial(store_clean_orders, raw_orders, output_dir),
-            partial(store_clean_lines, raw_lines, raw_orders, output_dir),
-        ],
-    )
+def store_clean_tables(raw_orders: DataFrame, raw_lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store the clean orders and then the lines that belong to them, and return the two."""
+    stored_orders = store_clean_orders(raw_orders, output_dir)
+    return stored_orders, store_clean_lines(raw_lines, stored_orders, output_dir)
 
 
 def clean_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,8 +39,9 @@ def clean_orders(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 def clean_order_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the order lines without repeats, orphans and impossible lines, repriced."""
-    raw_lines, raw_orders = read_raw(spark, source_dir, "raw_order_lines"), read_raw(spark, source_dir, "raw_orders")
-    return as_doubles(store_clean_lines(raw_lines, raw_orders, output_dir or scratch_folder(spark, "clean")))
+    raw_lines = read_raw(spark, source_dir, "raw_order_lines")
+    known_orders = orders.clean_without_costs(read_raw(spark, source_dir, "raw_orders"))
+    return as_doubles(store_clean_lines(raw_lines, known_orders, output_dir or scratch_folder(spark, "clean")))
 
 
 def run_cleaning_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

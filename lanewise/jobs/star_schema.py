@@ -13,7 +13,7 @@ from lanewise.schemas import DIMENSIONS, MASTER_EXTRACTS, PARTITION_COLUMNS, PRI
 from lanewise.session import run_together
 from lanewise.sources import files
 from lanewise.sources.raw import raw_path, read_raw
-from lanewise.sources.scratch import scratch_folder
+from lanewise.sources.scratch import scratch_folder, temporary
 from lanewise.sources.tables import write_table
 
 
@@ -22,6 +22,7 @@ def store_star_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     return write_table(rows, folder, table, partition_by=PARTITION_COLUMNS.get(table))
 
 
+@temporary()
 def store_star(
     star: Star,
     folder: str,
@@ -55,12 +56,14 @@ def build_dim_customer(spark: SparkSession, source_dir: str, output_dir: str | N
     return store_star_table(customers, output_dir or scratch_folder(spark, "star"), "dim_customer")
 
 
+@temporary()
 def build_fact_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return one row per clean order, with line totals, date keys and delivery measures."""
     fact = RawStar(spark, source_dir).fact()
     return as_doubles(store_star_table(fact, output_dir or scratch_folder(spark, "star"), "fact_orders"))
 
 
+@temporary()
 def build_analytics_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the flat table for analysts: the facts with their attributes, flags and buckets."""
     flat = RawStar(spark, source_dir).analytics()

@@ -13,6 +13,7 @@ from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount, or_zero, ratio
 from lanewise.functions.dates import month_label, month_number, month_number_of
 from lanewise.models.holdout import MID_YEAR, PEAK_SEASON
+from lanewise.operators.combine import look_up
 from lanewise.operators.totals import regroup, tally
 from lanewise.plans.star import open_star
 from lanewise.sources.scratch import materialize
@@ -42,7 +43,7 @@ def _shrunk(observed: Column, weight: Column, prior: Column, prior_weight: float
 def monthly_demand(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units and lines per warehouse, product category and order ``month``."""
     per_order = (
-        lines.join(products.select("product_id", "category"), "product_id")
+        look_up(lines, products.select("product_id", "category"), "product_id", "inner")
         .groupBy("order_id", "category")
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import ColumnOrName, as_column
 from lanewise.operators.combine import join_groups, stack
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import materialize, release, tracking
 
 MAX_VALUES_PER_TASK = 2_000_000
 _BUCKETS_PER_PASS = 10_000
@@ -59,17 +59,28 @@ def weighted_deviation(centre: Column, sample: bool = False) -> Column:
 
 
 def _quantile(fraction: float) -> Column:
-    """Keeping 15 digits drops the float error, so the median of 10.01 and 10.02 is exactly 10.015."""
-    return F.expr(f"try_cast(format_string('%.14e', percentile(value, {fraction}D, weight)) AS decimal(30,10))")
+    """Where 15 digits leave room for four decimals, the float error beyond them is dropped.
+
+    So the median of 10.01 and 10.02 is exactly 10.015, and a very large quantile keeps all its digits.
+    """
+    found = f"percentile(value, {fraction}D, weight)"
+    digits = f"if(abs({found}) < 1e11, format_string('%.14e', {found}), string({found}))"
+    refusal = f"raise_error('The quantile ' || {found} || ' does not fit decimal(38,10)')"
+    return F.expr(f"if(abs({found}) >= 1e28, {refusal}, cast({digits} AS decimal(38,10)))")
 
 
 def _narrow(counts: DataFrame, fractions: Collection[float], by: Sequence[str]) -> DataFrame:
     """Equivalent value counts of a size that one task can hold."""
     irreducible = 3 * len(fractions) + 1
     width = counts.agg(F.max(F.abs("value"))).first()[0] or 1.0
+    superseded: list[DataFrame] = []
     while True:
         width /= _BUCKETS_PER_PASS
-        counts = materialize(_merge_unwanted_buckets(counts, fractions, by, width), "narrowed-values")
+        with tracking() as steps:
+            merged = _merge_unwanted_buckets(counts, fractions, by, width)
+        counts = materialize(merged, "narrowed-values")
+        release(*steps, *superseded)
+        superseded = [counts]
         largest_group = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
         if largest_group <= max(MAX_VALUES_PER_TASK, irreducible):
             return counts

@@ -18,6 +18,7 @@ from lanewise.sources.scratch import materialize
 
 REPORT_AXES = (
     "order_year",
+    "order_quarter",
     "order_month",
     "order_year_month",
     "carrier_id",
@@ -39,19 +40,26 @@ def is_late() -> Column:
     return (delay_days() > 0).cast("int")
 
 
+def order_calendar() -> dict[str, Column]:
+    """The fact columns that follow from ``order_date``."""
+    return {
+        "order_date_key": date_key("order_date"),
+        "order_year": F.year("order_date"),
+        "order_month": F.month("order_date"),
+        "order_quarter": F.quarter("order_date"),
+        "order_year_month": year_month("order_date"),
+    }
+
+
 def order_facts(clean_orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """One fact row per clean order, with every fact column that the inputs allow.
 
     Without ``lines`` the line totals are left out, and without ``shipping_cost`` the cost ratio.
     """
     derived = {
-        "order_date_key": date_key("order_date"),
+        **order_calendar(),
         "expected_date_key": date_key("expected_delivery_date"),
         "actual_date_key": date_key("actual_delivery_date"),
-        "order_year": F.year("order_date"),
-        "order_month": F.month("order_date"),
-        "order_quarter": F.quarter("order_date"),
-        "order_year_month": year_month("order_date"),
         "delay_days": delay_days(),
         "is_late": is_late(),
         "lead_time_days": or_zero(F.datediff("actual_delivery_date", "order_date")),

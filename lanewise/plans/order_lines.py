@@ -4,54 +4,89 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import decimal_ratio
-from lanewise.functions.parsing import parse_decimal
+from lanewise.functions.parsing import is_positive_number, out_of_range, parse_decimal, parse_double
 from lanewise.operators.combine import look_up
 from lanewise.operators.dedupe import first_per_key
 from lanewise.schemas import DISCOUNT, FACT_ORDERS, LINE_NUMBER, LINE_TOTAL, ORDER_LINES, RAW_TABLES
 from lanewise.sources.raw import require_columns
 
-
-def parse_lines(raw_lines: DataFrame) -> DataFrame:
-    """Raw lines with typed numbers and a discount between 0 and 1. The stated total is discarded."""
-    require_columns(raw_lines.columns, RAW_TABLES["raw_order_lines"].names, "raw_order_lines")
-    discount = F.least(F.greatest(parse_decimal("discount", LINE_NUMBER), F.lit(0)), F.lit(1))
-    return raw_lines.drop("line_total").withColumns(
-        {
-            "quantity": parse_decimal("quantity", LINE_NUMBER),
-            "unit_price": parse_decimal("unit_price", LINE_NUMBER),
-            "discount": discount.cast(DISCOUNT),
-        }
-    )
+_SCALE = LINE_NUMBER.scale
+_ONE = 10**_SCALE
+# Below this many cents, a product of doubles errs by far less than this distance from half a cent.
+_SAFE_CENTS, _SAFE_DISTANCE = 1e11, 1e-3
 
 
 def distinct_lines(raw_lines: DataFrame) -> DataFrame:
-    """The first row of each line id. A later copy never replaces it, even if it is unusable."""
-    return first_per_key(parse_lines(raw_lines), ["order_line_id"])
+    """The first raw row of each line id. A later copy never replaces it, even if it is unusable."""
+    require_columns(raw_lines.columns, RAW_TABLES["raw_order_lines"].names, "raw_order_lines")
+    return first_per_key(raw_lines, ["order_line_id"])
 
 
 def is_usable() -> Column:
-    """Whether a parsed line has all its ids and sells something for something."""
-    return F.expr(
-        "order_line_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL"
-        " AND quantity > 0 AND unit_price > 0"
-    )
+    """Whether a raw line has all its ids and sells something for something."""
+    has_ids = F.expr("order_line_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL")
+    return has_ids & is_positive_number("quantity") & is_positive_number("unit_price")
+
+
+def _factor(name: str) -> Column:
+    """A positive number as a decimal. One so small that it would become 0 is an error."""
+    vanishes = F.col(name).try_cast("double") <= 0.5 / _ONE
+    return F.when(vanishes, out_of_range(name, LINE_NUMBER.simpleString())).otherwise(parse_decimal(name, LINE_NUMBER))
+
+
+def _exact_total(numbers: Column) -> Column:
+    """The product of an array of quantity, price and discount, rounded once to cents.
+
+    Spark would round a product of such wide decimals at every step. So this is a long multiplication
+    of whole numbers, in which the digits before and after the point are one place each.
+    """
+
+    def whole(value: Column) -> Column:
+        return value.cast("decimal(38,0)")
+
+    def carry(value: Column, unit: int = _ONE) -> Column:
+        return whole((value - value % unit) / unit)
+
+    def places(number: Column) -> tuple[Column, Column]:
+        return whole(F.floor(number)), whole((number % 1).cast(DISCOUNT) * _ONE)
+
+    (units, part), (euros, fraction) = places(numbers[0]), places(numbers[1])
+    payable = _ONE - whole(numbers[2].cast(DISCOUNT) * _ONE)
+    low = part * fraction
+    middle = units * fraction + part * euros + carry(low)
+    high = F.try_multiply(units * euros + carry(middle), payable)
+    total = F.try_add(high, carry(whole(middle % _ONE) * payable + carry(whole(low % _ONE) * payable)))
+    cents = F.concat(total.cast("string"), F.lit(f"e-{_SCALE}")).try_cast(LINE_TOTAL)
+    complaint = F.format_string(f"The total of line %s does not fit {LINE_TOTAL.simpleString()}", "order_line_id")
+    return F.coalesce(cents, F.raise_error(complaint))
+
 
+def line_numbers() -> dict[str, Column]:
+    """The typed numbers of a usable raw line: the discount held between 0 and 1, and the total recomputed.
 
-def line_total() -> Column:
-    """What a parsed line is worth after its discount, in cents."""
-    return F.expr("quantity * unit_price * (1 - discount)").cast(LINE_TOTAL)
+    Doubles decide the cent of most totals beyond doubt; only the others are multiplied exactly.
+    """
+    rate = F.least(F.greatest(parse_double("discount", allow_infinite=True), F.lit(0.0)), F.lit(1.0))
+    stated = F.when(rate == 0, 0).when(F.col("discount").try_cast("double") > 1, 1)
+    discount = F.least(stated.otherwise(parse_decimal("discount", DISCOUNT)), F.lit(1)).cast(DISCOUNT)
+    numbers = {"quantity": _factor("quantity"), "unit_price": _factor("unit_price"), "discount": discount}
+    gross = F.expr("100 * try_cast(quantity AS double) * try_cast(unit_price AS double)")
+    cents = gross * (1 - rate)
+    is_clear = (gross < _SAFE_CENTS) & (F.abs(cents % 1 - 0.5) > _SAFE_DISTANCE)
+    exact = F.transform(F.array(F.array(*numbers.values())), _exact_total)[0]
+    total = F.when(is_clear, F.rint(cents).cast("long").cast("decimal(12,0)") * F.expr("0.01")).otherwise(exact)
+    return numbers | {"line_total": total.cast(LINE_TOTAL)}
 
 
 def usable_lines(raw_lines: DataFrame) -> DataFrame:
     """The clean lines together with the orphans, for plans that join them to their orders anyway."""
-    lines = distinct_lines(raw_lines).where(is_usable())
-    return lines.withColumn("line_total", line_total()).selectExpr(*ORDER_LINES.names)
+    return distinct_lines(raw_lines).where(is_usable()).withColumns(line_numbers()).selectExpr(*ORDER_LINES.names)
 
 
 def clean(raw_lines: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """The usable lines that belong to a clean order."""
-    lines = look_up(usable_lines(raw_lines), clean_orders.select("order_id"), "order_id", "semi")
-    return lines.selectExpr(*ORDER_LINES.names)
+    lines = look_up(distinct_lines(raw_lines).where(is_usable()), clean_orders.select("order_id"), "order_id", "semi")
+    return lines.withColumns(line_numbers()).selectExpr(*ORDER_LINES.names)
 
 
 def totals_per_order(lines: DataFrame) -> DataFrame:

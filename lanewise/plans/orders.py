@@ -3,6 +3,7 @@
 Every repair leaves a flag column behind, which the quality reports count and all other plans prune.
 """
 
+import math
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -10,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise import domain
-from lanewise.functions.arithmetic import as_doubles, is_outlier, or_zero, z_score
+from lanewise.functions.arithmetic import is_outlier, or_zero, z_score
 from lanewise.functions.parsing import match_label, parse_date, parse_decimal, parse_double
 from lanewise.operators.dedupe import first_per_key
 from lanewise.operators.quantiles import count_values, exact_quantiles, weighted_deviation, weighted_mean
-from lanewise.schemas import COST, MONEY, MONEY_LIMIT, ORDER_DATES, ORDERS, RAW_TABLES
+from lanewise.schemas import COST, MONEY, ORDER_DATES, ORDERS, RAW_TABLES
 from lanewise.session import run_together
 from lanewise.sources.raw import require_columns
 from lanewise.sources.scratch import materialize
@@ -37,12 +38,9 @@ def _parse_dates(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.withColumns({name: parse_date(name) for name in ORDER_DATES})
 
 
-def _parse_values(orders: DataFrame) -> DataFrame:
+def _parse_labels(orders: DataFrame) -> DataFrame:
     return orders.withColumns(
         {
-            "stated_cost": parse_double("shipping_cost", MONEY_LIMIT),
-            "shipping_cost": parse_decimal("shipping_cost", MONEY),
-            "order_value": parse_decimal("order_value", MONEY),
             "order_status": match_label("order_status", domain.ORDER_STATUSES),
             "priority_level": match_label("priority_level", domain.PRIORITY_LEVELS),
         }
@@ -50,13 +48,21 @@ def _parse_values(orders: DataFrame) -> DataFrame:
 
 
 def parse_orders(raw_orders: DataFrame) -> DataFrame:
-    """Raw rows with typed dates and amounts in cents. Unreadable values and unknown labels are null."""
-    return _parse_values(_parse_dates(raw_orders))
+    """Raw rows with typed dates and standard labels, or nulls where these are unreadable or unknown.
+
+    The amounts stay text until it is known which of them are kept.
+    """
+    return _parse_labels(_parse_dates(raw_orders))
 
 
 def distinct_orders(raw_orders: DataFrame) -> DataFrame:
     """The first row of each order id, parsed. Dates go through the shuffle typed, at a third of their size."""
-    return _parse_values(first_per_key(_parse_dates(raw_orders), ["order_id"]))
+    return _parse_labels(first_per_key(_parse_dates(raw_orders), ["order_id"]))
+
+
+def stored_distinct_orders(raw_orders: DataFrame) -> DataFrame:
+    """:func:`distinct_orders`, shuffled once for a plan that both measures and repairs them."""
+    return materialize(distinct_orders(raw_orders).drop("source_row"), "distinct-orders")
 
 
 def is_usable() -> Column:
@@ -66,7 +72,7 @@ def is_usable() -> Column:
 
 def booked_value() -> Column:
     """The value of a parsed order: 0 if unknown, and positive if entered with the wrong sign."""
-    return F.abs(or_zero("order_value"))
+    return F.abs(or_zero(parse_decimal("order_value", MONEY)))
 
 
 def _commonest_carrier() -> Column:
@@ -81,9 +87,11 @@ def measure_costs(orders: DataFrame) -> CostStatistics:
     Each statistic depends on the values filled in by the one before. The orders are read once,
     into counts per carrier and cost, and all filling happens on those counts.
     """
-    counts = materialize(count_values(orders, "stated_cost", by=["carrier_id"]), "cost-counts")
-    per_carrier = counts.groupBy("carrier_id").agg(F.expr("sum(weight) AS count"), F.expr("count(*) AS costs"))
-    carrier, size = per_carrier.agg(_commonest_carrier(), or_zero(F.sum("costs"))).first()
+    counts = materialize(count_values(orders, parse_double("shipping_cost"), by=["carrier_id"]), "cost-counts")
+    per_carrier = counts.groupBy("carrier_id").agg(
+        F.expr("sum(weight) AS count"), F.expr("count(*) AS costs"), F.expr("max(abs(value)) AS largest")
+    )
+    carrier, size, largest = per_carrier.agg(_commonest_carrier(), or_zero(F.sum("costs")), F.max("largest")).first()
 
     counts = counts.fillna({"carrier_id": carrier})
     medians = exact_quantiles(counts, {"carrier_median": 0.5}, by=["carrier_id"], row_bound=size)
@@ -93,9 +101,12 @@ def measure_costs(orders: DataFrame) -> CostStatistics:
     counts = counts.where("value IS NOT NULL").select("value", "weight").union(fills)
     median = exact_quantiles(counts, {"median": 0.5}, row_bound=size).first().median or Decimal(0)
 
-    in_cents = counts.withColumn("value", F.coalesce("value", F.lit(median)).cast(MONEY))
-    moments = in_cents.agg(weighted_mean(), weighted_deviation(F.lit(median).cast(MONEY)))
-    upper = exact_quantiles(as_doubles(in_cents), {"cost": domain.OUTLIER_REPLACEMENT_QUANTILE}, row_bound=size)
+    in_cents = counts.withColumn("value", F.round(F.coalesce("value", F.lit(float(median))), 2))
+    # Measured in a power of two near the largest cost, no square can overflow and no digit changes.
+    unit = math.ldexp(0.5, math.frexp(largest or 1.0)[1])
+    in_units = in_cents.withColumn("value", F.col("value") / unit)
+    moments = in_units.agg(weighted_mean() * unit, weighted_deviation(F.round(F.lit(float(median)), 2) / unit) * unit)
+    upper = exact_quantiles(in_cents, {"cost": domain.OUTLIER_REPLACEMENT_QUANTILE}, row_bound=size)
     (mean, deviation), replacement = run_together(orders.sparkSession, [moments.first, upper.first])
     return CostStatistics(carrier, medians.drop("null_count"), median, mean, deviation, replacement.cost)
 
@@ -129,21 +140,30 @@ def repair_without_costs(orders: DataFrame) -> DataFrame:
 
 def repair_orders(orders: DataFrame, statistics: CostStatistics) -> DataFrame:
     """Apply all repairs to :func:`distinct_orders`, keeping the unusable ones and the flags."""
-    filled = F.coalesce("shipping_cost", F.coalesce("carrier_median", F.lit(statistics.overall_median)).cast(MONEY))
+    stated, median = parse_double("shipping_cost"), F.coalesce("carrier_median", F.lit(statistics.overall_median))
+    before = F.round(F.coalesce(stated, median.cast("double")), 2)
     score = z_score("cost_before", F.lit(statistics.mean), F.lit(statistics.deviation))
-    outlier = is_outlier(score)
-    cost = F.when(outlier, F.lit(statistics.replacement).cast(COST)).otherwise(F.col("cost_before"))
+    # Only the cost that is finally kept has to fit the table's type.
+    chosen = (
+        F.when(F.col("cost_outlier"), str(max(statistics.replacement or 0, 0)))
+        .when(F.col("cost_before") < 0, "0")
+        .when(F.col("cost_imputed"), median.cast("string"))
+        .otherwise(F.col("shipping_cost"))
+    )
+    unrounded, rounded = (parse_decimal("shipping_cost", kind) for kind in (COST, MONEY))
+    repaired = _repair_deliveries(orders, F.lit(statistics.commonest_carrier))
     return (
-        _repair_deliveries(orders, F.lit(statistics.commonest_carrier))
-        .join(statistics.carrier_medians, "carrier_id", "left")
-        .withColumns({"cost_imputed": F.isnull("shipping_cost"), "cost_before": filled})
-        .withColumns({"z_score": score, "cost_outlier": outlier, "shipping_cost": F.greatest(cost, F.lit(0))})
+        repaired.join(statistics.carrier_medians, "carrier_id", "left")
+        .withColumns({"cost_imputed": stated.isNull(), "cost_before": before})
+        .withColumns({"z_score": score, "cost_outlier": is_outlier(score)})
+        .withColumn("shipping_cost", chosen)
+        .withColumn("shipping_cost", F.when(F.col("cost_outlier"), unrounded).otherwise(rounded))
     )
 
 
 def clean(raw_orders: DataFrame) -> DataFrame:
     """The clean orders. Unusable rows are dropped last, so they still weigh in the statistics."""
-    orders = distinct_orders(raw_orders)
+    orders = stored_distinct_orders(raw_orders)
     return repair_orders(orders, measure_costs(orders)).where(is_usable()).selectExpr(*ORDERS.names)
 
 

@@ -1,7 +1,6 @@
 """The star schema as reports see it, whether it is stored or derived from the raw extracts."""
 
 from abc import ABC, abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,6 @@ from lanewise.errors import MissingInputError
 from lanewise.plans import dimensions, order_lines, orders
 from lanewise.plans.facts import flat_analysis_table, high_value_limit, order_facts
 from lanewise.schemas import DIMENSIONS, EXTRACT_KEYS, MASTER_EXTRACTS, ORDER_LINES, ORDERS, STAR_TABLES
-from lanewise.session import run_together
 from lanewise.sources import files
 from lanewise.sources.raw import raw_path, read_raw
 from lanewise.sources.tables import read_table
@@ -48,7 +46,7 @@ class Star(ABC):
 
     def derive_analytics(self) -> DataFrame:
         """The flat analysis table from the facts and dimensions, whether or not one is stored."""
-        fact, high_value = run_together(self.spark, [self.fact, partial(high_value_limit, self.orders())])
+        fact, high_value = self.fact(), high_value_limit(self.orders())
         return flat_analysis_table(fact, self.carriers(), self.warehouses(), self.products(), high_value)
 
     def dimensions(self) -> dict[str, DataFrame]:
@@ -79,9 +77,11 @@ class RawStar(Star):
         return self._opened[table]
 
     def orders(self, *, costs: bool = False, lines: bool = False) -> DataFrame:
-        usable_lines = self.order_lines() if lines else None
-        clean = orders.clean if costs else orders.clean_without_costs
-        return order_facts(clean(self.extract("raw_orders")), usable_lines)
+        """Once the orders have been cleaned with their costs, that stored result serves every later call."""
+        if costs and "clean_orders" not in self._opened:
+            self._opened["clean_orders"] = orders.clean(self.extract("raw_orders"))
+        clean = self._opened.get("clean_orders") or orders.clean_without_costs(self.extract("raw_orders"))
+        return order_facts(clean, self.order_lines() if lines else None)
 
     def order_lines(self) -> DataFrame:
         return order_lines.usable_lines(self.extract("raw_order_lines"))

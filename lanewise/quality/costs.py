@@ -12,7 +12,7 @@ from lanewise.operators.totals import grain_name
 from lanewise.plans import orders
 from lanewise.quality import trimming
 from lanewise.sources.raw import read_raw
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import materialize, release
 
 ESTIMATED_QUANTILES = {"p50": 0.5, "p75": 0.75, "p99": 0.99}
 MAX_COST_BINS = 500_000
@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(trimming)
 
 def replaced_costs(raw_orders: DataFrame) -> DataFrame:
     """The clean orders whose cost was an outlier, with the cost before, its z-score and the cost after."""
-    distinct = orders.distinct_orders(raw_orders)
+    distinct = orders.stored_distinct_orders(raw_orders)
     repaired = orders.repair_orders(distinct, orders.measure_costs(distinct))
     return as_doubles(
         repaired.where(orders.is_usable() & F.col("cost_outlier")).selectExpr(
@@ -73,7 +73,7 @@ def trim_until_settled(amounts: DataFrame) -> DataFrame:
     per carrier. A task sees a bounded histogram of the interval, never the costs themselves, and
     one histogram usually serves for many applications of the rule.
     """
-    costs = materialize(amounts.selectExpr("carrier_id", "shipping_cost AS cost"), "costs").dropna(subset="cost")
+    costs = materialize(amounts.selectExpr("carrier_id", "shipping_cost AS cost").dropna(subset="cost"), "costs")
     ranges = costs.groupBy("carrier_id").agg(
         F.lit(0).alias("rounds"),
         F.count("*").alias("value_count"),
@@ -83,7 +83,9 @@ def trim_until_settled(amounts: DataFrame) -> DataFrame:
     carriers = materialize(_trim(costs, materialize(ranges, "cost-limits")), "cost-limits")
     while not carriers.where("NOT settled").isEmpty():
         trimmed = _trim(costs, carriers.where("NOT settled"))
-        carriers = materialize(carriers.where("settled").unionByName(trimmed), "cost-limits")
+        superseded, carriers = carriers, materialize(carriers.where("settled").unionByName(trimmed), "cost-limits")
+        release(superseded)
+    release(costs)
     return carriers.drop("settled").withColumnRenamed("value_count", "cost_count")
 
 

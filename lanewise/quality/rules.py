@@ -86,7 +86,7 @@ def quality_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaning_counters(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """One row with the rows that each cleaning step removed or changed, and the values that it filled in."""
-    distinct = orders.distinct_orders(raw_orders)
+    distinct = orders.stored_distinct_orders(raw_orders)
     statistics = orders.measure_costs(distinct)
     order_counts = orders.repair_orders(distinct, statistics).agg(
         F.count("*").alias("distinct_orders"),

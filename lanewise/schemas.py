@@ -22,13 +22,12 @@ INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 
-MONEY = DecimalType(16, 2)
-MONEY_LIMIT = 10.0 ** (MONEY.precision - MONEY.scale)
+MONEY = DecimalType(20, 2)
 # A replaced cost is a percentile between two amounts in cents, which takes two more digits.
-COST = DecimalType(18, 4)
-COST_RATIO = DecimalType(20, 4)
-LINE_NUMBER = DecimalType(18, 8)
-DISCOUNT = DecimalType(9, 8)
+COST = DecimalType(22, 4)
+COST_RATIO = DecimalType(24, 4)
+LINE_NUMBER = DecimalType(36, 18)
+DISCOUNT = DecimalType(19, 18)
 LINE_TOTAL = DecimalType(22, 2)
 
 
@@ -143,6 +142,9 @@ RAW_TABLES = {
     ),
     "order_file_lines": StructType(_columns(file_name=TEXT, line_no=LONG, line_text=TEXT)),
     "dashboard_filters": StructType(_texts("filter_set", "slicer", "choice")),
+    "warehouse_capacity": _extract(
+        _columns(warehouse_id=TEXT, dock_id=LONG, plan_date=DATE, capacity_orders=DecimalType(12, 4))
+    ),
 }
 
 # The id column of each extract.

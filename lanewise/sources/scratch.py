@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def tracking() -> Iterator[list[DataFrame]]:
-    """List the frames that this thread materializes inside the block, so that they can be released later."""
+    """List the frames that are materialized inside the block, so that they can be released later."""
     frames: list[DataFrame] = []
     token = _trackers.set((*_trackers.get(), frames))
     try:
@@ -65,3 +65,13 @@ def release(*frames: DataFrame) -> None:
     for frame in frames:
         if folder := _materialized.pop(frame, None):
             files.remove_own_folder(frame.sparkSession, folder)
+
+
+@contextmanager
+def temporary() -> Iterator[None]:
+    """Release all that is materialized inside the block at its end. Its results must be stored elsewhere."""
+    with tracking() as frames:
+        try:
+            yield
+        finally:
+            release(*frames)

@@ -1,9 +1,11 @@
 """The cleaning rules and the fact table, case by case. The dirty values are made up for the tests."""
 
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lanewise.errors import MissingColumnsError
 from lanewise.operators import quantiles
@@ -12,7 +14,8 @@ from lanewise.plans.facts import order_facts
 from lanewise.plans.star import RawStar
 from lanewise.schemas import ORDER_LINES, ORDERS, STAR_TABLES
 from lanewise.sources.raw import read_raw
-from tests.building import column, line, order, raw_frame
+from lanewise.streaming import intake
+from tests.building import column, line, order, raw_frame, write_source
 from tests.comparing import assert_same_rows, model_rows
 
 
@@ -133,3 +136,54 @@ def test_derived_tables_have_their_declared_schemas(spark, empty):
         assert derived[table].schema.simpleString() == schema.simpleString()
     assert clean(spark).schema.simpleString() == ORDERS.simpleString()
     assert star.order_lines().schema.simpleString() == ORDER_LINES.simpleString()
+
+
+def test_a_giant_cost_is_the_outlier_and_hides_smaller_ones(spark):
+    usual = [order(f"O{n}") for n in range(41)]
+    cleaned = clean(spark, *usual, order("dear", shipping_cost="500"), order("giant", shipping_cost="1e15"))
+    costs = column(cleaned, "shipping_cost")
+    assert costs["dear"] == 500 and float(costs["giant"]) == pytest.approx(0.58e15 + 0.42 * 500, rel=1e-13)
+
+
+def test_an_amount_need_not_fit_its_type_if_it_is_replaced_or_dropped(spark):
+    rows = [order(f"O{n}") for n in range(200)]
+    rows += [order("giant", shipping_cost="1e300"), order(None, order_value="1e300")]
+    assert {(row.shipping_cost, row.order_value) for row in clean(spark, *rows).collect()} == {(10, 100)}
+    assert clean_lines(spark, line("L1", "A", quantity="1e999", unit_price="-1")).collect() == []
+
+
+def test_very_large_and_very_small_numbers_keep_their_value_in_batches_and_streams(spark, tmp_path):
+    numbers = {
+        "many": ("10000000000", "2", "-1e999", 2e10),
+        "dear": ("1", "1e10", "0", 1e10),
+        "cheap": ("1e9", "0.000000004", None, 4),
+        "fine": ("1000000", "1000", "0.123456789", 876543211),
+        "free": ("1", "1", "1e10", 0),
+    }
+    lines = [line(name, name, quantity=q, unit_price=p, discount=d) for name, (q, p, d, _) in numbers.items()]
+    heads = [order(name, order_value="100000000000000") for name in numbers]
+    source = write_source(tmp_path, raw_orders=heads, raw_order_lines=lines)
+    fact, totals = RawStar(spark, source).fact(), {name: case[-1] for name, case in numbers.items()}
+    assert column(fact, "lines_total_value") == totals and set(column(fact, "order_value").values()) == {10**14}
+    assert column(intake.stream_order_line_rollup(spark, source), "lines_total_value") == totals
+    assert intake.stream_order_intake(spark, source).first().booked_value == 5e14
+
+
+def test_line_totals_are_rounded_once_from_the_exact_product(spark):
+    random = Random(1)
+
+    def number(digits):
+        return f"{random.randrange(10**digits)}.{random.randrange(1, 10 ** random.randint(1, 18))}"
+
+    cases = [(number(random.randint(0, 9)), number(random.randint(0, 10)), number(0)) for _ in range(300)]
+    cases += [("1", "0.005", "0"), ("0.999999999999999999", "0.005", "0"), ("1", "0.005", "1e-18"), ("3", "0.05", ".5")]
+    rows = [line(str(n), "A", quantity=q, unit_price=p, discount=d) for n, (q, p, d) in enumerate(cases)]
+    with localcontext(prec=100, rounding=ROUND_HALF_UP):
+        exact = [(Decimal(q) * Decimal(p) * (1 - Decimal(d))).quantize(Decimal("0.01")) for q, p, d in cases]
+    assert column(clean_lines(spark, *rows), "line_total", "order_line_id") == {str(n): x for n, x in enumerate(exact)}
+
+
+@pytest.mark.parametrize(("quantity", "price"), [("1e18", "1"), ("1", "1e-30"), ("1e11", "1e11")])
+def test_a_line_that_cannot_be_stored_is_an_error(spark, quantity, price):
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        clean_lines(spark, line("L1", "A", quantity=quantity, unit_price=price)).collect()

@@ -7,6 +7,7 @@ from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lanewise.domain import GRADE_LIMITS, ORDER_STATUSES
@@ -28,11 +29,17 @@ def test_only_real_days_in_iso_format_are_dates(spark):
 
 
 def test_text_that_is_not_a_finite_decimal_number_is_null(spark):
-    cases = dict.fromkeys([*BAD_NUMBERS, "1e999", "1e-99999999999"])
+    cases = dict.fromkeys(BAD_NUMBERS) | {"1e-99999999999": 0, "0e99999999999": 0, "1e0002": 100}
     assert_maps(spark, "string", parsing.parse_decimal("x", MONEY), cases)
     assert_maps(spark, "string", parsing.parse_double("x"), cases)
 
 
+def test_a_number_that_cannot_be_stored_is_an_error(spark):
+    for parsed, text in ((parsing.parse_decimal("x", MONEY), "1e18"), (parsing.parse_double("x"), "-1e9999")):
+        with pytest.raises(SparkRuntimeException, match=f"x holds the number {text}, which does not fit"):
+            frame(spark, "x string", [(text,)]).select(parsed).collect()
+
+
 def test_amounts_are_rounded_once_from_their_exact_digits(spark):
     cents = {"1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1.00", " +2.5e1 ": "25", ".5": "0.5"}
     assert_maps(spark, "string", parsing.parse_decimal("x", MONEY), {text: Decimal(v) for text, v in cents.items()})

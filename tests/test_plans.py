@@ -11,7 +11,7 @@ from lanewise.operators.combine import look_up
 from lanewise.operators.dedupe import first_per_key
 from lanewise.plans.star import StoredStar
 from lanewise.reports import delays, overview, warehouses
-from lanewise.streaming.tables import KeyedTable
+from tests.building import order, write_source
 
 
 def plan_of(rows) -> str:
@@ -58,11 +58,16 @@ def test_report_filters_reach_the_stored_facts(never_broadcasting, messy_star):
     assert "EqualTo(region,Africa)" in plan and "LessThanOrEqual(order_date,2024-02-20)" in plan
 
 
-def test_a_batch_reads_only_its_range_of_the_stored_keys(never_broadcasting, tmp_path):
-    table = KeyedTable(never_broadcasting, str(tmp_path), "id bigint", ["id"])
-    table.replace(0, never_broadcasting.range(100))
-    plan = plan_of(table.read(keys_of=never_broadcasting.range(90, 95)))
-    assert "GreaterThanOrEqual(id,90)" in plan and "LessThanOrEqual(id,94)" in plan
+@pytest.mark.parametrize("job", ["run_star_schema_job", "customer_delivery_scorecard"])
+def test_a_job_reads_and_deduplicates_the_raw_orders_once(spark, tmp_path, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    commands()[job](session, write_source(tmp_path, raw_orders=[order("A"), order("A"), order("B")])).collect()
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = session._jsparkSession.sharedState().statusStore()
+    latest = history.executionsList(max(history.executionsCount() - 60, 0), 60)
+    plans = "".join(latest.apply(place).physicalPlanDescription() for place in range(latest.size()))
+    assert plans.count(f"{tmp_path}/raw_orders.parquet") == 1
 
 
 def test_a_dominant_key_is_split_when_its_dimension_is_too_large_to_broadcast(never_broadcasting):
