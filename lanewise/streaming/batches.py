@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.sources.scratch import scratch_folder
 from lanewise.sources.tables import write_table
 
+# State that grows with the ids belongs on disk rather than on the heap. A session's own choice comes first.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The job's own folder below ``output_dir``, so that no two jobs ever share their progress."""
@@ -20,7 +28,15 @@ def drain(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], obje
     with the same rows and the same id.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{folder}/_checkpoint").start().awaitTermination()
+    settings = stream.sparkSession.conf
+    unset = [name for name in STATE_STORE_SETTINGS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, STATE_STORE_SETTINGS[name])
+    try:
+        writer.option("checkpointLocation", f"{folder}/_checkpoint").start().awaitTermination()
+    finally:
+        for name in unset:
+            settings.unset(name)
 
 
 def quarantine(rows: DataFrame, folder: str, batch_id: int) -> None:

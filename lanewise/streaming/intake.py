@@ -12,9 +12,10 @@ from lanewise.functions.arithmetic import as_doubles
 from lanewise.operators.combine import stack
 from lanewise.operators.dedupe import first_per_key
 from lanewise.plans import order_lines, orders
+from lanewise.schemas import LINE_NUMBER, LINE_TOTAL, MONEY
 from lanewise.sources.raw import stream_raw
 from lanewise.streaming.batches import drain, job_folder, quarantine
-from lanewise.streaming.tables import KeyedTable, net_effect
+from lanewise.streaming.tables import KeyedTable, id_range, net_effect
 
 
 def _first_with_copies(rows: DataFrame) -> DataFrame:
@@ -42,13 +43,14 @@ def stream_order_intake(
     seen = KeyedTable(
         spark,
         f"{folder}/seen_orders",
-        "order_id string, source_row bigint, order_date date, booked_value decimal(16,2), copies bigint",
+        f"order_id string, source_row bigint, order_date date, booked_value {MONEY.simpleString()}, copies bigint",
         keys=["order_id"],
+        key_range=id_range("order_id"),
     )
     daily = KeyedTable(
         spark,
         f"{folder}/daily_bookings",
-        "order_date date, order_count bigint, repeated_rows bigint, booked_value decimal(28,2)",
+        "order_date date, order_count bigint, repeated_rows bigint, booked_value decimal(38,2)",
         keys=["order_date"],
         live="order_count > 0",
     )
@@ -92,26 +94,28 @@ def stream_order_line_rollup(
         spark,
         f"{folder}/seen_lines",
         "order_line_id string, source_row bigint, order_id string, usable boolean,"
-        " quantity decimal(18,8), line_total decimal(22,2)",
+        f" quantity {LINE_NUMBER.simpleString()}, line_total {LINE_TOTAL.simpleString()}",
         keys=["order_line_id"],
+        key_range=id_range("order_line_id"),
     )
     totals = KeyedTable(
         spark,
         f"{folder}/order_totals",
         "order_id string, source_row bigint, order_date date, total_lines bigint,"
-        " quantity decimal(28,8), line_total decimal(28,2)",
+        f" quantity decimal(38,{LINE_NUMBER.scale}), line_total decimal(38,2)",
         keys=["order_id"],
+        key_range=id_range("order_id"),
     )
     new_orders = orders.parse_orders(stream_raw(spark, source_dir, "raw_orders", files_per_batch))
     new_orders = new_orders.dropna(subset="order_id").select("order_id", "source_row", "order_date")
-    new_lines = order_lines.parse_lines(stream_raw(spark, source_dir, "raw_order_lines", files_per_batch))
-    new_lines = new_lines.dropna(subset="order_line_id").select(
+    new_lines = stream_raw(spark, source_dir, "raw_order_lines", files_per_batch).dropna(subset="order_line_id")
+    numbers = order_lines.line_numbers()
+    new_lines = new_lines.withColumn("usable", order_lines.is_usable()).select(
         "order_line_id",
         "source_row",
         "order_id",
-        order_lines.is_usable().alias("usable"),
-        "quantity",
-        order_lines.line_total().alias("line_total"),
+        "usable",
+        *(F.when(F.col("usable"), numbers[name]).alias(name) for name in ("quantity", "line_total")),
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:

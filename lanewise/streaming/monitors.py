@@ -21,7 +21,7 @@ from lanewise.plans.facts import is_late
 from lanewise.sources.raw import stream_raw
 from lanewise.sources.tables import write_table
 from lanewise.streaming.batches import drain, job_folder
-from lanewise.streaming.tables import KeyedTable, net_effect
+from lanewise.streaming.tables import KeyedTable, id_range, net_effect
 
 LOAD_WINDOW_DAYS = 7
 MAX_MESSAGE_DELAY_HOURS = 48
@@ -58,28 +58,27 @@ def stream_late_order_monitor(
     """Keep the list of orders that are overdue or were delivered late.
 
     Today is the UTC day of the newest update seen. An order can fall overdue without a message, so
-    the open orders are kept in a table of their own, and only they are looked at again each batch.
+    the open orders are kept in a table of their own, which is looked through once when the day changes.
     """
     folder = job_folder(spark, output_dir, "late_order_monitor")
-    clock = KeyedTable(spark, f"{folder}/clock", "today date", keys=["today"])
-    open_orders = KeyedTable(spark, f"{folder}/open_orders", f"order_id string, {_STATE_COLUMNS}", ["order_id"])
-    alerts = KeyedTable(
-        spark,
-        f"{folder}/alerts",
-        f"order_id string, alert string, days_late int, {_STATE_COLUMNS}",
-        keys=["order_id"],
-        live="alert IS NOT NULL",
+    clock = KeyedTable(spark, f"{folder}/clock", "clock int, today date", keys=["clock"])
+    by_order = partial(KeyedTable, spark, keys=["order_id"], key_range=id_range("order_id"))
+    open_orders = by_order(f"{folder}/open_orders", f"order_id string, open boolean, {_STATE_COLUMNS}", live="open")
+    alerts = by_order(
+        f"{folder}/alerts", f"order_id string, alert string, days_late int, {_STATE_COLUMNS}", live="alert IS NOT NULL"
     )
 
     def review(batch: DataFrame, batch_id: int) -> None:
         touched = write_table(batch, folder, "current_batch")
-        days = stack([clock.read(batch_id), touched.select(utc_date("updated_at").alias("today"))])
-        today = clock.replace(batch_id, days.agg(F.max("today").alias("today"))).first().today
-        waiting = open_orders.read(batch_id).join(touched.select("order_id"), "order_id", "anti")
-        opened = touched.where(F.isnull("actual_delivery_date") & F.col("order_status").isin(*OPEN_STATUSES))
-        open_orders.replace(batch_id, stack([waiting, opened]))
-        overdue = waiting.where(F.col("expected_delivery_date") < F.lit(today))
-        alerts.upsert(batch_id, with_alert(stack([overdue, touched]), today))
+        (previous,) = clock.read(batch_id).agg(F.max("today")).first()
+        latest = F.greatest(F.max(utc_date("updated_at")), F.lit(previous))
+        today = clock.upsert(batch_id, touched.agg(F.lit(0).alias("clock"), latest.alias("today"))).first().today
+        is_open = F.isnull("actual_delivery_date") & F.col("order_status").isin(*OPEN_STATUSES)
+        open_orders.upsert(batch_id, touched.withColumn("open", is_open))
+        if today != previous:
+            overdue = open_orders.read(batch_id).where(F.col("expected_delivery_date") < today)
+            touched = stack([touched, overdue.join(touched.select("order_id"), "order_id", "anti")])
+        alerts.upsert(batch_id, with_alert(touched, today))
 
     drain(latest_states(stream_raw(spark, source_dir, "order_updates", files_per_batch)), folder, review)
     return as_doubles(alerts.read())
@@ -108,6 +107,7 @@ def stream_carrier_alerts(
         f"{folder}/deliveries",
         "order_id string, updated_at timestamp, update_id bigint, carrier_id string, is_late int",
         keys=["order_id"],
+        key_range=id_range("order_id"),
     )
     weekly = KeyedTable(
         spark,
@@ -131,25 +131,25 @@ def stream_carrier_alerts(
     return weekly.read().withColumns({"late_rate_pct": rate, "late_rate_status": late_rate_status(rate)})
 
 
-def dispatch_windows(updates: DataFrame) -> DataFrame:
-    """Dispatches per warehouse in sliding windows that start at each UTC midnight.
-
-    A message is too late by its own two timestamps. It is then counted apart rather than dropped.
-    """
+def dispatches(updates: DataFrame) -> DataFrame:
+    """The messages that report a dispatch. One is too late by its own two timestamps; it is marked, not dropped."""
     too_late = f"unix_micros(received_at) - unix_micros(updated_at) > {MAX_MESSAGE_DELAY_HOURS * 3_600_000_000}"
     return (
         updates.where(match_label("order_status", ORDER_STATUSES) == "In Transit")
         .dropna(subset=["warehouse_id", "updated_at"])
-        .selectExpr("update_id", "warehouse_id", "updated_at", "order_value", f"{too_late} AS too_late")
-        .dropDuplicates(["update_id"])
-        .groupBy("warehouse_id", F.window("updated_at", f"{LOAD_WINDOW_DAYS} days", "1 day"))
-        .agg(
-            F.expr("count_if(NOT too_late) AS dispatches"),
-            F.expr("sum(if(too_late, 0, coalesce(order_value, 0))) AS dispatched_value"),
-            F.expr("count_if(too_late) AS too_late"),
-        )
-        .withColumn("window_start", utc_date("window.start"))
-        .drop("window")
+        .withColumn("day", utc_date("updated_at"))
+        .selectExpr("update_id", "warehouse_id", "day", "order_value", f"{too_late} AS too_late")
+    )
+
+
+def _window_shares(new_dispatches: DataFrame) -> DataFrame:
+    """What dispatches add to each of the sliding windows, which start at every UTC midnight."""
+    return new_dispatches.selectExpr(
+        "warehouse_id",
+        f"explode(sequence(date_sub(day, {LOAD_WINDOW_DAYS - 1}), day)) AS window_start",
+        "int(NOT too_late) AS dispatches",
+        "if(too_late, 0, coalesce(order_value, 0)) AS dispatched_value",
+        "int(too_late) AS too_late",
     )
 
 
@@ -158,12 +158,24 @@ def stream_warehouse_load(
 ) -> DataFrame:
     """Keep each warehouse's dispatches and their value over sliding seven-day windows."""
     folder = job_folder(spark, output_dir, "warehouse_load")
+    seen = KeyedTable(
+        spark,
+        f"{folder}/seen_dispatches",
+        "update_id bigint, warehouse_id string, day date, order_value decimal(12,2), too_late boolean",
+        keys=["update_id"],
+        key_range=id_range("update_id"),
+    )
     windows = KeyedTable(
         spark,
         f"{folder}/dispatch_windows",
-        "warehouse_id string, window_start date, dispatches bigint, dispatched_value double, too_late bigint",
+        "warehouse_id string, window_start date, dispatches bigint, dispatched_value decimal(38,2), too_late bigint",
         keys=["warehouse_id", "window_start"],
     )
-    changed_windows = dispatch_windows(stream_raw(spark, source_dir, "order_updates", files_per_batch))
-    drain(changed_windows, folder, lambda batch, batch_id: windows.upsert(batch_id, batch))
-    return windows.read()
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # Copies of a message are equal, and partial aggregation drops them before the shuffle.
+        known, current = seen.merge(batch_id, batch, lambda rows: rows.dropDuplicates(seen.keys))
+        windows.add(batch_id, _window_shares(current.join(known, "update_id", "anti")))
+
+    drain(dispatches(stream_raw(spark, source_dir, "order_updates", files_per_batch)), folder, count)
+    return as_doubles(windows.read())

@@ -1,12 +1,17 @@
-"""Keyed Parquet tables that micro-batches update exactly once.
+"""Keyed Parquet tables that micro-batches update exactly once, at a cost that follows the batch.
 
-Parquet cannot be updated in place, so a batch writes the new rows of the keys that it touches to a
-folder of its own, and a reader takes each key's newest row. A batch reads only what earlier batches
-wrote and overwrites its own folders, which makes a replay after a stop harmless. Every so often the
-whole table is written as a snapshot; folders before the newest snapshot are no longer read.
+A table is divided into ranges of keys, and each range has a fixed number of folders, its slots. A batch
+writes the new rows of a range to a free slot, and a reader takes each key's newest row. When a range
+runs out of slots, the batch that touches it merges them into one. Slots are reused, so the number of
+folders does not grow with the number of batches.
+
+A short control file lists the slots in use after a batch. A batch reads only what the one before it
+listed and overwrites none of that, which makes a replay after a stop harmless.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,10 +22,20 @@ from pyspark.sql.types import StructType
 from lanewise.operators.combine import join_groups, stack
 from lanewise.operators.dedupe import first_per_key
 from lanewise.sources import files
-from lanewise.sources.tables import write_table
+from lanewise.sources.tables import replace_partitions, write_table
 
 # The batch id under which a table's starting rows are stored, before the stream's batch 0.
 BEFORE_STREAM = -1
+# Ranges beyond this number share folders, which bounds the control file whatever the keys look like.
+MAX_RANGES = 4096
+
+# For each range, its slots from the oldest to the newest.
+Slots = dict[int, list[int]]
+
+
+def id_range(key: str, digits: int = 7) -> str:
+    """SQL for the range of a sequentially numbered id: all of it but the last digits."""
+    return f"left(string({key}), length(string({key})) - {digits})"
 
 
 class Change(NamedTuple):
@@ -32,46 +47,48 @@ class Change(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in ``folder`` with columns given as DDL. Rows that fail the condition ``live`` count as deleted."""
+    """A table in ``folder`` with columns given as DDL. Rows that fail the condition ``live`` count as deleted.
+
+    ``key_range`` is SQL over the keys, such as :func:`id_range`; a small table needs none.
+    """
 
     spark: SparkSession
     folder: str
     columns: str
     keys: Sequence[str]
     live: str = "true"
-    snapshot_every: int = 16
+    key_range: str | None = None
+    slots_per_range: int = 8
 
     def read(self, before_batch: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that a batch found; with ``keys_of``, only those of its keys."""
-        snapshot, changes = self._folders(before_batch)
-        rows, changed = self._scan(snapshot), self._scan(changes)
-        if keys_of is not None and (snapshot or changes):
-            rows, changed = map(self._selector(keys_of), (rows, changed))
-        if changes:
-            newest = first_per_key(changed, self.keys, [F.desc("_batch")]) if len(changes) > 1 else changed
-            rows = stack([join_groups(rows, changed.select(*self.keys), self.keys, "anti"), newest])
-        return rows.drop("_batch").where(self.live)
+        """The current rows, or those that the latest batch found; with ``keys_of``, only those of its keys."""
+        slots = self._slots(before_batch)
+        if keys_of is None or not slots:
+            return self._newest(slots)
+        keys = keys_of.select(*self.keys).distinct()
+        return self._newest({number: slots[number] for number in self._ranges(keys) & slots.keys()}, keys)
 
     def exists(self, before_batch: int | None = None) -> bool:
-        return any(self._folders(before_batch))
-
-    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(batch_id, "snapshot", rows)
+        return self._last_commit(before_batch) is not None
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store ``rows``, at most one per key, in place of their keys' earlier rows, and return them."""
-        stored = self._write(batch_id, "changes", rows)
-        _, changes = self._folders(batch_id + 1)
-        if len(changes) >= self.snapshot_every:
-            self.replace(batch_id, self.read(batch_id + 1))
-        return stored
+        slots, rows = self._slots(batch_id), self._keep("latest", rows)
+        touched = self._ranges(rows)
+        full = {number: slots[number] for number in touched if len(slots.get(number, ())) >= self.slots_per_range}
+        free = {number: min(set(range(self.slots_per_range + 1)) - set(slots.get(number, ()))) for number in touched}
+        if touched:
+            carried_over = [join_groups(self._newest(full), rows.select(*self.keys), self.keys, "anti")] if full else []
+            self._fill(free, stack([rows, *carried_over]), batch_id)
+        earlier = {number: used for number, used in slots.items() if number not in full}
+        self._commit(batch_id, earlier | {number: [*earlier.get(number, ()), free[number]] for number in touched})
+        return rows
 
     def merge(self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
         """Reduce ``rows`` together with the stored rows of the same keys to one row per key."""
         before = self.read(batch_id, keys_of=rows)
         if self.exists(batch_id):
-            before = self._write(batch_id, "before", before)
+            before = self._keep("before", before)
         return Change(before, self.upsert(batch_id, combine(stack([before, rows]))))
 
     def add(self, batch_id: int, amounts: DataFrame) -> DataFrame:
@@ -79,38 +96,56 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
         return self.merge(batch_id, amounts, lambda rows: rows.groupBy(*self.keys).agg(*sums)).after
 
-    def _folders(self, before_batch: int | None) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if any, and the changes since."""
-        snapshot, changes = [], []
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            path = f"{self.folder}/{name}"
-            wanted = kind in ("snapshot", "changes") and (before_batch is None or int(number) <= before_batch)
-            if wanted and files.is_complete(self.spark, path):
-                (snapshot if kind == "snapshot" else changes).append(path)
-            if snapshot:
-                break
-        return snapshot, changes
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.columns}, _batch bigint").parquet(*paths)
-        return rows if paths else rows.limit(0)
-
-    def _selector(self, wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """A filter for the keys of ``wanted``.
-
-        Files are sorted by key, so the range of the keys lets Parquet skip most of a long history
-        when a batch holds only recent ids.
-        """
-        leading = F.col(self.keys[0])
-        in_range = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
-        keys = wanted.select(*self.keys).distinct()
-        return lambda rows: join_groups(rows.where(in_range), keys, self.keys, "semi")
-
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> DataFrame:
+    def _range_sql(self) -> str:
+        return f"pmod(hash({self.key_range}), {MAX_RANGES})" if self.key_range else "0"
+
+    def _ranges(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.selectExpr(self._range_sql()).distinct().collect()}
+
+    def _newest(self, slots: Slots, keys: DataFrame | None = None) -> DataFrame:
+        """The live rows in some slots. The oldest slot of a range is the large one, and is not sorted again."""
+        rows = self._scan([f"{number}-{used[0]}" for number, used in slots.items()], keys)
+        if later := [f"{number}-{slot}" for number, used in slots.items() for slot in used[1:]]:
+            changed = self._scan(later, keys)
+            unchanged = join_groups(rows, changed.select(*self.keys), self.keys, "anti")
+            rows = stack([unchanged, first_per_key(changed, self.keys, [F.desc("_batch")])])
+        return rows.drop("_batch").where(self.live)
+
+    def _scan(self, names: Collection[str], keys: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.columns}, _batch bigint")
+        rows = reader.parquet(*(f"{self.folder}/rows/slot={name}" for name in names))
+        if not names:
+            return rows.limit(0)
+        return rows if keys is None else join_groups(rows, keys, self.keys, "semi")
+
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store working rows, with the table's types, until the next batch."""
         typed = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(self.columns)]
-        rows = rows.selectExpr(*typed, f"{batch_id}L AS _batch").sortWithinPartitions(*self.keys)
-        return write_table(rows, self.folder, f"{batch_id - BEFORE_STREAM:010d}-{kind}").drop("_batch")
+        return write_table(rows.selectExpr(*typed), self.folder, name)
+
+    def _fill(self, free: dict[int, int], rows: DataFrame, batch_id: int) -> None:
+        names = ",".join(f"{number}:{number}-{slot}" for number, slot in free.items())
+        slot = f"str_to_map('{names}')[string({self._range_sql()})] AS slot"
+        rows = rows.selectExpr("*", f"{batch_id}L AS _batch", slot).hint("rebalance", "slot")
+        replace_partitions(rows, self.folder, "rows", "slot")
+
+    def _slots(self, before_batch: int | None) -> Slots:
+        commit = self._last_commit(before_batch)
+        return dict(commit["slots"]) if commit else {}
+
+    def _last_commit(self, before_batch: int | None) -> dict | None:
+        """Two control files take turns, so the one that is being written may be torn."""
+        commits = []
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                commits.append(json.loads(files.read_text(self.spark, f"{self.folder}/commit-{turn}.json") or ""))
+        earlier = [commit for commit in commits if before_batch is None or commit["batch"] < before_batch]
+        return max(earlier, key=lambda commit: commit["batch"], default=None)
+
+    def _commit(self, batch_id: int, slots: Slots) -> None:
+        previous = self._last_commit(batch_id)
+        commit = {"batch": batch_id, "turn": 1 - previous["turn"] if previous else 0, "slots": sorted(slots.items())}
+        files.write_text(self.spark, f"{self.folder}/commit-{commit['turn']}.json", json.dumps(commit))
 
 
 def net_effect(change: Change, contribution: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:

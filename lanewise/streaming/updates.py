@@ -13,14 +13,16 @@ from lanewise.plans.facts import is_late
 from lanewise.schemas import ORDERS
 from lanewise.sources import files
 from lanewise.sources.raw import read_raw, stream_raw
+from lanewise.sources.scratch import temporary
 from lanewise.sources.tables import read_table, replace_partitions, write_table
 from lanewise.streaming.batches import drain, job_folder, quarantine
-from lanewise.streaming.tables import BEFORE_STREAM, Change, KeyedTable, net_effect
+from lanewise.streaming.tables import BEFORE_STREAM, Change, KeyedTable, id_range, net_effect
 
 MONTHLY_KPIS = "monthly_kpis"
 _MONTH = "order_year_month"
 
 
+@temporary()
 def open_order_table(spark: SparkSession, source_dir: str, folder: str) -> KeyedTable:
     """The stored orders, which start as the clean ones.
 
@@ -28,11 +30,11 @@ def open_order_table(spark: SparkSession, source_dir: str, folder: str) -> Keyed
     which the order started; an inserted order has none.
     """
     columns = f"{ORDERS.toDDL()}, updated_at timestamp, update_id bigint, starting_date date"
-    table = KeyedTable(spark, f"{folder}/orders", columns, keys=["order_id"])
+    table = KeyedTable(spark, f"{folder}/orders", columns, keys=["order_id"], key_range=id_range("order_id"))
     if not table.exists():
         clean = orders.clean(read_raw(spark, source_dir, "raw_orders"))
         start = clean.selectExpr("*", "NULL AS updated_at", "NULL AS update_id", "order_date AS starting_date")
-        table.replace(BEFORE_STREAM, start)
+        table.upsert(BEFORE_STREAM, start)
     return table
 
 
@@ -96,15 +98,17 @@ def _monthly_share(stored_orders: DataFrame) -> DataFrame:
 
 
 def _monthly_kpis(totals: DataFrame) -> DataFrame:
-    """The KPI rows of whole months.
+    """The KPI rows of whole months, without the groups that have lost all their orders."""
+    refreshed = F.sum("marks").over(Window.partitionBy(_MONTH)) > 0
+    return as_doubles(totals.fillna(0).withColumn("refreshed", refreshed).where("total_orders > 0").drop("marks"))
 
-    A month that lost all its orders keeps its rows of zeros, because a partition is only replaced
-    if something is written to it.
-    """
-    month = Window.partitionBy(_MONTH)
-    flags = {"refreshed": F.sum("marks").over(month) > 0, "emptied": F.sum("total_orders").over(month) == 0}
-    kpis = totals.fillna(0).withColumns(flags).where("total_orders > 0 OR emptied")
-    return as_doubles(kpis.drop("marks", "emptied"))
+
+def _rewrite_months(totals: DataFrame, folder: str) -> None:
+    """Replace the stored months that ``totals`` cover. A month without orders is replaced by no rows."""
+    kpis = _monthly_kpis(totals)
+    replace_partitions(kpis, folder, MONTHLY_KPIS, _MONTH)
+    for month, _ in totals.groupBy(_MONTH).agg(F.sum("total_orders").alias("left")).where("left = 0").collect():
+        write_table(kpis.drop(_MONTH).limit(0), f"{folder}/{MONTHLY_KPIS}", f"{_MONTH}={month}")
 
 
 def refresh_monthly_kpis(
@@ -122,7 +126,7 @@ def refresh_monthly_kpis(
         spark,
         f"{folder}/monthly_totals",
         f"{_MONTH} string, carrier_id string, total_orders bigint, late_orders bigint,"
-        " total_revenue decimal(28,2), total_shipping_cost decimal(28,4), marks bigint",
+        " total_revenue decimal(38,2), total_shipping_cost decimal(38,4), marks bigint",
         keys=[_MONTH, "carrier_id"],
     )
     if not files.is_complete(spark, f"{folder}/{MONTHLY_KPIS}"):
@@ -133,8 +137,7 @@ def refresh_monthly_kpis(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         change = merge_updates(table, batch, folder, batch_id)
         moved = totals.add(batch_id, net_effect(change, _monthly_share, totals.keys))
-        touched_months = totals.read(batch_id + 1).join(moved.select(_MONTH), _MONTH, "semi")
-        replace_partitions(_monthly_kpis(touched_months), folder, MONTHLY_KPIS, _MONTH)
+        _rewrite_months(totals.read(batch_id + 1).join(moved.select(_MONTH), _MONTH, "semi"), folder)
 
     drain(feed, folder, refresh)
-    return read_table(spark, folder, MONTHLY_KPIS, _monthly_kpis(totals.read()).schema).where("total_orders > 0")
+    return read_table(spark, folder, MONTHLY_KPIS, _monthly_kpis(totals.read()).schema)

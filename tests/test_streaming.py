@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewise.errors import MissingColumnsError
-from lanewise.streaming import intake, monitors, tables, updates
-from lanewise.streaming.tables import KeyedTable
+from lanewise.sources import files
+from lanewise.streaming import intake, monitors, updates
+from lanewise.streaming.tables import KeyedTable, id_range
 from tests.building import column, deliver, frame, line, order, update, write_source
 from tests.comparing import assert_matches_sql, assert_same_rows, model_rows
 from tests.messy import messy_tables
@@ -36,16 +37,15 @@ def test_batches_in_any_order_and_a_stop_before_a_commit_change_nothing(spark, t
     source = write_source(folder, **rows | {table: rows[table][0::3] for table in streamed})
     for table in streamed:
         deliver(folder, table, rows[table][1::3])
-    write_table = tables.write_table
+    commit = KeyedTable._commit
 
-    def write_and_stop(batch, table_folder, name):
-        stored = write_table(batch, table_folder, name)
-        if Path(table_folder).name == fragile_table and name.endswith(("2-changes", "2-snapshot")):
+    def commit_and_stop(table, batch_id, slots):
+        commit(table, batch_id, slots)
+        if Path(table.folder).name == fragile_table and batch_id == 1:
             raise ConnectionError("made-up outage")
-        return stored
 
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="made-up outage"):
-        outage.setattr(tables, "write_table", write_and_stop)
+        outage.setattr(KeyedTable, "_commit", commit_and_stop)
         job(spark, source, output, files_per_batch=1)
     for table in streamed:
         deliver(folder, table, rows[table][2::3])
@@ -69,15 +69,35 @@ def test_a_stream_may_start_without_files_but_not_with_the_wrong_ones(spark, tmp
         intake.stream_order_intake(spark, str(tmp_path))
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots_and_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k string, n bigint", ["k"], live="n <> 0", snapshot_every=2)
-    batches = [[("a", 1), (None, 5)], [("a", 2), ("b", 1)], [("b", -1), (None, 1)], [("c", 1)], [("b", 4)]]
+def test_a_keyed_table_reads_the_same_across_merged_slots_replays_and_a_torn_commit(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k string, n bigint", ["k"], live="n <> 0", slots_per_range=2)
+    batches = [[("a", 1), (None, 5)], [("a", 2), ("b", 1)], [("b", -1), (None, 1)], [], [("c", 1)], [("b", 4)]]
     for batch_id, amounts in enumerate(batches):
         for _ in range(2 if batch_id in (1, 2) else 1):
             table.add(batch_id, frame(spark, table.columns, amounts))
     assert column(table.read(), "n", "k") == {"a": 3, None: 6, "b": 4, "c": 1}
-    assert column(table.read(before_batch=3), "n", "k") == {"a": 3, None: 6}
-    assert {Path(path).parent.name[-10:] for path in table.read().inputFiles()} == {"4-snapshot", "05-changes"}
+    assert column(table.read(before_batch=5), "n", "k") == {"a": 3, None: 6, "c": 1}
+    files.write_text(spark, f"{tmp_path}/commit-1.json", '{"batch": 5, "tu')
+    assert column(table.read(), "n", "k") == {"a": 3, None: 6, "c": 1}
+
+
+def test_folders_stay_few_and_a_batch_touches_only_the_ranges_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], key_range=id_range("id", digits=2))
+
+    def stored_files():
+        return set((tmp_path / "rows").rglob("*.parquet"))
+
+    table.upsert(0, spark.range(100, 600).selectExpr("id", "0 AS n"))
+    history = stored_files()
+    for batch_id in range(1, 41):
+        old_and_new = frame(spark, table.columns, [(100, batch_id), (600 + batch_id, batch_id)])
+        table.upsert(batch_id, old_and_new)
+    untouched = history & stored_files()
+    assert len({path.parent for path in untouched}) == 4
+    assert len({path.parent for path in stored_files()}) <= 4 + 2 * (table.slots_per_range + 1)
+    assert not untouched & {Path(uri.removeprefix("file://")) for uri in table.read(keys_of=old_and_new).inputFiles()}
+    wanted = dict.fromkeys(range(101, 600), 0) | {100: 40} | {600 + n: n for n in range(1, 41)}
+    assert column(table.read(), "n", "id") == wanted
 
 
 def test_a_line_waits_for_its_order_and_can_be_overruled(spark, tmp_path):
@@ -111,6 +131,7 @@ def test_monthly_kpis_rewrite_only_touched_months_and_forget_emptied_ones(spark,
     def months_after(*messages):
         deliver(folder, "order_updates", messages)
         kpis = updates.refresh_monthly_kpis(spark, source, str(output))
+        assert spark.read.parquet(str(output / "monthly_refresh" / updates.MONTHLY_KPIS)).count() == kpis.count()
         return kpis.select("order_year_month", "total_orders", "refreshed").collect()
 
     def march_files():
