@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lanewise.commands import commands
-from lanewise.errors import ControlTotalsError, MissingColumnsError, MissingInputError, UnknownNameError
+from lanewise.errors import OPERATOR_ERRORS
 from lanewise.session import build_session
 from lanewise.sources.tables import write_csv
 
@@ -23,7 +23,8 @@ OPTIONS = {
     "csv_dir": {"help": "folder of CSV files"},
     "clean_dir": {"help": "folder written by the cleaning stage"},
     "filters_dir": {"help": "folder that holds the saved dashboard filters"},
-    "output_dir": {"help": "folder for the stored tables; without it they last only for this run"},
+    "capacity_dir": {"help": "folder that holds the warehouses' capacity plan"},
+    "output_dir": {"help": "folder for the stored tables; without it, unpublished ones last only for this run"},
     "database": {"help": "catalog database to publish in"},
     "start_at": {"help": "stage from which to run again"},
     "statement": {"help": "Spark SQL over the star tables and their views"},
@@ -32,6 +33,9 @@ OPTIONS = {
     "origin": {"type": date.fromisoformat, "help": "a day in the first month to forecast"},
     "months": {"type": int, "help": "number of months to forecast"},
     "measures": {"nargs": "+", "help": "names of measures"},
+    "date_role": {"help": "the date by which orders count: ordered, due or delivered"},
+    "questions": {"nargs": "+", "help": "the questions to answer, like Q1.1"},
+    "multi_line": {"nargs": "+", "help": "files whose quoted values may hold line breaks, like products.csv"},
     "by": {"nargs": "*", "help": "fields to group by"},
     "filters": {"type": json.loads, "help": 'JSON, like {"year": 2024, "region": ["Europe", "Africa"]}'},
 }
@@ -70,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel("ERROR")
     try:
         result = command(spark, **options)
-    except (MissingInputError, MissingColumnsError, UnknownNameError, ControlTotalsError, AnalysisException) as error:
+    except (*OPERATOR_ERRORS, AnalysisException) as error:
         print(f"lanewise: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     if export_dir:

@@ -11,6 +11,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that its schema declares."""
 
 
+class MalformedInputError(ValueError):
+    """An input is so broken that its records cannot be told apart."""
+
+
 class ControlTotalsError(RuntimeError):
     """Two stages of a refresh disagree about the orders that they hold."""
 
@@ -20,3 +24,6 @@ class UnknownNameError(ValueError):
 
     def __init__(self, kind: str, name: str, known: Iterable[str]) -> None:
         super().__init__(f"Unknown {kind} {name!r}; choose from {', '.join(known)}")
+
+
+OPERATOR_ERRORS = (MissingInputError, MissingColumnsError, MalformedInputError, ControlTotalsError, UnknownNameError)

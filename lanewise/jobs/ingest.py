@@ -1,10 +1,13 @@
 """Bring CSV files in: the extracts of the source systems, and the order files of the sales channels."""
 
+import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.errors import UnknownNameError
 from lanewise.functions.parsing import parse_date, parse_double
 from lanewise.operators.combine import stack
 from lanewise.operators.profiling import by_table
@@ -13,9 +16,11 @@ from lanewise.session import run_together
 from lanewise.sources import files
 from lanewise.sources.csv_files import read_by_header, read_csv_extract, read_file_lines
 from lanewise.sources.raw import raw_name, read_raw
-from lanewise.sources.scratch import scratch_folder
+from lanewise.sources.scratch import scratch_folder, temporary
 from lanewise.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 def store_order_files(lines: DataFrame, output_dir: str) -> DataFrame:
     """Store the typed orders of CSV lines, and quarantine the lines that have too many fields.
@@ -24,7 +29,7 @@ def store_order_files(lines: DataFrame, output_dir: str) -> DataFrame:
     a row for each data line, telling whether it was ``accepted``.
     """
     records = read_by_header(lines, ORDERS.names)
-    typed = records.where("fits_header").withColumns(
+    typed = records.where("extra_fields <= 0").withColumns(
         {
             **{name: parse_date(name) for name in ORDER_DATES},
             **{name: parse_double(name) for name in ("shipping_cost", "order_value")},
@@ -32,7 +37,7 @@ def store_order_files(lines: DataFrame, output_dir: str) -> DataFrame:
     )
     tables = {
         "ingested_orders": typed.select("file_name", "line_no", *ORDERS.names),
-        "rejected_lines": records.where("NOT fits_header").select("file_name", "line_no", "line_text"),
+        "rejected_lines": records.where("extra_fields > 0").select("file_name", "line_no", "line_text"),
     }
     accepted, rejected = run_together(
         lines.sparkSession, [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
@@ -56,15 +61,24 @@ def csv_name(table: str) -> str:
     return f"{table.removeprefix('raw_')}.csv"
 
 
-def import_csv_extracts(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+def import_csv_extracts(
+    spark: SparkSession, csv_dir: str, output_dir: str, multi_line: Collection[str] = ()
+) -> DataFrame:
     """Turn ``orders.csv``, ``order_lines.csv`` and the four master files into a source folder.
 
-    Returns the number of rows stored for each table.
+    Malformed records are kept below ``rejected/``. Returns the numbers of rows stored and rejected for each
+    table. ``multi_line`` names the files whose quoted values may hold line breaks.
     """
     paths = {table: files.require(spark, f"{csv_dir}/{csv_name(table)}") for table in EXTRACT_KEYS}
+    for name in set(multi_line).difference(map(csv_name, paths)):
+        raise UnknownNameError("file", name, map(csv_name, paths))
 
+    @temporary()
     def convert(table: str) -> DataFrame:
-        stored = write_table(read_csv_extract(spark, paths[table], table), output_dir, raw_name(table))
-        return stored.agg(F.count("*").alias("row_count"))
+        extract = read_csv_extract(spark, paths[table], table, csv_name(table) in multi_line)
+        stored = write_table(extract.accepted, output_dir, raw_name(table))
+        if rejected := write_table(extract.rejected, f"{output_dir}/rejected", table).count():
+            log.warning("Rejected %d records of %s; see %s/rejected/%s", rejected, paths[table], output_dir, table)
+        return stored.selectExpr("count(*) AS row_count", f"{rejected}L AS rejected_count")
 
     return by_table(dict(zip(paths, run_together(spark, [partial(convert, table) for table in paths]))))

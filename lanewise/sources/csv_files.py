@@ -1,18 +1,30 @@
 """CSV files from other systems: whole extracts, and order files whose headers differ from file to file."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.parsing import snake_case_column, without_byte_order_mark
+from lanewise.errors import MalformedInputError
+from lanewise.functions.parsing import snake_case, snake_case_column, without_byte_order_mark
 from lanewise.schemas import RAW_TABLES
 from lanewise.sources import files
-from lanewise.sources.raw import conform
+from lanewise.sources.raw import conform, require_columns
 from lanewise.sources.scratch import materialize
 
 # A comma and the field after it: properly quoted, or else anything up to the next comma.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A line in which every field that opens with a quote also ends with its closing quote.
+_PROPER_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_PROPERLY_QUOTED = rf"^{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\z"
+
+
+class Extract(NamedTuple):
+    """A CSV extract's records: as a raw table, or set aside with ``source_row``, ``file_name``, ``fault`` and text."""
+
+    accepted: DataFrame
+    rejected: DataFrame
 
 
 def _number_rows(scanned: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
@@ -39,16 +51,42 @@ def _number_rows(scanned: DataFrame, name: str, within: Sequence[str]) -> DataFr
     return numbered.drop("_split", "_row", "_shift")
 
 
-def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV file, or a folder of files with one layout, as the raw table ``table``.
+def read_csv_extract(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> Extract:
+    """Read a CSV file, or a folder of files, as the raw table ``table``, without losing a record.
+
+    Headers may be spelled loosely, and ``source_row`` records the order of the rows. A record is
+    rejected if it leaves a quote open or has another number of fields than its header.
 
-    Headers may be spelled loosely, and ``source_row`` records the order of the rows. Files are
-    split among tasks, unless a quote left open on some line shows that a value spans lines.
+    Each line is a record, so that files are split among tasks. With ``multi_line``, quoted values may hold
+    line breaks; then each file is read by one task, and one with an open quote is refused as a whole.
     """
-    lines = spark.read.text(files.require(spark, path))
-    multi_line = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    scanned = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    return conform(_number_rows(scanned, "source_row", within=[]), RAW_TABLES[table], table)
+    columns = RAW_TABLES[table].names[1:]
+    records = (_spanning_records if multi_line else _line_records)(spark, files.require(spark, path), columns, table)
+    rejected = records.where("fault IS NOT NULL").select("source_row", "file_name", "fault", "line_text")
+    return Extract(conform(records.where("fault IS NULL"), RAW_TABLES[table], table), rejected)
+
+
+def _line_records(spark: SparkSession, path: str, columns: Sequence[str], table: str) -> DataFrame:
+    lines = _number_rows(spark.read.text(path), "line_no", within=[]).withColumnRenamed("value", "line_text")
+    layouts = _layouts(lines, columns)
+    lacking = layouts.agg(*(F.count_if(F.col(f"{column}_at") < 0) for column in columns)).first()
+    require_columns([column for column, files_without in zip(columns, lacking) if not files_without], columns, table)
+    fault = F.when(F.col("line_text").contains('"') & ~F.col("line_text").rlike(_PROPERLY_QUOTED), "open quote")
+    fault = fault.when(F.col("extra_fields") != 0, "number of fields")
+    return _apply_layouts(lines, layouts, columns).withColumn("fault", fault).withColumnRenamed("line_no", "source_row")
+
+
+def _spanning_records(spark: SparkSession, path: str, columns: Sequence[str], table: str) -> DataFrame:
+    quotes = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))))
+    if unbalanced := quotes.where(quotes[1] % 2 == 1).first():
+        raise MalformedInputError(f"A quote is left open in {unbalanced.file_path}")
+    options = {"header": True, "escape": '"', "multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+    header = spark.read.options(**options).csv(path).schema
+    names = {name: snake_case(name) for name in header.names}
+    require_columns(list(names.values()), columns, table)
+    reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="line_text")
+    records = _number_rows(reader.csv(path, header.add("line_text", "string")), "source_row", within=[])
+    return records.withColumnsRenamed(names).withColumn("fault", F.when(F.isnotnull("line_text"), "number of fields"))
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,8 +110,13 @@ def read_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Spark's CSV source applies one header to all files, so it would mix up files whose columns are
     ordered differently. Here a file's first line says where each column is; one that it lacks is
-    null, like an empty or missing field. ``fits_header`` is false for a line with too many fields.
+    null, like an empty or missing field. ``extra_fields`` is how many more fields a line has than its header.
     """
+    return _apply_layouts(lines, _layouts(lines, columns), columns)
+
+
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each file, the number and width of its header, and where each column is; -1 if nowhere."""
     header = F.min_by("line_text", "line_no")
     names = F.transform(_split_fields(without_byte_order_mark(header)), lambda name: snake_case_column(_unquote(name)))
     layouts = (
@@ -86,13 +129,17 @@ def read_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
             *[f"int(array_position(names, '{column}')) - 1 AS {column}_at" for column in columns],
         )
     )
+    return materialize(layouts, "file-layouts")
+
+
+def _apply_layouts(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
-        lines.join(materialize(layouts, "file-layouts"), "file_name")
+        lines.join(layouts, "file_name")
         .where("line_no > header_no AND line_text <> ''")
         .withColumn("fields", _split_fields(F.col("line_text")))
         .select(
             *lines.columns,
-            F.expr("size(fields) <= width AS fits_header"),
+            F.expr("size(fields) - width AS extra_fields"),
             *[_unquote(F.get("fields", f"{column}_at")).alias(column) for column in columns],
         )
     )

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from lanewise.errors import MissingColumnsError, MissingInputError
+from lanewise.errors import MalformedInputError, MissingColumnsError, MissingInputError
 from lanewise.jobs import ingest
 from lanewise.reports.kpis import kpi_by_category
 from lanewise.schemas import EXTRACT_KEYS
+from lanewise.session import run_together
 from lanewise.sources import scratch
-from lanewise.sources.csv_files import read_file_lines
+from lanewise.sources.csv_files import read_csv_extract, read_file_lines
 from lanewise.sources.raw import read_raw
 from lanewise.sources.tables import write_csv
 from tests.building import frame, order, raw_table
@@ -73,12 +74,40 @@ def test_csv_extracts_import_to_the_same_tables_in_the_same_order(splitting, sma
         rows = records(small, table)
         with open(tmp_path / f"{table.removeprefix('raw_')}.csv", "w", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows([[name.upper() for name in rows[0]], *[row.values() for row in rows]])
-    ingest.import_csv_extracts(splitting, str(tmp_path), str(tmp_path / "raw"))
+    counts = ingest.import_csv_extracts(splitting, str(tmp_path), str(tmp_path / "raw"), multi_line=["products.csv"])
+    assert {row.rejected_count for row in counts.collect()} == {0}
     for table in EXTRACT_KEYS:
         assert records(tmp_path / "raw", table) == records(small, table)
     assert_matches_sql(kpi_by_category(splitting, str(tmp_path / "raw")), "kpi_by_category", small)
 
 
+def carriers_file(folder, *records):
+    """The malformed records in these files are made up for the tests."""
+    (folder / "carriers.csv").write_text("\n".join(["Carrier ID,carrier_name,carrier_type,service_level", *records]))
+    return str(folder / "carriers.csv")
+
+
+def test_malformed_lines_are_set_aside_and_cost_no_other_line(splitting, tmp_path):
+    broken = {'C1,"Acme,Air,Express': "open quote", "C2,Acme, Inc,Air,Express": "number of fields"}
+    broken |= {"C3,Acme": "number of fields"}
+    sound = [f'D{n},"A ""B"", C",12" Air,' for n in range(3000)]
+    accepted, rejected = read_csv_extract(splitting, carriers_file(tmp_path, *broken, *sound), "raw_carriers")
+    wanted = [(f"D{n}", 'A "B", C', '12" Air', None) for n in range(3000)]
+    assert [row[1:] for row in sorted(accepted.collect())] == wanted
+    assert {row.line_text: row.fault for row in rejected.collect()} == broken
+    with pytest.raises(MissingColumnsError, match="warehouse_id"):
+        read_csv_extract(splitting, carriers_file(tmp_path), "raw_warehouses")
+
+
+def test_values_span_lines_only_on_request_and_an_open_quote_then_fails(spark, tmp_path):
+    path = carriers_file(tmp_path, 'C1,"two\nlines",Air,Express', "C2,Acme, Inc,Air,Express")
+    accepted, rejected = read_csv_extract(spark, path, "raw_carriers", multi_line=True)
+    assert [row.carrier_name for row in accepted.collect()] == ["two\nlines"]
+    assert [row.line_text for row in rejected.collect()] == ["C2,Acme, Inc,Air,Express"]
+    with pytest.raises(MalformedInputError, match="carriers.csv"):
+        read_csv_extract(spark, carriers_file(tmp_path, 'C1,A,B,"open', "C2,A,B,C"), "raw_carriers", multi_line=True)
+
+
 def test_large_amounts_are_exported_without_an_exponent_and_read_back_the_same(spark, tmp_path):
     amounts = [17965085.05, -2e9, 12345678.123456789, 0.1135, 1e300]
     stored = write_csv(frame(spark, "x double", [(x,) for x in amounts]).coalesce(1), str(tmp_path), "amounts")
@@ -87,10 +116,16 @@ def test_large_amounts_are_exported_without_an_exponent_and_read_back_the_same(s
     assert [row.x for row in stored.collect()] == amounts
 
 
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
-    [path] = scratch.materialize(spark.range(3, numPartitions=1), "example").inputFiles()
-    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert f"{shared.removeprefix('file:')}/lanewise-example-" in path
+def test_intermediate_results_go_to_the_sessions_shared_folder_and_can_be_freed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+    kept = scratch.materialize(session.range(3, numPartitions=1), "example")
+    with scratch.temporary():
+        run_together(session, [lambda: scratch.materialize(kept, "passing")])
+        scratch.release(session.read.parquet(*kept.inputFiles()))
+    [folder] = tmp_path.iterdir()
+    assert folder.name.startswith("lanewise-example-") and kept.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
