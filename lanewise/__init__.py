@@ -1,3 +1,3 @@
 """Order-fulfilment analytics on Spark: cleaning, a star schema, KPIs, streams and forecasts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

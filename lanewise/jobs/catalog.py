@@ -12,7 +12,7 @@ from lanewise.plans.star import StoredStar, open_star
 from lanewise.plans.views import CATALOG_VIEWS
 from lanewise.schemas import DIMENSIONS, PARTITION_COLUMNS, STAR_TABLES
 from lanewise.sources import files
-from lanewise.sources.scratch import materialize, scratch_folder
+from lanewise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,18 @@ def sql_names(spark: SparkSession, database: str | None) -> dict[str, str]:
     return {name: f"{prefix}.{name}" for name in (*PUBLISHED_TABLES, *CATALOG_VIEWS)}
 
 
+def _create_database(spark: SparkSession, database: str | None) -> None:
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+
+
+def lasting_folder(spark: SparkSession, database: str | None, name: str) -> str:
+    """A folder in the database's own location, whose files last as long as the tables that point at them."""
+    _create_database(spark, database)
+    location = spark.catalog.getDatabase(_quoted(database or spark.catalog.currentDatabase())).locationUri
+    return f"{location}/lanewise-{name}"
+
+
 def _publish_table(spark: SparkSession, table: str, name: str, path: str) -> bool:
     """Point ``name`` at a stored table. An earlier table of that name goes even if there is no new one."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -66,8 +78,7 @@ def publish(spark: SparkSession, star_dir: str, database: str | None = None) ->
     skipped with a warning, and so is each view that needs it. Temporary views that would hide a
     published name are dropped.
     """
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    _create_database(spark, database)
     names = sql_names(spark, database)
     for name in names:
         spark.catalog.dropTempView(name)
@@ -110,9 +121,9 @@ def run_catalog_load_job(
     """Publish six tables and eight views, and return the rows that SQL finds under each name.
 
     If ``data_dir`` holds raw extracts rather than a stored star schema, the tables are first built
-    in ``output_dir``.
+    in ``output_dir``, or without one in the database's location.
     """
     star = open_star(spark, data_dir)
     if not isinstance(star, StoredStar):
-        star = store_star(star, output_dir or scratch_folder(spark, "star"), PUBLISHED_TABLES)
+        star = store_star(star, output_dir or lasting_folder(spark, database, "star"), PUBLISHED_TABLES)
     return load(star, database)

@@ -1,8 +1,8 @@
 """The full refresh: clean, transform, load and export, restartable after a stop.
 
-A finished stage leaves a receipt with the fingerprints of its inputs and outputs. It is skipped
-only while they still match, so changed extracts, a rerun earlier stage, a half-written output and
-a torn receipt all lead to the stage being run again.
+A finished stage leaves a receipt with its settings and the fingerprints of its inputs and outputs. It
+is skipped only while they still match, so changed extracts, another calendar or version, a rerun
+earlier stage, a half-written output and a torn receipt all lead to the stage being run again.
 """
 
 import logging
@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise import __version__
 from lanewise.errors import ControlTotalsError, UnknownNameError
 from lanewise.functions.arithmetic import amount, or_zero
 from lanewise.jobs import catalog
@@ -21,12 +22,12 @@ from lanewise.jobs.exports import KPI_TABLES, export_kpis
 from lanewise.jobs.star_schema import run_star_schema_job
 from lanewise.operators.combine import stack
 from lanewise.operators.totals import tally
+from lanewise.plans.dimensions import calendar_span
 from lanewise.plans.star import CleanStar, StoredStar
 from lanewise.reports.kpis import headline_kpis
 from lanewise.schemas import MASTER_EXTRACTS, STAR_TABLES
 from lanewise.sources import files
 from lanewise.sources.raw import raw_path
-from lanewise.sources.scratch import scratch_folder
 from lanewise.sources.tables import read_csv, write_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ class Stage:
     inputs: list[str]
     outputs: list[str]
     in_effect: Callable[[], bool] | None = None
+    settings: str = ""
 
 
 def _totals_of_facts(fact: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def _stages(spark: SparkSession, source_dir: str, output_dir: str, database: str
             control_totals=lambda: _totals_of_facts(StoredStar(spark, output_dir).fact()),
             inputs=commits("clean_orders", "clean_order_lines") + extracts(*MASTER_EXTRACTS.values()),
             outputs=commits(*STAR_TABLES),
+            settings="calendar from {} to {}".format(*calendar_span(spark)),
         ),
         "load": Stage(
             run=lambda: catalog.load(StoredStar(spark, output_dir), database),
@@ -109,7 +112,7 @@ def _has_outputs(spark: SparkSession, stage: Stage) -> bool:
 
 def _bring_up_to_date(spark: SparkSession, stage: Stage, receipt: str, force: bool) -> bool:
     """Run a stage unless its receipt still holds, and tell whether it ran."""
-    inputs = _fingerprints(spark, stage.inputs)
+    inputs = f"{__version__} {stage.settings}\n{_fingerprints(spark, stage.inputs)}"
     if not force and _has_outputs(spark, stage):
         if files.read_text(spark, receipt) == inputs + _fingerprints(spark, stage.outputs):
             return False
@@ -129,11 +132,12 @@ def run_full_refresh(
     """Bring all four stages up to date, and return the control totals of each one's own output.
 
     ``start_at`` names a stage from which on everything is run again; the stages before it are left
-    as they are. The refresh fails if the stages' totals differ.
+    as they are. The refresh fails if the stages' totals differ. Without ``output_dir``, the tables are
+    stored in the database's location.
     """
     if start_at not in (None, *STAGE_NAMES):
         raise UnknownNameError("stage", start_at, STAGE_NAMES)
-    output_dir = output_dir or scratch_folder(spark, "refresh")
+    output_dir = output_dir or catalog.lasting_folder(spark, database, "refresh")
     stages = _stages(spark, source_dir, output_dir, database)
     for name in STAGE_NAMES[STAGE_NAMES.index(start_at) if start_at else 0 :]:
         ran = _bring_up_to_date(spark, stages[name], f"{output_dir}/_receipts/{name}", force=start_at is not None)

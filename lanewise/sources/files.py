@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
@@ -54,15 +53,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest that changes when a file at or below ``path`` is added, removed or rewritten."""
+    """A text that changes when the file at ``path``, or a data file below it, is added, removed or rewritten."""
     file_system, location = _locate(spark, require(spark, path))
-    entries = file_system.listFiles(location, True)
-    digest = 0
-    while entries.hasNext():
-        entry = entries.next()
-        stamp = f"{entry.getPath()}|{entry.getLen()}|{entry.getModificationTime()}"
-        digest ^= int.from_bytes(hashlib.sha256(stamp.encode()).digest())
-    return f"{digest:064x}"
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()}-{status.getModificationTime()}"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count}-{digest}"
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
