@@ -8,27 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.jobs.star_schema import stored_star
-from lanewise.measures import cards
-from lanewise.measures.fields import SAVED_VIEWS
+from lanewise.measures import cards, pages
+from lanewise.measures.fields import SAVED_VIEWS, Filters
+from lanewise.measures.saved_filters import read_filter_sets
+from lanewise.measures.selection import Selection, open_selection
 from lanewise.operators.combine import stack
 from lanewise.plans.facts import shared_totals, with_main_category
 from lanewise.plans.star import Star
 from lanewise.reports import carriers, delays, geography, kpis, overview, warehouses
+from lanewise.schemas import MASTER_EXTRACTS
 from lanewise.session import run_together
-from lanewise.sources.raw import read_raw
-from lanewise.sources.scratch import scratch_folder
+from lanewise.sources.scratch import scratch_folder, temporary
 from lanewise.sources.tables import write_table
 
 REFRESH_LOG = "last_refresh"
+FILTERED_PAGES = "filtered_pages"
+_SHOWN_MASTERS = ("dim_carrier", "dim_warehouse", "dim_product")
 
 
-def _pages(star: Star, saved_filters: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]:
+def _pages(star: Star, sets: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]:
     """For each page, its datasets with the functions that compute them."""
     fact, fleet, sites, products = star.fact(), star.carriers(), star.warehouses(), star.products()
     totals = shared_totals(fact)
     return {
         "executive": {
-            "dashboard_cards_by_filter": partial(cards.executive_cards, star, saved_filters),
+            "dashboard_cards_by_filter": partial(cards.executive_cards, star, sets),
             "kpi_monthly_trends": partial(kpis.monthly_kpis, totals),
             "geo_drilldown": partial(geography.drilldown, totals),
             "order_status_split": partial(overview.status_split, totals),
@@ -56,17 +60,32 @@ def _pages(star: Star, saved_filters: DataFrame) -> dict[str, dict[str, Callable
     }
 
 
+def _clear_refresh_log(spark: SparkSession, folder: str) -> None:
+    """Until the log has rows again, readers know that the datasets may come from different refreshes."""
+    write_table(spark.sql("SELECT timestamp(NULL) AS refreshed_at LIMIT 0"), folder, REFRESH_LOG)
+
+
+def _log_refresh(sizes: DataFrame, folder: str) -> DataFrame:
+    stamped = sizes.withColumn("refreshed_at", F.lit(datetime.now(UTC)))
+    return write_table(stamped.coalesce(1), folder, REFRESH_LOG).drop("refreshed_at")
+
+
+@temporary()
 def refresh_dashboard_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, filters_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    filters_dir: str | None = None,
+    filters: Filters | None = None,
 ) -> DataFrame:
     """Store every dataset under ``<page>/<dataset>``, and return the size of each.
 
     All datasets read one stored copy of the facts and dimensions, so they agree with each other
-    even if the extracts change meanwhile. The table ``last_refresh`` is written last; it holds the
-    sizes and the time of the refresh.
+    even if the extracts change meanwhile. The table ``last_refresh`` is emptied first and filled
+    last, with the sizes and the time of the refresh.
     """
-    saved_filters = read_raw(spark, filters_dir or data_dir, "dashboard_filters")
-    star = stored_star(spark, data_dir, ["dim_carrier", "dim_warehouse", "dim_product"])
+    sets = read_filter_sets(spark, filters_dir or data_dir)
+    star = Selection(stored_star(spark, data_dir, MASTER_EXTRACTS if filters else _SHOWN_MASTERS), filters)
     output_dir = output_dir or scratch_folder(spark, "dashboards")
 
     def store(page: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -78,7 +97,32 @@ def refresh_dashboard_datasets(
             f"{len(stored.columns)} AS column_count",
         )
 
-    pages = _pages(star, saved_filters)
-    writes = [partial(store, page, *dataset) for page, datasets in pages.items() for dataset in datasets.items()]
-    sizes = stack(run_together(spark, writes)).withColumn("refreshed_at", F.lit(datetime.now(UTC)))
-    return write_table(sizes.coalesce(1), output_dir, REFRESH_LOG).drop("refreshed_at")
+    by_page = _pages(star, sets)
+    writes = [partial(store, page, *dataset) for page, datasets in by_page.items() for dataset in datasets.items()]
+    _clear_refresh_log(spark, output_dir)
+    return _log_refresh(stack(run_together(spark, writes)), output_dir)
+
+
+@temporary()
+def dashboard_pages_by_filter(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    filters_dir: str | None = None,
+    filters: Filters | None = None,
+) -> DataFrame:
+    """Store and return the visuals of all four pages under the given filters, or else under every saved set.
+
+    The carrier ranking and the three-month trend are stored beside them in ``filtered_pages/``. Its table
+    ``last_refresh`` is emptied first and filled last.
+    """
+    sets = read_filter_sets(spark, filters_dir or data_dir) if filters is None else None
+    visuals = pages.page_visuals(open_selection(spark, data_dir, filters), sets)
+    folder = f"{output_dir or scratch_folder(spark, 'dashboards')}/{FILTERED_PAGES}"
+    _clear_refresh_log(spark, folder)
+    stored = {"visuals": write_table(visuals, folder, "visuals")}
+    for name, derive in {"carrier_ranking": pages.carrier_ranking, "late_rate_trend": pages.late_rate_trend}.items():
+        stored[name] = write_table(derive(stored["visuals"]), folder, name)
+    sizes = [rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count") for name, rows in stored.items()]
+    _log_refresh(stack(sizes), folder)
+    return stored["visuals"]

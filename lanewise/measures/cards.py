@@ -4,34 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import as_doubles
-from lanewise.functions.parsing import parse_date
 from lanewise.measures.context import summarize
 from lanewise.measures.definitions import MEASURES
 from lanewise.measures.evaluation import evaluate_views, formulas, resolve, tally_cells
-from lanewise.measures.fields import (
-    DATE_LIMITS,
-    SAVED_VIEWS,
-    Filters,
-    filtered_field,
-    passes,
-    source_columns,
-    with_fields,
-)
+from lanewise.measures.fields import SAVED_VIEWS, Filters, with_fields
+from lanewise.measures.saved_filters import CHOSEN_SET, SLICER_FIELDS, match_sets, read_filter_sets
+from lanewise.measures.selection import Selection, open_selection
 from lanewise.plans.star import Star, open_star
-from lanewise.sources.raw import read_raw
-
-# The slicers that offer a list of choices, from the most to the least selective.
-LIST_SLICERS = (
-    "warehouse_name",
-    "country",
-    "carrier_name",
-    "year_quarter",
-    "region",
-    "carrier_type",
-    "year",
-    "priority_level",
-    "order_status",
-)
 
 EXECUTIVE_CARDS = {
     **resolve(["total_orders", "late_orders", "total_revenue", "on_time_rate_pct"]),
@@ -64,52 +43,16 @@ DETAIL_COLUMNS = (
 )
 
 
-def _filter_sets(saved_filters: DataFrame) -> DataFrame:
-    """One row per set, with its choices for each list slicer and the widest of its date limits."""
-    return (
-        saved_filters.withColumn("day", parse_date("choice"))
-        .groupBy("filter_set")
-        .agg(
-            F.expr("min(day) FILTER (WHERE slicer = 'date_from') AS date_from"),
-            F.expr("max(day) FILTER (WHERE slicer = 'date_to') AS date_to"),
-            *[F.expr(f"collect_set(choice) FILTER (WHERE slicer = '{name}') AS {name}_in") for name in LIST_SLICERS],
-        )
-    )
-
-
-def _match(cells: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pair each cell with the sets that it passes, without trying every cell against every set.
-
-    A set is filed under the choices of its most selective slicer, and a cell looks itself up under
-    each of its own values. That equi-join finds the candidates, and the other slicers filter them.
-    """
-    filed_under = " ".join(
-        f"WHEN size({name}_in) > 0 THEN transform({name}_in, choice -> '{name}=' || choice)" for name in LIST_SLICERS
-    )
-    own_values = ", ".join(f"'{name}=' || {name}" for name in LIST_SLICERS)
-    conditions = [f"(size({name}_in) = 0 OR array_contains({name}_in, string({name})))" for name in LIST_SLICERS]
-    conditions += ["(date_from IS NULL OR order_date >= date_from)", "(date_to IS NULL OR order_date <= date_to)"]
-    return (
-        cells.withColumn("entry", F.expr(f"explode(array({own_values}, 'any'))"))
-        .join(sets.withColumn("entry", F.expr(f"explode(CASE {filed_under} ELSE array('any') END)")), "entry")
-        .where(" AND ".join(conditions))
-    )
-
-
-def executive_cards(star: Star, saved_filters: DataFrame) -> DataFrame:
-    """The executive cards under every saved filter set, also those that no order passes.
-
-    A slicer's choices are alternatives. Null choices, invalid dates and unknown slicers are ignored.
-    """
-    sets = _filter_sets(saved_filters)
-    cells = tally_cells(star, EXECUTIVE_CARDS.values(), (), [*LIST_SLICERS, *DATE_LIMITS])
-    totals = summarize(_match(cells, sets), ["filter_set"])
+def executive_cards(star: Star, sets: DataFrame) -> DataFrame:
+    """The executive cards under every saved filter set, also those that no order passes."""
+    cells = tally_cells(star, EXECUTIVE_CARDS.values(), (), SLICER_FIELDS)
+    totals = summarize(match_sets(cells, sets), ["filter_set"])
     return sets.select("filter_set").join(totals, "filter_set", "left").select("filter_set", *formulas(EXECUTIVE_CARDS))
 
 
 def dashboard_cards_by_filter(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """What each report user sees on top of the first page. The saved filters lie in ``data_dir`` by default."""
-    return executive_cards(open_star(spark, data_dir), read_raw(spark, filters_dir or data_dir, "dashboard_filters"))
+    return executive_cards(open_star(spark, data_dir), read_filter_sets(spark, filters_dir or data_dir))
 
 
 def alert_cards(star: Star) -> DataFrame:
@@ -117,16 +60,27 @@ def alert_cards(star: Star) -> DataFrame:
     return evaluate_views(star, ALERT_CARDS, SAVED_VIEWS)
 
 
-def saved_view_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_view_alerts(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Whether any of the predefined views calls for action."""
-    return alert_cards(open_star(spark, data_dir))
+    return alert_cards(open_selection(spark, data_dir, filters))
 
 
 def order_details(star: Star, filters: Filters) -> DataFrame:
     """Every order that passes the filters, with the names of its carrier and warehouse."""
-    fields = ["carrier_name", "warehouse_name", *map(filtered_field, filters)]
-    orders = star.orders(lines="main_product_id" in source_columns(fields))
-    return as_doubles(with_fields(orders, star, fields).where(passes(filters)).select(*DETAIL_COLUMNS))
+    orders = with_fields(Selection(star, filters).orders(), star, ["carrier_name", "warehouse_name"])
+    return as_doubles(orders.select(*DETAIL_COLUMNS))
+
+
+def order_details_by_filter(
+    spark: SparkSession, data_dir: str, filters: Filters | None = None, filters_dir: str | None = None
+) -> DataFrame:
+    """The orders behind the given filters or, without any, behind every saved filter set."""
+    star = open_star(spark, data_dir)
+    if filters is not None:
+        return order_details(star, filters).select(F.lit(CHOSEN_SET).alias("filter_set"), "*")
+    sets = read_filter_sets(spark, filters_dir or data_dir)
+    matched = match_sets(with_fields(star.orders(), star, SLICER_FIELDS), sets)
+    return as_doubles(matched.select("filter_set", *DETAIL_COLUMNS))
 
 
 def critical_late_order_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.measures.fields import DATE_FIELDS, Filters, filtered_field, passes
 from lanewise.operators.totals import merged_totals
+from lanewise.plans.dimensions import calendar_attributes
 from lanewise.plans.star import Star
 
 SELECTABLE_FIELDS = ("carrier_name", "warehouse_name", "region")
@@ -90,10 +91,7 @@ class AllRows(Scope):
 
 
 class Period(Scope):
-    """Other days in place of the calendar days that the date filters and date groups select.
-
-    Days outside the calendar belong to no period.
-    """
+    """Other days in place of those that the date filters and date groups select."""
 
     needs = ("date",)
     lifts = DATE_FIELDS
@@ -106,17 +104,24 @@ class Period(Scope):
         undated = context.without(DATE_FIELDS)
         groups = [field for field in context.by if field in DATE_FIELDS]
         date_filters = {name: choice for name, choice in context.filters.items() if name not in undated.filters}
-        calendar = context.star.calendar()
-        covered = (
-            self.spans(calendar.where(passes(date_filters)), groups)
-            .select(*groups, F.explode(F.sequence("first", "last")).alias("order_date"))
-            .join(calendar.selectExpr("date AS order_date"), "order_date", "semi")
-            .distinct()
-        )
+        spans = self.spans(_selected_days(context.cells, date_filters, groups), groups)
+        covered = spans.select(*groups, F.explode(F.sequence("first", "last")).alias("order_date")).distinct()
         cells = context.cells.withColumn("order_date", F.col("date")).drop(*DATE_FIELDS)
         return replace(context, cells=cells.join(covered, "order_date"), filters=undated.filters)
 
 
+def _selected_days(cells: DataFrame, date_filters: Filters, groups: Sequence[str]) -> DataFrame:
+    """The days that pass the filters, out of the whole years in which there are orders.
+
+    A group with no such day gets those of the years after them, which still have something to look back on.
+    """
+    years = cells.selectExpr("year(date) AS year").distinct().selectExpr("posexplode(array(year, year + 1))")
+    every_day = "explode(sequence(make_date(col, 1, 1), make_date(col, 12, 31))) AS day"
+    days = years.selectExpr("pos AS years_on", every_day).withColumns(calendar_attributes("day"))
+    nearest = F.min("years_on").over(Window.partitionBy(*groups))
+    return days.where(passes(date_filters)).withColumn("nearest", nearest).where("years_on = nearest")
+
+
 def _ending_on_last_day(days: DataFrame, groups: Sequence[str], first: Column) -> DataFrame:
     return days.groupBy(*groups).agg(F.max("date").alias("last")).withColumn("first", first)
 

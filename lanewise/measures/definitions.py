@@ -43,7 +43,7 @@ class Scoped:
 
 @dataclass(frozen=True)
 class Ranked:
-    """The dense rank of a simple measure among all carriers or all warehouses; idle ones count as 0."""
+    """The dense rank of a simple measure among the master's members. Idle ones count as 0; unknown ids have none."""
 
     base: Simple
     dimension: str

@@ -10,7 +10,8 @@ from lanewise.errors import UnknownNameError
 from lanewise.measures.context import Context, Scope
 from lanewise.measures.definitions import BASE_MEASURES, MEASURES, Measure, Ranked, Scoped, Simple
 from lanewise.measures.fields import ROLES, Filters, filtered_field, passes, source_columns, with_fields
-from lanewise.operators.combine import attach_row, join_groups, stack
+from lanewise.measures.selection import Selection
+from lanewise.operators.combine import attach_row, join_groups, look_up, stack
 from lanewise.operators.totals import regroup, tally
 from lanewise.plans.star import Star, open_star
 from lanewise.sources.scratch import materialize
@@ -65,11 +66,14 @@ def formulas(measures: Mapping[str, Simple]) -> list[Column]:
     return [measure.formula().alias(name) for name, measure in measures.items()]
 
 
-def evaluate(star: Star, measures: Measures, by: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
+def evaluate(
+    star: Star, measures: Measures, by: Sequence[str] = (), filters: Filters | None = None, every: str | None = None
+) -> DataFrame:
     """One row per group that has orders under the filters, or a single row without ``by``.
 
     A filter on any field, also one of a dimension, narrows every measure, except where a measure's
-    own scope lifts it.
+    own scope lifts it. When grouping by the key and fields of the dimension ``every``, its members
+    without orders get a row too.
     """
     measures, filters = resolve(measures), filters or {}
     context = Context(star, tally_cells(star, measures.values(), by, filters), tuple(by), filters)
@@ -79,7 +83,8 @@ def evaluate(star: Star, measures: Measures, by: Sequence[str] = (), filters: Fi
     if comparisons:
         context = _condense(context, measures.values(), [measure.scope for measure in comparisons.values()])
 
-    rows = context.totals().select(*by, *formulas({column: measure.base for column, measure in columns.items()}))
+    totals = _with_idle_members(context.totals(), star, every, filters) if every else context.totals()
+    rows = totals.select(*by, *formulas({column: measure.base for column, measure in columns.items()}))
     for column, measure in comparisons.items():
         compared = (_rescope if isinstance(measure, Scoped) else _rank)(rows, column, measure, context)
         rows = compared.select(*by, *columns)
@@ -106,6 +111,13 @@ def _condense(context: Context, measures: Collection[Measure], scopes: Iterable[
     return replace(context, cells=materialize(cells, "cells"), filters=liftable)
 
 
+def _with_idle_members(totals: DataFrame, star: Star, dimension: str, filters: Filters) -> DataFrame:
+    role = ROLES[dimension]
+    members = with_fields(star.dimension(dimension).select(role.key).dropna(), star, role.fields)
+    chosen = members.where(passes({name: choice for name, choice in filters.items() if name in role.fields}))
+    return stack([totals, chosen.join(totals.select(role.key), role.key, "anti")])
+
+
 def _beside(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_groups(rows, other, keys, "left") if keys else attach_row(rows, other)
 
@@ -133,11 +145,11 @@ def _rank(rows: DataFrame, name: str, measure: Ranked, context: Context) -> Data
     ladder = F.coalesce("_ladder", F.array())
     with_idle = F.when(F.size(ladder) < F.col("_members"), F.concat(ladder, F.array(F.lit(0)))).otherwise(ladder)
     better = F.filter(F.array_distinct(with_idle), lambda peer: measure.ranks_before(peer, F.col(name)))
-    return (
-        _beside(rows, ladders, other.by)
-        .withColumn("_members", members.groupBy().count().scalar())
-        .withColumn(name, F.size(better) + 1)
-    )
+    ranked = _beside(rows, ladders, other.by).withColumn("_members", members.groupBy().count().scalar())
+    if key not in context.by:
+        return ranked.withColumn(name, F.size(better) + 1)
+    known = look_up(ranked, members.withColumn("_known", F.lit(True)), key)
+    return known.withColumn(name, F.when(F.col("_known"), F.size(better) + 1))
 
 
 def evaluate_measures_ad_hoc(
@@ -146,15 +158,17 @@ def evaluate_measures_ad_hoc(
     measures: Measures | None = None,
     by: Sequence[str] | None = None,
     filters: Filters | None = None,
+    date_role: str = "ordered",
 ) -> DataFrame:
-    """A report of the user's own choosing.
+    """A report of the user's own choosing, by the day on which orders were placed, due or delivered.
 
     Asked for nothing, it opens on business customers' orders of 2024 by month and carrier.
     Otherwise it shows the base measures, ungrouped and unfiltered, wherever no choice is made.
     """
     if measures is None and by is None and filters is None:
         measures, by, filters = OPENING_MEASURES, OPENING_GROUPS, OPENING_FILTERS
-    report = evaluate(open_star(spark, data_dir), measures or BASE_MEASURES, by or (), filters)
+    star = Selection(open_star(spark, data_dir), date_role=date_role)
+    report = evaluate(star, measures or BASE_MEASURES, by or (), filters)
     return report.orderBy(*by) if by else report
 
 

@@ -1,13 +1,16 @@
-"""A gap-free monthly series of the calendar-aware measures."""
+"""Gap-free monthly series of the calendar-aware measures."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import amount, or_zero, percent
 from lanewise.functions.dates import month_label, month_number, month_number_of
-from lanewise.measures.definitions import growth
+from lanewise.measures.definitions import BASE_MEASURES, growth
+from lanewise.measures.evaluation import formulas
+from lanewise.measures.selection import DATE_ROLES
+from lanewise.operators.combine import join_groups
 from lanewise.operators.totals import tally
 from lanewise.plans.dimensions import calendar_span
 from lanewise.plans.star import open_star
@@ -34,22 +37,50 @@ def monthly_series(orders: DataFrame, key: str, first: date, last: date) -> Data
     """
     in_calendar = orders.where(F.isnotnull(key) & F.col("order_date").between(first, last))
     months = _every_month(tally(in_calendar, key, month_number()), key, first, last)
-    in_time = Window.partitionBy(key).orderBy("month")
+    revenue = amount("revenue").alias("total_revenue")
+    return months.select(key, month_label("month").alias("year_month"), "total_orders", revenue, *_trends(key))
+
+
+def _trends(key: str) -> list[Column]:
+    """The calendar-aware measures over a gap-free series of totals; null in a row without a month."""
+    in_time = Window.partitionBy(key).orderBy(F.asc_nulls_last("month"))
     this_year = Window.partitionBy(key, F.floor(F.col("month") / 12)).orderBy("month")
-    late, total = (F.sum(name).over(in_time.rowsBetween(-2, 0)) for name in ("late_orders", "total_orders"))
-    return months.select(
-        key,
-        month_label("month").alias("year_month"),
-        "total_orders",
-        amount("revenue").alias("total_revenue"),
-        growth(F.col("total_orders"), F.lag("total_orders").over(in_time)).alias("orders_mom_growth_pct"),
-        growth(F.col("revenue"), F.lag("revenue", 12).over(in_time)).alias("revenue_yoy_growth_pct"),
-        F.sum("total_orders").over(this_year).alias("orders_ytd"),
-        amount(F.sum("revenue").over(this_year)).alias("revenue_ytd"),
-        or_zero(percent(late, total)).alias("late_rate_3m_pct"),
+    orders, late_orders, revenue = map(or_zero, _SERIES)
+    late, total = (F.sum(count).over(in_time.rowsBetween(-2, 0)) for count in (late_orders, orders))
+    trends = {
+        "orders_mom_growth_pct": growth(orders, F.lag(orders).over(in_time)),
+        "revenue_yoy_growth_pct": growth(revenue, F.lag(revenue, 12).over(in_time)),
+        "orders_ytd": F.sum(orders).over(this_year),
+        "revenue_ytd": amount(F.sum(revenue).over(this_year)),
+        "late_rate_3m_pct": or_zero(percent(late, total)),
+    }
+    return [F.when(F.isnotnull("month"), trend).alias(name) for name, trend in trends.items()]
+
+
+def series_by_date_role(orders: DataFrame, first: date, last: date) -> DataFrame:
+    """All base and calendar-aware measures per date role and month from ``first`` to ``last``.
+
+    Each role also has a row without a month, for the orders whose date is unknown or outside that span.
+    """
+    days = ", ".join(f"'{role}', {column}" for role, column in DATE_ROLES.items())
+    in_roles = orders.selectExpr("*", f"stack({len(DATE_ROLES)}, {days}) AS (date_role, day)")
+    month = F.when(F.col("day").between(first, last), F.expr("year(day) * 12 + month(day) - 1"))
+    months = F.expr(f"array_append(sequence({month_number_of(first)}, {month_number_of(last)}), int(NULL))")
+    roles = orders.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(DATE_ROLES))).alias("date_role"))
+    totals = tally(in_roles, "date_role", month.alias("month"))
+    return join_groups(roles.withColumn("month", F.explode(months)), totals, ["date_role", "month"], "left").select(
+        "date_role",
+        F.when(F.isnotnull("month"), month_label("month")).alias("year_month"),
+        *formulas(BASE_MEASURES),
+        *_trends("date_role"),
     )
 
 
 def time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse against its own past, for every month of the calendar."""
     return monthly_series(open_star(spark, data_dir).orders(), "warehouse_id", *calendar_span(spark))
+
+
+def measures_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of the calendar by the orders that were placed, were due and were delivered in it."""
+    return series_by_date_role(open_star(spark, data_dir).fact(), *calendar_span(spark))

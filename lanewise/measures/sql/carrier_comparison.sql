@@ -1,15 +1,15 @@
-WITH k AS (
-    SELECT carrier_id, carrier_name, carrier_type, service_level, count(*) AS total_orders,
-        100 * sum(is_late) / count(*) AS late_rate_pct, avg(lead_time_days) AS avg_lead_time_days,
+WITH fleet AS (
+    SELECT *, true AS known FROM dim_carrier WHERE carrier_id IS NOT NULL
+), k AS (
+    SELECT carrier_id, carrier_name, carrier_type, service_level, known, count(order_id) AS total_orders,
+        coalesce(100 * sum(is_late) / count(*), 0) AS late_rate_pct, avg(lead_time_days) AS avg_lead_time_days,
         avg(delay_days) FILTER (is_late = 1) AS avg_delay_when_late, avg(shipping_cost) AS avg_shipping_cost,
         coalesce(100 * sum(order_value) / nullif(sum(sum(order_value)) OVER (), 0), 0) AS revenue_share_pct
-    FROM deliveries LEFT JOIN dim_carrier USING (carrier_id)
-    GROUP BY 1, 2, 3, 4
-), peers AS (
-    SELECT DISTINCT coalesce(late_rate_pct, 0) AS rate
-    FROM dim_carrier LEFT JOIN k USING (carrier_id) WHERE carrier_id IS NOT NULL
+    FROM deliveries FULL JOIN fleet USING (carrier_id)
+    GROUP BY 1, 2, 3, 4, 5
 )
-SELECT *, late_rate_pct - (SELECT 100 * avg(is_late) FROM deliveries) AS carrier_late_rate_vs_avg,
-    (SELECT count(*) + 1 FROM peers WHERE rate < late_rate_pct)::INT AS carrier_rank_by_late_rate,
+SELECT * EXCLUDE (known),
+    late_rate_pct - (SELECT coalesce(100 * avg(is_late), 0) FROM deliveries) AS carrier_late_rate_vs_avg,
+    if(known, dense_rank() OVER (PARTITION BY known ORDER BY late_rate_pct), NULL)::INT AS carrier_rank_by_late_rate,
     if(late_rate_pct >= 25, '#C0392B', if(late_rate_pct >= 15, '#E67E22', '#27AE60')) AS late_rate_color
 FROM k

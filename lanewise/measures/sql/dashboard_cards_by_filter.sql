@@ -1,31 +1,3 @@
-WITH choices AS (
-    SELECT filter_set, slicer, choice FROM (FROM dashboard_filters WHERE choice IS NOT NULL)
-    WHERE slicer IN ('year', 'year_quarter', 'region', 'country', 'carrier_name', 'warehouse_name', 'order_status',
-            'priority_level', 'carrier_type')
-        OR slicer IN ('date_from', 'date_to') AND try_cast(choice AS DATE)::VARCHAR = choice
-), named AS (
-    SELECT o.*, carrier_name, carrier_type, warehouse_name
-    FROM deliveries o LEFT JOIN dim_carrier USING (carrier_id) LEFT JOIN dim_warehouse USING (warehouse_id)
-), failing AS (
-    SELECT filter_set, order_id FROM choices, named
-    GROUP BY filter_set, order_id, slicer
-    HAVING bool_or(CASE slicer
-        WHEN 'date_from' THEN order_date::VARCHAR >= choice
-        WHEN 'date_to' THEN order_date::VARCHAR <= choice
-        WHEN 'year' THEN order_year::VARCHAR = choice
-        WHEN 'year_quarter' THEN order_year || '-Q' || order_quarter = choice
-        WHEN 'region' THEN region = choice
-        WHEN 'country' THEN country = choice
-        WHEN 'carrier_name' THEN carrier_name = choice
-        WHEN 'warehouse_name' THEN warehouse_name = choice
-        WHEN 'order_status' THEN order_status = choice
-        WHEN 'priority_level' THEN priority_level = choice
-        WHEN 'carrier_type' THEN carrier_type = choice END) IS NOT TRUE
-), saved AS (
-    SELECT DISTINCT filter_set FROM dashboard_filters
-), passing AS (
-    FROM (FROM saved, named) ANTI JOIN failing USING (filter_set, order_id)
-)
 SELECT filter_set, count(order_id) AS total_orders, count(*) FILTER (is_late = 1) AS late_orders,
     coalesce(sum(order_value), 0)::DOUBLE AS total_revenue,
     coalesce(100 * sum(1 - is_late) / total_orders, 0) AS on_time_rate_pct,
@@ -40,5 +12,5 @@ SELECT filter_set, count(order_id) AS total_orders, count(*) FILTER (is_late = 1
     if(count(DISTINCT carrier_name) = 1, max(carrier_name), 'All Carriers') AS selected_carrier,
     if(count(DISTINCT warehouse_name) = 1, max(warehouse_name), 'All Warehouses') AS selected_warehouse,
     if(count(DISTINCT region) = 1, max(region), 'All Regions') AS selected_region
-FROM saved LEFT JOIN passing USING (filter_set)
+FROM saved_sets LEFT JOIN orders_in_sets USING (filter_set)
 GROUP BY 1

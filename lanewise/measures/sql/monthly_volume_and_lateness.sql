@@ -1,6 +1,6 @@
 SELECT * EXCLUDE (month), (
     SELECT coalesce(100 * avg(is_late), 0) FROM deliveries
-    WHERE order_year >= 2022 AND year(month) <= 2024 AND date_diff('month', order_date, month) BETWEEN 0 AND 2
+    WHERE date_diff('month', order_date, month) BETWEEN 0 AND 2
 ) AS late_rate_3m_pct
 FROM (
     SELECT order_year_month AS year_month, min(order_date) AS month, count(*) AS total_orders,

@@ -1,6 +1,7 @@
 """Dashboard visuals that are nothing but named measures under a grouping, so they take any filters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.measures.evaluation import evaluate
 from lanewise.measures.fields import ROLES, Filters
@@ -14,7 +15,10 @@ def country_order_map(spark: SparkSession, data_dir: str, filters: Filters | Non
 
 
 def carrier_comparison(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
-    """The carriers with orders side by side. Rank and gap look at all carriers, whichever are filtered."""
+    """All carriers side by side, in the order of their rank; ids that the master lacks have none and come last.
+
+    Rank and gap look at all carriers, whichever are filtered.
+    """
     measures = [
         "total_orders",
         "late_rate_pct",
@@ -26,10 +30,11 @@ def carrier_comparison(spark: SparkSession, data_dir: str, filters: Filters | No
         "carrier_rank_by_late_rate",
         "late_rate_color",
     ]
-    return evaluate(open_star(spark, data_dir), measures, ROLES["dim_carrier"].fields, filters)
+    table = evaluate(open_star(spark, data_dir), measures, ROLES["dim_carrier"].fields, filters, every="dim_carrier")
+    return table.orderBy(F.asc_nulls_last("carrier_rank_by_late_rate"), "carrier_id")
 
 
 def monthly_volume_and_lateness(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Orders, late orders and the late rate per month, with its pooled three-month trend."""
     measures = ["total_orders", "late_orders", "late_rate_pct", "late_rate_3m_pct"]
-    return evaluate(open_star(spark, data_dir), measures, ["year_month"], filters)
+    return evaluate(open_star(spark, data_dir), measures, ["year_month"], filters).orderBy("year_month")

@@ -119,4 +119,31 @@ WITH RECURSIVE statuses AS (
     SELECT *, 'unchanged' AS origin FROM clean ANTI JOIN winning_updates USING (order_id)
     UNION ALL BY NAME
     SELECT *, if(order_id IN (SELECT order_id FROM clean), 'updated', 'inserted') AS origin FROM winning_updates
+), slicer_choices AS (
+    SELECT filter_set, slicer, choice FROM (FROM dashboard_filters WHERE choice IS NOT NULL)
+    WHERE slicer IN ('year', 'year_quarter', 'region', 'country', 'carrier_name', 'warehouse_name', 'order_status',
+            'priority_level', 'carrier_type')
+        OR slicer IN ('date_from', 'date_to') AND try_cast(choice AS DATE)::VARCHAR = choice
+), named_orders AS (
+    SELECT o.*, carrier_name, carrier_type, warehouse_name
+    FROM deliveries o LEFT JOIN dim_carrier USING (carrier_id) LEFT JOIN dim_warehouse USING (warehouse_id)
+), failed_slicers AS (
+    SELECT filter_set, order_id FROM slicer_choices, named_orders
+    GROUP BY filter_set, order_id, slicer
+    HAVING bool_or(CASE slicer
+        WHEN 'date_from' THEN order_date::VARCHAR >= choice
+        WHEN 'date_to' THEN order_date::VARCHAR <= choice
+        WHEN 'year' THEN order_year::VARCHAR = choice
+        WHEN 'year_quarter' THEN order_year || '-Q' || order_quarter = choice
+        WHEN 'region' THEN region = choice
+        WHEN 'country' THEN country = choice
+        WHEN 'carrier_name' THEN carrier_name = choice
+        WHEN 'warehouse_name' THEN warehouse_name = choice
+        WHEN 'order_status' THEN order_status = choice
+        WHEN 'priority_level' THEN priority_level = choice
+        WHEN 'carrier_type' THEN carrier_type = choice END) IS NOT TRUE
+), saved_sets AS (
+    SELECT DISTINCT filter_set FROM dashboard_filters
+), orders_in_sets AS (
+    FROM (FROM saved_sets, named_orders) ANTI JOIN failed_slicers USING (filter_set, order_id)
 )

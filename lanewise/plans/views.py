@@ -51,11 +51,15 @@ MEASURE_SYNONYMS = {
 
 @dataclass(frozen=True)
 class KpiView:
-    """A view with one row per group of orders. Null and unknown keys form groups too."""
+    """A view with one row per group of orders. Null and unknown keys form groups too.
+
+    Its rows come in the order of ``ranking`` and then of their keys.
+    """
 
     keys: tuple[str, ...] = ()
     implied_keys: tuple[str, ...] = ()
     dimension: str | None = None
+    ranking: tuple[str, ...] = ()
 
     @property
     def grouping(self) -> list[str]:
@@ -70,7 +74,8 @@ class KpiView:
         measures = VIEW_MEASURES | {name: VIEW_MEASURES[same] for name, same in MEASURE_SYNONYMS.items()}
         columns = [*self.grouping, *self.attributes, *[f"{formula} AS {name}" for name, formula in measures.items()]]
         lookup = f"LEFT JOIN {{{self.dimension}}} USING ({self.keys[0]})" if self.dimension else ""
-        return f"SELECT {', '.join(columns)} FROM {totals} AS t {lookup}"
+        order = f"ORDER BY {', '.join(self.ranking + self.keys)}" if self.keys else ""
+        return f"SELECT {', '.join(columns)} FROM {totals} AS t {lookup} {order}"
 
     def over_fact(self) -> str:
         return self.over_totals(
@@ -80,13 +85,15 @@ class KpiView:
 
 KPI_VIEWS = {
     "v_kpi_global": KpiView(),
-    "v_kpi_by_carrier": KpiView(("carrier_id",), dimension="dim_carrier"),
-    "v_kpi_by_warehouse": KpiView(("warehouse_id",), dimension="dim_warehouse"),
-    "v_kpi_by_region": KpiView(("region", "country")),
+    "v_kpi_by_carrier": KpiView(("carrier_id",), dimension="dim_carrier", ranking=("late_rate_pct",)),
+    "v_kpi_by_warehouse": KpiView(("warehouse_id",), dimension="dim_warehouse", ranking=("total_orders DESC",)),
+    "v_kpi_by_region": KpiView(("region", "country"), ranking=("total_orders DESC",)),
     "v_kpi_monthly": KpiView(("order_year_month",), implied_keys=("order_year", "order_month")),
     "v_kpi_by_priority": KpiView(("priority_level",)),
 }
 
+DELAY_VIEW_NAME = "v_delay_distribution"
+
 DELAY_DISTRIBUTION = f"""
 WITH buckets AS (
     SELECT {DELAY_BUCKET_SQL} AS delay_bucket, {DELAY_BUCKET_ORDER_SQL} AS bucket_order, count(*) AS order_count
@@ -103,17 +110,19 @@ ORDER BY bucket_order
 
 WIDE_VIEW_NAME = "v_powerbi_main"
 
-# Customers are the one dimension that can outgrow a broadcast. The hint gives them a shuffle of
-# their own, without which Spark would not split the partition of a dominant customer.
+# The hints give the masters a shuffle of their own if they outgrow a broadcast; without it Spark would
+# not split the partition of a dominant customer, carrier, warehouse or product.
 WIDE_VIEW = f"""
 WITH sites AS (
-    SELECT warehouse_id, warehouse_name,
+    SELECT /*+ REBALANCE */ warehouse_id, warehouse_name,
         city AS warehouse_city, region AS warehouse_region, country AS warehouse_country
     FROM {{dim_warehouse}}
 ), buyers AS (
     SELECT /*+ REBALANCE */ customer_id, customer_segment, industry FROM {{dim_customer}}
+), fleet AS (
+    SELECT /*+ REBALANCE */ * FROM {{dim_carrier}}
 ), main_products AS (
-    SELECT product_id AS main_product_id, product_name AS main_product_name,
+    SELECT /*+ REBALANCE */ product_id AS main_product_id, product_name AS main_product_name,
         category AS main_category, subcategory AS main_subcategory
     FROM {{dim_product}}
 ), due_days AS (
@@ -134,7 +143,7 @@ SELECT order_id, order_date, expected_delivery_date, actual_delivery_date,
     if(is_late = 1, 'Late', 'On Time') AS delivery_status, {DELAY_BUCKET_SQL} AS delay_bucket
 FROM {{fact_orders}}
 LEFT JOIN buyers USING (customer_id)
-LEFT JOIN {{dim_carrier}} USING (carrier_id)
+LEFT JOIN fleet USING (carrier_id)
 LEFT JOIN sites USING (warehouse_id)
 LEFT JOIN main_products USING (main_product_id)
 LEFT JOIN due_days USING (expected_date_key)
@@ -143,37 +152,39 @@ LEFT JOIN delivery_days USING (actual_date_key)
 
 CATALOG_VIEWS = {
     **{name: view.over_fact() for name, view in KPI_VIEWS.items()},
-    "v_delay_distribution": DELAY_DISTRIBUTION,
+    DELAY_VIEW_NAME: DELAY_DISTRIBUTION,
     WIDE_VIEW_NAME: WIDE_VIEW,
 }
 
 
-def register_kpi_views(fact: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> None:
-    """Define the six KPI views for this session. One pass over the facts serves them all."""
+def register_kpi_views(fact: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Define the six KPI views for this session, and return the shared totals that serve them all."""
     cells = shared_totals(fact)
     dimensions = {"dim_carrier": carriers, "dim_warehouse": warehouses}
     for name, view in KPI_VIEWS.items():
         rows = fact.sparkSession.sql(view.over_totals("{totals}"), totals=regroup(cells, *view.grouping), **dimensions)
         rows.createOrReplaceTempView(name)
+    return cells
+
+
+def with_common_keys(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a KPI view under the key columns that all six have in common."""
+    group_key, sub_key, *_ = *KPI_VIEWS[name].keys, "NULL", "NULL"
+    group_name, *_ = *KPI_VIEWS[name].attributes, "NULL"
+    return spark.table(name).selectExpr(
+        f"'{name}' AS view_name",
+        f"string({group_key}) AS group_key",
+        f"string({sub_key}) AS sub_key",
+        f"string({group_name}) AS group_name",
+        *VIEW_MEASURES,
+    )
 
 
 def kpi_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the six KPI views available to SQL, and return their rows stacked under common key columns."""
     star = open_star(spark, data_dir)
     register_kpi_views(star.fact(), star.carriers(), star.warehouses())
-
-    def with_common_keys(name: str, view: KpiView) -> DataFrame:
-        group_key, sub_key, *_ = *view.keys, "NULL", "NULL"
-        group_name, *_ = *view.attributes, "NULL"
-        return spark.table(name).selectExpr(
-            f"'{name}' AS view_name",
-            f"string({group_key}) AS group_key",
-            f"string({sub_key}) AS sub_key",
-            f"string({group_name}) AS group_name",
-            *VIEW_MEASURES,
-        )
-
-    return stack(with_common_keys(name, view) for name, view in KPI_VIEWS.items())
+    return stack(with_common_keys(spark, name) for name in KPI_VIEWS)
 
 
 def wide_orders(star: Star) -> DataFrame:

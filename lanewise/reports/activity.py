@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.plans.star import open_star
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 
 # The three roles of the calendar: each count with the date that it goes by.
 DATE_ROLES = {
@@ -23,7 +24,7 @@ def daily_activity(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     return calendar.join(counts, "date", "left").select(*calendar.columns, *DATE_ROLES).fillna(0, list(DATE_ROLES))
 
 
-def date_dimension_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_dimension_activity(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The rhythm of ordering and delivering, day by day."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return daily_activity(star.orders(), star.calendar())

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import as_doubles
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.plans.dimensions import calendar_span
-from lanewise.plans.star import open_star
+from lanewise.schemas import MONEY
 
 _STOCKS = ("open_orders", "overdue_orders", "overdue_value")
 
@@ -18,7 +20,7 @@ def _change(day: Column, opened: int, overdue: Column) -> Column:
         day.alias("day"),
         F.lit(opened).alias("open_orders"),
         overdue.alias("overdue_orders"),
-        (overdue * F.col("order_value")).cast("decimal(18,2)").alias("overdue_value"),
+        (overdue * F.col("order_value")).cast(MONEY).alias("overdue_value"),
     )
 
 
@@ -54,6 +56,6 @@ def backlog(orders: DataFrame, first: date, last: date) -> DataFrame:
     return as_doubles(levels.where("open_orders > 0").select("warehouse_id", days, *_STOCKS))
 
 
-def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_order_backlog(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How much work was waiting at each warehouse, day by day through the calendar."""
-    return backlog(open_star(spark, data_dir).orders(), *calendar_span(spark))
+    return backlog(open_selection(spark, data_dir, filters).orders(), *calendar_span(spark))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import labels, metrics
 from lanewise.functions.arithmetic import amount, decimal_ratio, denoised, or_zero, percent, ratio
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.ranking import whole_report
 from lanewise.operators.totals import regroup, tally, tally_by_attributes
-from lanewise.plans.star import open_star
 from lanewise.sources.scratch import materialize
 
 # A carrier is 'good' below the first late rate in percent, 'warn' below the second, else 'bad'.
@@ -43,9 +44,9 @@ def punctuality_extremes(orders: DataFrame, carriers: DataFrame, count: int = 3)
     )
 
 
-def best_and_worst_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_and_worst_carriers(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The three most and the three least punctual carriers, next to the average one."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return punctuality_extremes(star.orders(), star.carriers())
 
 
@@ -73,9 +74,9 @@ def delay_concentration(orders: DataFrame) -> DataFrame:
     )
 
 
-def late_order_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_order_concentration(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Whether a few carriers cause more than their share of the delays."""
-    return delay_concentration(open_star(spark, data_dir).orders())
+    return delay_concentration(open_selection(spark, data_dir, filters).orders())
 
 
 def cost_of_punctuality(orders: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def cost_of_punctuality(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def carrier_cost_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_cost_performance(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """What each carrier charges for the punctuality that it delivers."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return cost_of_punctuality(star.orders(costs=True), star.carriers())
 
 
@@ -139,9 +140,9 @@ def yearly_scorecard(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_scorecard(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The table for the yearly carrier review."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return yearly_scorecard(star.orders(costs=True), star.carriers())
 
 
@@ -173,9 +174,9 @@ def cost_reliability_quadrants(orders: DataFrame, carriers: DataFrame) -> DataFr
     )
 
 
-def carrier_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_quadrants(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Which carriers are cheap and reliable, and which are neither."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return cost_reliability_quadrants(star.orders(costs=True), star.carriers())
 
 
@@ -188,7 +189,7 @@ def monthly_late_rates(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def carrier_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_monthly_trend(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The series from which report users pick the carriers to compare over time."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return monthly_late_rates(star.orders(), star.carriers())

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount, decimal_ratio, denoised, or_zero, percent, ratio
 from lanewise.functions.dates import month_label, month_number
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.ranking import top, whole_report
 from lanewise.operators.totals import merged_totals, regroup, tally
 from lanewise.plans import views
 from lanewise.plans.facts import with_main_category
-from lanewise.plans.star import open_star
 from lanewise.sources.scratch import materialize
 
 CAUSE_ATTRIBUTES = ("carrier_id", "warehouse_id", "priority_level", "main_category", "order_quarter")
@@ -23,9 +24,9 @@ def delay_buckets(orders: DataFrame) -> DataFrame:
     return orders.sparkSession.sql(views.DELAY_DISTRIBUTION, fact_orders=orders)
 
 
-def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_distribution(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Whether delays are mostly a matter of days or of weeks."""
-    return delay_buckets(open_star(spark, data_dir).orders())
+    return delay_buckets(open_selection(spark, data_dir, filters).orders())
 
 
 def delay_bins(orders: DataFrame, bins: int = 30) -> DataFrame:
@@ -61,9 +62,9 @@ def delay_bins(orders: DataFrame, bins: int = 30) -> DataFrame:
     )
 
 
-def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_histogram(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The shape of the delays of late orders, in thirty bins."""
-    return delay_bins(open_star(spark, data_dir).orders())
+    return delay_bins(open_selection(spark, data_dir, filters).orders())
 
 
 def longest_delays(orders: DataFrame, count: int = 20) -> DataFrame:
@@ -82,9 +83,9 @@ def longest_delays(orders: DataFrame, count: int = 20) -> DataFrame:
     return top(late, count, [F.desc("delay_days"), "order_id"])
 
 
-def worst_delayed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_delayed_orders(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The twenty worst cases, for follow-up."""
-    return longest_delays(open_star(spark, data_dir).orders())
+    return longest_delays(open_selection(spark, data_dir, filters).orders())
 
 
 def late_rate_trend(orders: DataFrame) -> DataFrame:
@@ -112,9 +113,9 @@ def late_rate_trend(orders: DataFrame) -> DataFrame:
     )
 
 
-def rolling_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_late_rate(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Whether punctuality is improving or slipping."""
-    return late_rate_trend(open_star(spark, data_dir).orders())
+    return late_rate_trend(open_selection(spark, data_dir, filters).orders())
 
 
 def lateness_by_quarter(orders: DataFrame) -> DataFrame:
@@ -140,9 +141,9 @@ def lateness_by_quarter(orders: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_lateness(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How much the peak season adds to the late rate."""
-    return lateness_by_quarter(open_star(spark, data_dir).orders())
+    return lateness_by_quarter(open_selection(spark, data_dir, filters).orders())
 
 
 def late_patterns(
@@ -175,7 +176,7 @@ def late_patterns(
     )
 
 
-def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_root_causes(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Where to look first: the carriers, sites, priorities, products and seasons that go with delays."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return late_patterns(star.orders(lines=True), star.products())

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.profiling import distinct_sketch
 from lanewise.operators.runs import longest_run
 from lanewise.operators.totals import order_totals, tally
-from lanewise.plans.star import open_star
 
 
 def customer_experience(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -33,9 +34,9 @@ def customer_experience(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_delivery_scorecard(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Which customers have reason to leave."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return customer_experience(star.orders(costs=True), star.customers())
 
 
@@ -68,9 +69,9 @@ def product_exposure(lines: DataFrame, orders: DataFrame, products: DataFrame) -
     )
 
 
-def product_delay_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_delay_exposure(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Which products reach customers late, whether or not they lead their orders."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return product_exposure(star.order_lines(), star.orders(), star.products())
 
 
@@ -96,6 +97,6 @@ def customers_reached(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How many customers each warehouse serves, and how many of them it lets down."""
-    return customers_reached(open_star(spark, data_dir).orders())
+    return customers_reached(open_selection(spark, data_dir, filters).orders())

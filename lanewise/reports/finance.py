@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount, percent
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.profiling import summarize_each
 from lanewise.operators.ranking import share
 from lanewise.operators.totals import tally
-from lanewise.plans.star import open_star
 
 MINIMUM_ORDER_VALUES = (0, 25, 50, 100, 250, 500)
 
@@ -33,9 +34,9 @@ def cost_ratio_by_region(orders: DataFrame) -> DataFrame:
     )
 
 
-def region_cost_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_cost_ratio(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Where shipping eats most of the order value."""
-    return cost_ratio_by_region(open_star(spark, data_dir).orders(costs=True))
+    return cost_ratio_by_region(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def revenue_and_cost_by_month(orders: DataFrame) -> DataFrame:
@@ -52,9 +53,9 @@ def revenue_and_cost_by_month(orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_and_cost(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Whether shipping cost keeps in step with revenue."""
-    return revenue_and_cost_by_month(open_star(spark, data_dir).orders(costs=True))
+    return revenue_and_cost_by_month(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def cost_ratio_by_order_size(orders: DataFrame, small_below: int = 100) -> DataFrame:
@@ -70,9 +71,9 @@ def cost_ratio_by_order_size(orders: DataFrame, small_below: int = 100) -> DataF
     )
 
 
-def small_order_cost_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def small_order_cost_ratio(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The case for a minimum order value."""
-    return cost_ratio_by_order_size(open_star(spark, data_dir).orders(costs=True))
+    return cost_ratio_by_order_size(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def revenue_at_risk(orders: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def revenue_at_risk(orders: DataFrame) -> DataFrame:
     )
 
 
-def revenue_at_risk_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_at_risk_by_priority(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How much revenue hangs on late orders, and how urgent those orders were."""
-    return revenue_at_risk(open_star(spark, data_dir).orders())
+    return revenue_at_risk(open_selection(spark, data_dir, filters).orders())
 
 
 def minimum_value_effects(orders: DataFrame, minimums: Sequence[int] = MINIMUM_ORDER_VALUES) -> DataFrame:
@@ -123,6 +124,6 @@ def minimum_value_effects(orders: DataFrame, minimums: Sequence[int] = MINIMUM_O
     return summarize_each(bands, "minimum_value", {minimum: effects(minimum) for minimum in minimums})
 
 
-def minimum_order_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def minimum_order_value_impact(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Where to set a minimum order value: the shipping burden that each candidate would leave."""
-    return minimum_value_effects(open_star(spark, data_dir).orders(costs=True))
+    return minimum_value_effects(open_selection(spark, data_dir, filters).orders(costs=True))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lanewise.domain import PRIORITY_LEVELS
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.ranking import top
 from lanewise.operators.totals import grain_name, merged_totals, tally
-from lanewise.plans.star import open_star
 
 # A region is 'warn' above the first late rate in percent, 'bad' above the second, else 'good'.
 REGION_BAND_LIMITS = (15, 20)
@@ -33,9 +34,9 @@ def compare_regions(orders: DataFrame) -> DataFrame:
     )
 
 
-def region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_comparison(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Which regions put deliveries at risk."""
-    return compare_regions(open_star(spark, data_dir).orders(costs=True))
+    return compare_regions(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def longest_lead_times(orders: DataFrame, count: int = 15, more_orders_than: int = 50) -> DataFrame:
@@ -56,9 +57,9 @@ def longest_lead_times(orders: DataFrame, count: int = 15, more_orders_than: int
     return top(countries, count, slowest_first)
 
 
-def slowest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def slowest_countries(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The fifteen countries from which orders take longest."""
-    return longest_lead_times(open_star(spark, data_dir).orders(costs=True))
+    return longest_lead_times(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def drilldown(orders: DataFrame) -> DataFrame:
@@ -86,9 +87,9 @@ def drilldown(orders: DataFrame) -> DataFrame:
     )
 
 
-def geo_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_drilldown(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The path from a company-wide figure down to the warehouse behind it."""
-    return drilldown(open_star(spark, data_dir).orders(costs=True))
+    return drilldown(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def priority_mix(orders: DataFrame) -> DataFrame:
@@ -105,6 +106,6 @@ def priority_mix(orders: DataFrame) -> DataFrame:
     )
 
 
-def region_priority_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_priority_pivot(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How urgent each region's orders are."""
-    return priority_mix(open_star(spark, data_dir).orders())
+    return priority_mix(open_selection(spark, data_dir, filters).orders())

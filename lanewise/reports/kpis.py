@@ -7,11 +7,12 @@ from lanewise.domain import GRADE_LIMITS, PRIORITY_LEVELS
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount, or_zero, percent_change, ratio
 from lanewise.functions.labels import grade
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.combine import stack
 from lanewise.operators.ranking import mean_rank, share, whole_report
 from lanewise.operators.totals import regroup, tally
 from lanewise.plans.facts import with_main_category
-from lanewise.plans.star import open_star
 from lanewise.sources.scratch import materialize
 
 
@@ -44,9 +45,9 @@ def headline_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
-def kpi_global(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_global(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The headline KPIs of the whole business."""
-    return headline_kpis(open_star(spark, data_dir).fact())
+    return headline_kpis(open_selection(spark, data_dir, filters).fact())
 
 
 def carrier_kpis(fact: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -71,9 +72,9 @@ def carrier_kpis(fact: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def kpi_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_carrier(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Which carriers move the volume, at what cost, and how punctually."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return carrier_kpis(star.fact(), star.carriers())
 
 
@@ -96,9 +97,9 @@ def warehouse_kpis(fact: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def kpi_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_warehouse(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How much each warehouse ships, at what cost, and how punctually."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return warehouse_kpis(star.fact(), star.warehouses())
 
 
@@ -120,9 +121,9 @@ def region_kpis(orders: DataFrame) -> DataFrame:
     )
 
 
-def kpi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_region(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Performance by the country that an order ships from."""
-    return region_kpis(open_star(spark, data_dir).orders(costs=True))
+    return region_kpis(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def monthly_kpis(fact: DataFrame) -> DataFrame:
@@ -149,9 +150,9 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
-def kpi_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_monthly_trends(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How the business develops from month to month."""
-    return monthly_kpis(open_star(spark, data_dir).fact())
+    return monthly_kpis(open_selection(spark, data_dir, filters).fact())
 
 
 def priority_kpis(orders: DataFrame) -> DataFrame:
@@ -173,9 +174,9 @@ def priority_kpis(orders: DataFrame) -> DataFrame:
     )
 
 
-def kpi_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_priority(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Whether urgent orders are served better than standard ones."""
-    return priority_kpis(open_star(spark, data_dir).orders(costs=True))
+    return priority_kpis(open_selection(spark, data_dir, filters).orders(costs=True))
 
 
 def category_kpis(analytics: DataFrame) -> DataFrame:
@@ -198,9 +199,9 @@ def category_kpis(analytics: DataFrame) -> DataFrame:
     )
 
 
-def kpi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_category(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Which kinds of product are hard to deliver on time."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return category_kpis(with_main_category(star.fact(), star.products()))
 
 
@@ -221,6 +222,6 @@ def benchmark_grades(orders: DataFrame) -> DataFrame:
     return stack([per_carrier, regroup(per_carrier)]).select("carrier_id", F.inline(F.array(*graded)))
 
 
-def kpi_benchmark_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_benchmark_grades(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How the business and each carrier stand against the benchmark bands."""
-    return benchmark_grades(open_star(spark, data_dir).orders(costs=True))
+    return benchmark_grades(open_selection(spark, data_dir, filters).orders(costs=True))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount, or_zero, percent
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.ranking import share
 from lanewise.operators.totals import regroup, tally
-from lanewise.plans.star import open_star
 from lanewise.sources.scratch import materialize
 
 
@@ -25,9 +26,9 @@ def status_split(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_status_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_split(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How much of the order book is delivered, open, cancelled or returned."""
-    return status_split(open_star(spark, data_dir).orders())
+    return status_split(open_selection(spark, data_dir, filters).orders())
 
 
 def key_findings(orders: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def key_findings(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def run_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_exploration_report(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The findings with which an analyst would open a review of the data."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return key_findings(star.orders(costs=True), star.carriers())

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lanewise.domain import FAST_SERVICE_LEVELS, URGENT_PRIORITIES
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import or_zero, percent
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.ranking import whole_report
 from lanewise.operators.totals import grain_name, merged_totals, regroup, tally, tally_by_attributes
-from lanewise.plans.star import open_star
 from lanewise.sources.scratch import materialize
 
 ROUTE = ("warehouse_id", "customer_region", "priority_level")
@@ -34,9 +35,9 @@ def mode_and_service(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def carrier_type_service_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_type_service_matrix(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """What each way of shipping costs and delivers."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return mode_and_service(star.orders(costs=True), star.carriers())
 
 
@@ -59,9 +60,9 @@ def gap_to_fast_services(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     ).orderBy("late_rate_pct", "service_level")
 
 
-def service_level_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_level_gap(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """What a cheaper service level costs in punctuality, and how many urgent orders travel on it."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return gap_to_fast_services(star.orders(), star.carriers())
 
 
@@ -76,9 +77,9 @@ def mode_by_region(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def carrier_type_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_type_by_region(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Where in the world each transport mode is reliable."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return mode_by_region(star.orders(), star.carriers())
 
 
@@ -124,9 +125,9 @@ def route_recommendations(
     )
 
 
-def best_carrier_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_carrier_per_route(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The most punctual proven carrier for each route."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return route_recommendations(star.orders(costs=True), star.customers(), star.carriers())
 
 
@@ -164,9 +165,9 @@ def reallocation_gain(orders: DataFrame, worst_carriers: int = 3, reliable_below
     )
 
 
-def carrier_reallocation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_reallocation_gain(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How many delays dropping the three worst carriers would avoid."""
-    return reallocation_gain(open_star(spark, data_dir).orders())
+    return reallocation_gain(open_selection(spark, data_dir, filters).orders())
 
 
 def upgrade_gain(
@@ -195,7 +196,7 @@ def upgrade_gain(
     return regions.dropna(subset=effects).groupBy("priority_level").agg(*[F.sum(name).alias(name) for name in effects])
 
 
-def urgent_order_upgrade_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def urgent_order_upgrade_gain(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The delays avoided, and the cost added, if urgent orders never travelled on Economy."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return upgrade_gain(star.orders(costs=True), star.carriers())

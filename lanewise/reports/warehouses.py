@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lanewise.functions import metrics
 from lanewise.functions.arithmetic import amount, denoised, is_outlier, or_zero, ratio, z_score
 from lanewise.functions.dates import month_label, month_number
+from lanewise.measures.fields import Filters
+from lanewise.measures.selection import open_selection
 from lanewise.operators.ranking import whole_report
 from lanewise.operators.totals import tally, tally_by_attributes
-from lanewise.plans.star import open_star
 
 MONTH_COLUMNS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
@@ -29,9 +30,9 @@ def lateness_by_site(orders: DataFrame, warehouses: DataFrame, more_orders_than:
     )
 
 
-def late_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_warehouses(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """Which sizeable warehouses are late most often."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return lateness_by_site(star.orders(), star.warehouses())
 
 
@@ -44,9 +45,9 @@ def monthly_load(fact: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_monthly_load(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How much work each warehouse handles over time."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return monthly_load(star.orders(lines=True), star.warehouses())
 
 
@@ -77,9 +78,9 @@ def site_cards(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_scorecard(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The key figures of every warehouse, side by side."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return site_cards(star.orders(costs=True), star.warehouses())
 
 
@@ -95,9 +96,9 @@ def seasonal_late_rates(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_season_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_season_heatmap(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """In which season each warehouse struggles."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return seasonal_late_rates(star.orders(), star.warehouses())
 
 
@@ -118,9 +119,9 @@ def recent_late_rates(orders: DataFrame, warehouses: DataFrame, months: int = 12
     )
 
 
-def warehouse_recent_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_recent_heatmap(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """How each warehouse fared over the last twelve months."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return recent_late_rates(star.orders(), star.warehouses())
 
 
@@ -136,9 +137,9 @@ def worst_of_each_month(orders: DataFrame, warehouses: DataFrame, count: int = 5
     )
 
 
-def monthly_worst_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_worst_warehouses(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The monthly watch list of five warehouses."""
-    star = open_star(spark, data_dir)
+    star = open_selection(spark, data_dir, filters)
     return worst_of_each_month(star.orders(), star.warehouses())
 
 
@@ -166,6 +167,6 @@ def unusual_months(orders: DataFrame, baseline_months: int = 12) -> DataFrame:
     ).withColumn("is_anomaly", is_outlier("z_score"))
 
 
-def warehouse_anomaly_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_anomaly_months(spark: SparkSession, data_dir: str, filters: Filters | None = None) -> DataFrame:
     """The months in which something went wrong, or unusually right, at a warehouse."""
-    return unusual_months(open_star(spark, data_dir).orders())
+    return unusual_months(open_selection(spark, data_dir, filters).orders())

@@ -10,6 +10,7 @@ import pytest
 
 from lanewise.errors import ControlTotalsError, MissingInputError
 from lanewise.jobs import catalog, cleaning, dashboards, exports, refresh, star_schema, strict_load
+from lanewise.plans.dimensions import CALENDAR_END_SETTING
 from lanewise.plans.star import StoredStar
 from lanewise.plans.views import KPI_VIEWS, kpi_sql_views, run_sql
 from lanewise.schemas import FACT_ORDERS, STAR_TABLES
@@ -67,7 +68,17 @@ def test_published_views_equal_the_sessions_views_and_outlive_it(spark, messy, m
     assert_matches_sql(second.table("published.v_delay_distribution"), "delay_distribution", messy)
     kpi_sql_views(second, messy_star)
     for view in KPI_VIEWS:
-        assert_same_rows(second.table(f"published.{view}").collect(), second.table(view).collect())
+        assert second.table(f"published.{view}").collect() == second.table(view).collect()
+    rankings = {"by_carrier": "late_rate_pct", "by_warehouse": "-total_orders", "by_region": "-total_orders"}
+    for view, rising in (rankings | {"monthly": "order_year_month"}).items():
+        values = second.sql(f"SELECT {rising} FROM published.v_kpi_{view}").collect()
+        assert values == sorted(values) and len(set(values)) > 2
+
+
+def test_tables_that_are_built_for_the_catalog_lie_in_its_own_lasting_folder(spark, empty):
+    catalog.run_catalog_load_job(spark, empty, database="lasting")
+    home = spark.catalog.getDatabase("lasting").locationUri.removeprefix("file:")
+    assert [home in path for path in spark.table("lasting.dim_date").inputFiles()] == [True]
 
 
 def test_a_missing_table_is_skipped_with_its_views_and_leaves_nothing_stale(spark, messy_star, tmp_path, caplog):
@@ -161,6 +172,11 @@ def test_a_refresh_resumes_after_a_stop_and_notices_new_input(spark, messy_star,
     assert rewritten_since(finished) == {"clean_orders", *exports.KPI_TABLES}
     assert run() == [(stage, 3, 1, 300.0, 30.0) for stage in refresh.STAGE_NAMES]
 
+    longer = spark.newSession()
+    longer.conf.set(CALENDAR_END_SETTING, "2025-12-31")
+    refresh.run_full_refresh(longer, source, str(output), database="resumed")
+    assert pq.read_table(output / "dim_date").num_rows == 1461
+
 
 def test_starting_at_a_stage_needs_the_output_of_the_one_before(spark, messy, tmp_path):
     with pytest.raises(MissingInputError, match="clean_orders"):

@@ -94,6 +94,16 @@ def test_periods_follow_days_and_date_ranges(spark, tmp_path):
     assert_same_rows(in_range.collect(), [(2, 5)])
 
 
+def test_periods_go_on_beyond_the_calendar(spark, tmp_path):
+    rows = [order("A", "2024-12-10"), order("B", "2025-01-10", delay=1), order("C", "2025-01-20", delay=1)]
+    few = open_star(spark, write_source(tmp_path, raw_orders=rows))
+    measures = ["orders_ytd", "orders_mom_growth_pct", "late_rate_3m_pct"]
+    wanted = [("2024-12", 1, 0.0, 0.0), ("2025-01", 2, 100.0, 200 / 3)]
+    assert_same_rows(evaluate(few, measures, ["year_month"]).collect(), wanted)
+    assert evaluate(few, ["orders_ytd"]).collect() == [(2,)]
+    assert evaluate(few, ["revenue_yoy_growth_pct"], filters={"year": 2026}).collect() == [(-100.0,)]
+
+
 def test_the_opening_report_covers_the_business_orders_of_its_year(spark, messy, messy_star):
     rows = evaluate_measures_ad_hoc(spark, messy_star).collect()
     wanted = model_rows(
