@@ -7,11 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lanewise.models import allocation, effects, forecasts, late_risk, promises
-from lanewise.models.transport import solve_block
-from tests.building import frame, write_source
+from lanewise.models import allocation, capacity, effects, forecasts, late_risk, promises, tolls
+from tests.building import frame, order, write_source
 from tests.comparing import assert_same_rows, model_rows
 from tests.messy import messy_tables
+from tests.transport import solve_block
 
 LANE_COLUMNS = ["warehouse_id", "carrier_id", "current_orders", "late_rate"]
 
@@ -174,18 +174,33 @@ def fewest_late_orders(lanes):
     return ((best_lane - 1.2 * priced.toll) * priced.current_orders).sum()
 
 
-def test_block_plans_are_provably_optimal():
+def test_tolls_bring_small_networks_within_the_tolerance_of_the_exact_plan():
     for seed in range(150):
-        plan = solve_block(pd.DataFrame(random_lanes(seed, 1 + seed % 17, 1 + seed % 11), columns=LANE_COLUMNS), 1.2)
-        assert_feasible(plan)
-        assert plan.planned_orders @ plan.late_rate == pytest.approx(fewest_late_orders(plan), abs=1e-6)
-
-
-def test_a_network_split_into_blocks_is_planned_within_the_tolerance(spark):
-    columns = "warehouse_id string, carrier_id string, current_orders bigint, late_rate double"
-    plan = allocation.allocate(frame(spark, columns, random_lanes(1, 900, 6)), max_lanes=100).toPandas()
+        lanes = pd.DataFrame(random_lanes(seed, 1 + seed % 17, 1 + seed % 11), columns=LANE_COLUMNS)
+        table = lanes.pivot(index="warehouse_id", columns="carrier_id")
+        orders, rates = table.current_orders.fillna(0).to_numpy(), table.late_rate.fillna(np.inf).to_numpy()
+
+        def ask(charged, softness):
+            return tolls.Response.from_flat(tolls.respond(orders.sum(axis=1), rates, charged, softness), len(charged))
+
+        current, late_now = orders.sum(axis=0), lanes.current_orders @ lanes.late_rate
+        *choice, moved = allocation.find_policy(ask, current, late_now, 1.2, 0.001)
+        response = ask(*choice)
+        assert (moved * response.loads + (1 - moved) * current <= 1.2 * current * (1 + 1e-9)).all()
+        late_orders = moved * response.late_orders + (1 - moved) * late_now
+        assert -1e-6 <= late_orders - fewest_late_orders(lanes) <= 0.001 * current.sum()
+
+
+def test_a_hundred_thousand_lanes_are_planned_within_the_tolerance(spark):
+    # Each warehouse comes 2,000 times, so the best plan is 2,000 times that of the small network.
+    random = Random(1)
+    lanes = [(f"W{n // 10}", f"C{n % 10}", random.randint(1, 90), n % 10 / 20 + random.random() / 9) for n in range(50)]
+    small = frame(spark, "warehouse_id string, carrier_id string, current_orders bigint, late_rate double", lanes)
+    copies = small.selectExpr("*", "explode(sequence(1, 2000)) AS copy")
+    plan = allocation.allocate(copies.selectExpr("warehouse_id || '-' || copy AS warehouse_id", *LANE_COLUMNS[1:]))
+    plan, fewest = plan.toArrow().to_pandas(), 2000 * fewest_late_orders(pd.DataFrame(lanes, columns=LANE_COLUMNS))
     assert_feasible(plan)
-    assert plan.planned_orders @ plan.late_rate <= fewest_late_orders(plan) + 0.001 * plan.current_orders.sum()
+    assert len(plan) == 100_000 and plan.planned_orders @ plan.late_rate <= fewest + 0.001 * plan.current_orders.sum()
 
 
 @pytest.mark.parametrize("source", ["messy", "medium"], indirect=True)
@@ -195,4 +210,32 @@ def test_the_allocation_covers_every_lane_and_is_optimal(spark, source):
     assert_same_rows(rows.select(*LANE_COLUMNS).collect(), model_rows(source, f"{lanes} GROUP BY ALL"))
     plan = rows.toPandas()
     assert_feasible(plan)
-    assert plan.planned_orders @ plan.late_rate == pytest.approx(fewest_late_orders(plan), abs=1e-6)
+    assert plan.planned_orders @ plan.late_rate <= fewest_late_orders(plan) + 0.001 * plan.current_orders.sum()
+
+
+@pytest.mark.parametrize(("source", "gain"), [("medium", 0.1), ("large", 0.6)], indirect=["source"])
+def test_the_daily_forecast_beats_the_recent_mean(spark, source, gain):
+    days = capacity.peak_capacity_gap(spark, source).toArrow().to_pandas()
+    errors = {name: ((days[name] - days.actual_orders) ** 2).sum() for name in ("forecast_orders", "baseline_orders")}
+    assert len(days) == 92 * days.warehouse_id.nunique() and (days.forecast_orders >= 0).all()
+    assert errors["forecast_orders"] <= (1 - gain) * errors["baseline_orders"]
+
+
+def test_capacity_adds_up_the_first_row_of_each_dock_and_later_orders_change_no_forecast(spark, tmp_path, empty):
+    docks = [(1, 1, 3), (1, 1, 50), (None, 1, 2), (None, 1, 50), (2, 1, -1), (2, 1, 50), (1, 2, None), (1, 3, 0)]
+    plan = [
+        {"warehouse_id": "W1", "dock_id": dock, "plan_date": date(2024, 10, day), "capacity_orders": limit}
+        for dock, day, limit in docks
+    ]
+    known = [order("A", "2024-06-30"), order("B", "2024-07-01"), order("C", "2024-09-30", warehouse_id=None)]
+    later = [order("D", "2024-10-01"), order("E", "2024-10-02", warehouse_id="W2")]
+
+    def forecast(name, rows):
+        source = write_source(tmp_path / name, raw_orders=rows, warehouse_capacity=plan)
+        return sorted(capacity.peak_capacity_gap(spark, source).collect())
+
+    before, after = forecast("before", known), forecast("after", known + later)
+    assert [row[2:5] for row in after[:3]] == [(1, 1 / 92, 5.0), (0, 1 / 92, None), (0, 1 / 92, 0.0)]
+    assert [row.gap_orders for row in after[:2]] == [after[0].forecast_orders - 5, None]
+    assert len(after) == 92 and [row.forecast_orders for row in after] == [row.forecast_orders for row in before]
+    assert capacity.peak_capacity_gap(spark, empty).isEmpty()
