@@ -41,10 +41,11 @@ class LanguageModel:
     candidates: np.ndarray
 
     def word_scores(self, words: Ragged, scripts: np.ndarray) -> np.ndarray:
-        """By word and language, how far the language falls short of the best candidate."""
-        features, allowed = _ngram_features(words), self.candidates[scripts]
+        """By word and language, how far the language falls short of the best candidate; 0 if there is none."""
+        features, known = _ngram_features(words), self.candidates.any(axis=1)[scripts, None]
+        allowed = self.candidates[scripts] | ~known
         per_letter = sum(self.log_probabilities.take(of_length, axis=0) for of_length in features.values.T)
-        scores = np.where(allowed, Ragged(per_letter, features.bounds).sums() / LONGEST_NGRAM, -np.inf)
+        scores = np.where(allowed, Ragged(per_letter, features.bounds).sums() * known / LONGEST_NGRAM, -np.inf)
         shortfall = np.maximum(scores - scores.max(axis=1, keepdims=True), -MAX_WORD_EVIDENCE)
         return np.where(allowed, np.rint(shortfall * _STEPS_PER_NAT), _RULED_OUT).astype(np.int32)
 
@@ -65,22 +66,21 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     learned = np.flatnonzero(counts.any(axis=1))
     ngrams, scripts = (part.T / part.sum(axis=1) for part in np.split(counts[learned], [_FEATURES], axis=1))
     background = ngrams.sum(axis=1, keepdims=True) / max(len(learned), 1) + 1 / _FEATURES**2
-    used = scripts >= MIN_SCRIPT_SHARE
     return LanguageModel(
         tuple(labels[place] for place in learned),
         np.ascontiguousarray(np.log((1 - BACKGROUND_WEIGHT) * ngrams + BACKGROUND_WEIGHT * background)),
-        used | ~used.any(axis=1, keepdims=True),
+        scripts >= MIN_SCRIPT_SHARE,
     )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 16.0) -> DataFrame:
     """``docs`` with ``lang_pred``, its ``score`` from 0 to 1, and the ``spans`` of each language in ``text``.
 
-    A word is a run of letters of one script, and only languages that use this script compete for it; all
-    do if none uses it. The best path through the words pays ``switch_penalty`` nats for each change of
-    language. A span has ``start`` and ``end`` in code points, the end excluded. ``lang_pred`` is the
-    language with the most letters, the first by name in a tie. Its score is its share of the letters
-    times its probability given the words of its spans.
+    A word is a run of letters of one script, and only languages that use this script compete for it; if
+    none does, its letters count for none. The best path through the words pays ``switch_penalty`` nats
+    for each change of language. A span has ``start`` and ``end`` in code points, the end excluded.
+    ``lang_pred`` is the language with the most letters, the first by name in a tie. Its score is its
+    share of all letters times its probability given the words of its spans.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is any text under a
     model without languages. Rows are judged one by one, whatever their ids. Other columns pass through,
@@ -138,13 +138,15 @@ def _label(shared_model: Broadcast, penalty: int, texts: pa.Array) -> pa.RecordB
         span_bounds, span_languages = best_path(scores, penalty)
         owners = np.searchsorted(words.bounds, span_bounds[:-1], "right") - 1
         letters = np.zeros((len(texts), len(model.languages)))
-        np.add.at(letters, (owners, span_languages), Ragged(runs.ends - runs.starts, span_bounds).sums())
+        counted = (runs.distinct.sizes * model.candidates.any(axis=1)[runs.scripts])[words.values]
+        np.add.at(letters, (owners, span_languages), Ragged(counted, span_bounds).sums())
         worded = np.flatnonzero(words.sizes)
         main[worded] = letters[worded].argmax(axis=1)
         is_main, evidence = span_languages == main[owners], np.zeros_like(letters)
         np.add.at(evidence, owners[is_main], np.add.reduceat(scores.values, span_bounds[:-1], dtype=np.int64)[is_main])
         odds = np.exp((evidence - evidence.max(axis=1, keepdims=True)) / _STEPS_PER_NAT)
-        score[worded] = (letters * odds)[worded, main[worded]] / (letters.sum(axis=1) * odds.sum(axis=1))[worded]
+        wholes = Ragged(runs.ends - runs.starts, words.bounds).sums() * odds.sum(axis=1)
+        score[worded] = (letters * odds)[worded, main[worded]] / wholes[worded]
     fields = [runs.starts[span_bounds[:-1]], runs.ends[span_bounds[1:] - 1], names.take(span_languages)]
     spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
     spans = list_column(spans, np.searchsorted(span_bounds, words.bounds))

@@ -48,8 +48,8 @@ def test_odd_rows(spark, model):
     rows.append((6, ENGLISH + f" {GERMAN}" * 30_000))
     found = identify_languages(with_clashes(frame(spark, rows)), model).drop("text").collect()
     assert model.languages == ("de", "en", "ru")
-    assert [row.lang_pred for row in found] == ["und", "und", "und", "de", found[4].lang_pred, "ru", "ru", "de"]
-    assert [row.score for row in found[:3]] == [0, 0, 0] and found[4].lang_pred in model.languages
+    assert [row.lang_pred for row in found] == ["und", "und", "und", "de", "de", "ru", "ru", "de"]
+    assert [row.score for row in found[:5]] == [0, 0, 0, pytest.approx(1), 0]
     assert {row["row"] for row in found} == {"mine"}
 
 

@@ -18,6 +18,7 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(sp
     rows = [(doc_id, text, "aa", ["x", "y", None][doc_id % 3]) for doc_id, text in enumerate(clean[:5])]
     rows += [rows[4], (None, clean[5], None, "x"), (10, None, "aa", "x"), (11, "", None, None), (12, "1 2", "aa", "x")]
     rows += [(13, clean[0], "aa", "y"), (14, f"{clean[0]} more", "aa", "y"), (15, f"{passage} {own}", "aa", "x")]
+    rows.append((16, prose(rng, 50, "αβγδε"), None, "x"))
     docs, results = with_clashes(frame(spark, rows)), []
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
