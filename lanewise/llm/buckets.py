@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.tasks import Batches, map_groups, store
+from lanewise.llm.tasks import Batches, map_groups, store, unbounded
 from lanewise.sources.scratch import release
 
 # Given a tile's rows, and the places of those on its two sides, which are the same for a tile of one block.
@@ -25,7 +25,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     )
     distinct = rosters.where("members > 1").groupBy("members", "leader", "roster").agg(F.min("bucket").alias("bucket"))
     distinct = store(distinct.drop("roster"), "rosters")
-    shared = store(members.join(distinct, "bucket"), "buckets")
+    shared = store(members.join(unbounded(distinct), "bucket"), "buckets")
     release(distinct)
     return shared
 

@@ -1,15 +1,18 @@
 """Connected components of a graph that fits no single machine."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.tasks import BATCH_BYTES, Batches, gathered, map_batches, store
+from lanewise.llm.tasks import Batches, gathered, map_batches, store
 from lanewise.operators.combine import look_up
 from lanewise.sources.scratch import release
 
 LINKS = "node long, parent long"
+LINKS_PER_TASK = 1 << 20
 
 
 def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,20 +36,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     grandparent, so that paths halve. Only partial aggregates and joins that Spark can split are keyed
     by a parent, so a component of any size is spread over many tasks.
     """
-    forest = _contract(links)
+    links = store(links.select("node", "parent"), "links")
+    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    forest = _contract(links, tasks)
+    release(links)
     while not _is_flat(forest):
-        previous, forest = forest, _contract(_jump(forest))
+        previous, forest = forest, _contract(_jump(forest), tasks)
         release(previous)
     return forest.distinct()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, tasks: int) -> DataFrame:
+    """The more links a task sees at once, the fewer passes are needed, so tasks are filled to their size."""
+    limit = 16 * LINKS_PER_TASK
+
     def to_roots(batches: Batches) -> Batches:
-        for batch in gathered(batches, 8 * BATCH_BYTES):
+        for batch in gathered(batches, limit):
             nodes, roots = union_find(batch["node"].to_numpy(), batch["parent"].to_numpy())
             yield pa.record_batch({"node": nodes, "parent": roots}).filter(nodes != roots)
 
-    return store(map_batches(links.select("node", "parent").hint("rebalance", "node"), to_roots, LINKS), "forest")
+    return store(map_batches(links.hint("rebalance", "node").coalesce(tasks), to_roots, LINKS), "forest")
 
 
 def _is_flat(forest: DataFrame) -> bool:

@@ -19,12 +19,12 @@ from xxhash import xxh3_128_digest
 from lanewise.llm.arrays import GOLDEN_GAMMA, Ragged, ranges, scramble, shared_counts, slices_up_to
 from lanewise.llm.buckets import compare_blocks, shared_buckets, unsettled_blocks
 from lanewise.llm.components import LINKS, connected_components, union_find
-from lanewise.llm.tasks import Batches, map_texts, store
+from lanewise.llm.tasks import Batches, map_texts, store, unbounded
 from lanewise.llm.words import split_words
 from lanewise.sources.scratch import release
 
 # A block holds about so many shingles, each set counting as at least so many, which also bounds its rows.
-BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 17, 256
+BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 17, 1 << 10
 _SHINGLES_AT_ONCE = 1 << 13
 
 
@@ -126,15 +126,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     schema = "id long, n_shingles long, digest binary, bands array<long>"
     sketches = store(map_texts(texts, partial(_sketch, similarity), schema), "sketches")
     usable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    firsts = usable.groupBy("digest").agg(F.min("id").alias("parent"), F.count("*").alias("copies"))
-    usable = usable.join(store(firsts.where("copies > 1"), "copies"), "digest", "left")
-    copies = usable.where("id != parent").selectExpr("id AS node", "parent")
-    members = usable.where("parent IS NULL OR id = parent").selectExpr("explode(bands) AS bucket", "id", "n_shingles")
+    classes = usable.groupBy("digest", "n_shingles").agg(
+        F.min("id").alias("parent"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")
+    )
+    classes = store(classes, "classes")
+    copies = usable.join(unbounded(classes.where("copies > 1")), "digest").selectExpr("id AS node", "parent")
+    members = classes.selectExpr("explode(bands) AS bucket", "parent AS id", "n_shingles")
     components = _link_buckets(shared_buckets(members), texts, copies, similarity).toDF("id", "parent")
+    release(classes)
 
     named = sketches.where("id IS NOT NULL").groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
     return (
-        named.join(components, "id", "left")
+        named.join(unbounded(components), "id", "left")
         .unionByName(sketches.where("id IS NULL").select("id", "n_shingles"), allowMissingColumns=True)
         .selectExpr("id AS doc_id", "n_shingles", "coalesce(parent, id) AS component_id", "parent IS NULL AS kept")
     )
@@ -150,8 +153,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
     return (
         rows.where("id IS NOT NULL")
-        .repartition("id")
-        .join(dropped, "id", "left_anti")
+        .join(unbounded(dropped), "id", "left_anti")
         .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.asc_nulls_last("row.text"))))
         .where("place = 1")
         .select("row.*")
@@ -186,13 +188,13 @@ def _link_buckets(buckets: DataFrame, texts: DataFrame, copies: DataFrame, simil
         shingles = shingle_sets(batch["text"], similarity.shingle_words).to_lists()
         return pa.record_batch({"id": batch["id"], "shingles": shingles})
 
-    candidates = texts.join(buckets.select("id").distinct(), "id", "left_semi").distinct()
+    candidates = texts.join(unbounded(buckets.select("id").distinct()), "id", "left_semi").distinct()
     sets = store(map_texts(candidates, to_sets, "id long, shingles array<long>"), "shingles")
     clans = connected_components(_links_to_leaders(buckets, sets, similarity))
     members = buckets.where("members > 2 AND id != leader").join(clans.toDF("id", "clan"), "id", "left")
     load = F.greatest("n_shingles", F.lit(LEAST_SHINGLES))
     blocks = unsettled_blocks(members.withColumns({"clan": F.coalesce("clan", "id"), "load": load}), BLOCK_SHINGLES)
-    hopeful = _without_loners(blocks, sets, similarity).join(sets, "id")
+    hopeful = _without_loners(blocks, sets, similarity).join(unbounded(sets), "id")
     further = compare_blocks(hopeful, partial(_link_tile, similarity), LINKS)
     components = connected_components(copies.union(clans).union(further))
     release(buckets, sets, blocks)
@@ -203,8 +205,8 @@ def _links_to_leaders(buckets: DataFrame, sets: DataFrame, similarity: Similarit
     pairs = buckets.where("id != leader").select("id", "leader").distinct()
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     return (
-        pairs.join(sets, "id")
-        .join(sets.toDF("leader", "others"), "leader")
+        pairs.join(unbounded(sets), "id")
+        .join(unbounded(sets.toDF("leader", "others")), "leader")
         .where(similarity.is_reached(shared, F.size("shingles").cast("long") + F.size("others")))
         .selectExpr("id AS node", "leader AS parent")
     )
@@ -219,7 +221,7 @@ def _without_loners(blocks: DataFrame, sets: DataFrame, similarity: Similarity)
     divided = blocks.where("blocks > 1")
     if not divided.count():
         return blocks
-    crowd = sets.join(divided, "id", "left_semi")
+    crowd = sets.join(unbounded(divided), "id", "left_semi")
     shingles = crowd.selectExpr("id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     shareable = F.col("size") - F.col("count")
     loners = (

@@ -54,6 +54,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus. Neither side is then broadcast, at any size."""
+    return rows.hint("merge")
+
+
 def sliced(batches: Batches, column: str | int, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``limit`` bytes of a text or binary column."""
     for batch in batches:

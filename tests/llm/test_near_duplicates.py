@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 
-from lanewise.llm import embedding_dedup, minhash_dedup
+from lanewise.llm import components, embedding_dedup, minhash_dedup
 from lanewise.llm.arrays import GOLDEN_GAMMA, Ragged, scramble
 from lanewise.llm.cap_filters import CapFilters, unit_rows
 from lanewise.llm.components import connected_components
@@ -82,7 +82,8 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     assert estimates.var() < 0.7 * 0.5 * 0.5 / size
 
 
-def test_components_of_long_paths_and_a_large_star_over_many_partitions(spark, many_partitions):
+def test_components_of_long_paths_and_a_large_star_over_many_partitions(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 200)
     rng = random.Random(6)
     nodes = rng.sample(range(-5000, 5000), 1500)
     links = [*pairwise(nodes[:400]), *((nodes[400], node) for node in nodes[400:1200])]
