@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -21,6 +21,7 @@ from lanewise.llm.buckets import compare_blocks, shared_buckets, unsettled_block
 from lanewise.llm.components import LINKS, connected_components, union_find
 from lanewise.llm.tasks import Batches, map_texts, store, unbounded
 from lanewise.llm.words import split_words
+from lanewise.operators.dedupe import first_per_key
 from lanewise.sources.scratch import release
 
 # A block holds about so many shingles, each set counting as at least so many, which also bounds its rows.
@@ -151,14 +152,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     dropped = store(find_near_duplicates(docs, similarity).where("NOT kept").selectExpr("doc_id AS id"), "dropped")
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
-    return (
-        rows.where("id IS NOT NULL")
-        .join(unbounded(dropped), "id", "left_anti")
-        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.asc_nulls_last("row.text"))))
-        .where("place = 1")
-        .select("row.*")
-        .union(docs.where("doc_id IS NULL"))
-    )
+    named = first_per_key(rows.where("id IS NOT NULL"), ["id"], [F.asc_nulls_last("row.text")])
+    return named.join(unbounded(dropped), "id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
