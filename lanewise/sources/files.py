@@ -44,14 +44,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, commit_marker(folder))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of what lies directly in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file at ``path``, or a data file below it, is added, removed or rewritten."""
     file_system, location = _locate(spark, require(spark, path))
