@@ -14,6 +14,10 @@ from lanewise.llm.rows import with_fields, wrapped
 from lanewise.llm.subwords import encoder_for, share_tokenizer
 from lanewise.llm.tasks import map_texts, store
 
+# Numbers of groups, each with the share of a sequence up to which a piece is small. The first loses less to
+# rounding, and the second finds more combinations; the better plan is taken.
+GROUPINGS = ((512, 1 / 3), (256, 1 / 4))
+
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
@@ -42,7 +46,7 @@ def cut_into_pieces(
     return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, _PIECES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 256, small_share: float = 1 / 4) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id``, counted from 0, and ``offset``, their place there without gaps.
 
     The whole corpus is packed by one plan (see ``plan_packing``), made from at most ``capacity`` counts.
@@ -56,7 +60,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 256, sma
     counts = dict(stored.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(counts, capacity, groups, small_share)))
+    plans = (plan_packing(counts, capacity, *grouping) for grouping in GROUPINGS)
+    best = min(plans, key=lambda plan: sum(batch.sequences for batch in plan))
+    slots = pieces.sparkSession.createDataFrame(_slots(best))
 
     up_to_part = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     parts = stored.groupBy("length", "part").count().withColumn("before", up_to_part - F.col("count"))
