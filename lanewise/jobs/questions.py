@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lanewise.errors import UnknownNameError
+from lanewise.jobs import catalog
 from lanewise.jobs.star_schema import stored_star
 from lanewise.operators.combine import stack
 from lanewise.operators.ranking import whole_report
-from lanewise.plans.star import Star
+from lanewise.plans.facts import shared_totals
 from lanewise.plans.views import DELAY_VIEW_NAME, register_kpi_views, with_common_keys
 from lanewise.reports import carriers, delays, finance, geography, overview, routing, warehouses
 from lanewise.session import run_together
 from lanewise.sources.scratch import scratch_folder
 from lanewise.sources.tables import write_table
 
+_TABLES = ("fact_orders", "dim_carrier", "dim_warehouse")
 _VIEW_KEY = ("view_name", "group_key", "sub_key")
 _FIGURES = {"total_orders": "bigint", "total_revenue": "double", "late_rate_pct": "double"}
 
@@ -52,14 +54,26 @@ class Question:
         ]
 
 
-def _questions(star: Star) -> dict[str, Question]:
-    """Define the views for this session, and return the questions by their numbers."""
-    fact, fleet, sites = star.fact(), star.carriers(), star.warehouses()
-    totals = register_kpi_views(fact, fleet, sites)
-    delays.delay_buckets(fact).createOrReplaceTempView(DELAY_VIEW_NAME)
+def _published(spark: SparkSession, data_dir: str, database: str | None) -> Callable[[str], DataFrame]:
+    """A folder's tables and views by name: the catalog's if it holds them, or else published for this session."""
+    if catalog.is_published(spark, data_dir, database):
+        names = catalog.sql_names(spark, database)
+        return lambda name: spark.table(names[name])
+    star = stored_star(spark, data_dir, _TABLES)
+    for name in _TABLES:
+        star.table(name).createOrReplaceTempView(name)
+    register_kpi_views(*map(spark.table, _TABLES))
+    delays.delay_buckets(star.fact()).createOrReplaceTempView(DELAY_VIEW_NAME)
+    return spark.table
+
+
+def _questions(published: Callable[[str], DataFrame]) -> dict[str, Question]:
+    """The questions by their numbers. Those that no view answers share one pass over the facts."""
+    fact, fleet, sites = map(published, _TABLES)
+    totals = shared_totals(fact)
 
     def from_view(name: str, *order: str, **options: int) -> Question:
-        return Question(partial(with_common_keys, star.spark, name), _VIEW_KEY, *order, **options)
+        return Question(lambda: with_common_keys(published(name), name), _VIEW_KEY, *order, **options)
 
     def of_totals(report: Callable[..., DataFrame], *masters: DataFrame) -> Callable[[], DataFrame]:
         return partial(report, totals, *masters)
@@ -71,7 +85,7 @@ def _questions(star: Star) -> dict[str, Question]:
         "Q1.2": from_view("v_kpi_monthly"),
         "Q1.3": falling(of_totals(overview.status_split), ("order_status",), "nb_orders"),
         "Q1.4": from_view("v_kpi_by_priority"),
-        "Q2.1": Question(partial(star.spark.table, DELAY_VIEW_NAME), ("delay_bucket",), "bucket_order"),
+        "Q2.1": Question(partial(published, DELAY_VIEW_NAME), ("delay_bucket",), "bucket_order"),
         "Q2.2": falling(partial(delays.longest_delays, fact), ("order_id",), "delay_days"),
         "Q2.3": Question(of_totals(delays.late_rate_trend), (month,)),
         "Q2.4": Question(of_totals(delays.lateness_by_quarter), ("order_year", "order_quarter")),
@@ -96,13 +110,17 @@ def _questions(star: Star) -> dict[str, Question]:
 
 
 def run_business_queries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, questions: Collection[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    questions: Collection[str] | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Answer all business questions, or the chosen ones, and store each whole answer in its order.
 
     Returns an outline of every answer: its rows' keys, sort values and main figures by position.
     """
-    known = _questions(stored_star(spark, data_dir, ["dim_carrier", "dim_warehouse"]))
+    known = _questions(_published(spark, data_dir, database))
     if unknown := set(questions or ()) - known.keys():
         raise UnknownNameError("question", min(unknown), known)
     output_dir = output_dir or scratch_folder(spark, "answers")

@@ -157,21 +157,20 @@ CATALOG_VIEWS = {
 }
 
 
-def register_kpi_views(fact: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Define the six KPI views for this session, and return the shared totals that serve them all."""
+def register_kpi_views(fact: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> None:
+    """Define the six KPI views for this session. One pass over the facts serves them all."""
     cells = shared_totals(fact)
     dimensions = {"dim_carrier": carriers, "dim_warehouse": warehouses}
     for name, view in KPI_VIEWS.items():
         rows = fact.sparkSession.sql(view.over_totals("{totals}"), totals=regroup(cells, *view.grouping), **dimensions)
         rows.createOrReplaceTempView(name)
-    return cells
 
 
-def with_common_keys(spark: SparkSession, name: str) -> DataFrame:
+def with_common_keys(rows: DataFrame, name: str) -> DataFrame:
     """The rows of a KPI view under the key columns that all six have in common."""
     group_key, sub_key, *_ = *KPI_VIEWS[name].keys, "NULL", "NULL"
     group_name, *_ = *KPI_VIEWS[name].attributes, "NULL"
-    return spark.table(name).selectExpr(
+    return rows.selectExpr(
         f"'{name}' AS view_name",
         f"string({group_key}) AS group_key",
         f"string({sub_key}) AS sub_key",
@@ -184,7 +183,7 @@ def kpi_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the six KPI views available to SQL, and return their rows stacked under common key columns."""
     star = open_star(spark, data_dir)
     register_kpi_views(star.fact(), star.carriers(), star.warehouses())
-    return stack(with_common_keys(spark, name) for name in KPI_VIEWS)
+    return stack(with_common_keys(spark.table(name), name) for name in KPI_VIEWS)
 
 
 def wide_orders(star: Star) -> DataFrame:

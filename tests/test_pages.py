@@ -4,7 +4,7 @@ import pytest
 
 from lanewise.commands import commands
 from lanewise.errors import UnknownNameError
-from lanewise.jobs import dashboards, questions
+from lanewise.jobs import catalog, dashboards, questions
 from lanewise.measures import cards, evaluation, monthly
 from lanewise.measures.selection import Selection
 from lanewise.plans.star import StoredStar
@@ -94,6 +94,14 @@ def test_all_questions_are_answered_and_stored_in_their_order(spark, messy, mess
     assert [row.position for row in stored] == list(range(1, len(stored) + 1)) and "total_items_shipped" in stored[0]
 
 
+def test_questions_are_answered_from_the_catalog_where_it_holds_the_folder(spark, messy, messy_star):
+    session = spark.newSession()
+    catalog.publish(session, messy_star, "asked")
+    outline = questions.run_business_queries(session, messy_star, questions=["Q1.1"], database="asked")
+    assert outline.select("total_orders").collect() == model_rows(messy, "SELECT count(*) FROM clean")
+    assert not any(table.isTemporary for table in session.catalog.listTables("asked"))
+
+
 def test_chosen_questions_are_stored_even_without_an_answer(spark, empty, tmp_path):
     outline = questions.run_business_queries(spark.newSession(), empty, str(tmp_path), ["Q1.1", "Q3.2"])
     assert outline.select("question", "total_orders").collect() == [("Q1.1", 0)]
