@@ -248,17 +248,25 @@ def _balanced(search: WindowSearch, hot: np.ndarray, batches: Batches) -> Batche
 
 def _pack(search: WindowSearch, buckets: int, hot: Broadcast, batches: Batches) -> Batches:
     """One compressed parcel for each bucket and batch of segments."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor()
     for segments in gathered(_balanced(search, hot.value, batches), 6 * BATCH_BYTES):
         keys = segments["key"].to_numpy()
         targets = ((keys >> 32) % buckets).astype(np.int64)
         order = np.argsort(targets, kind="stable")
         segments = segments.set_column(0, "key", pa.array(keys.astype(np.uint32)))
         bounds = run_bounds(targets[order])
-        parcels = [compressor.compress(segments.take(order[first:end]).serialize()) for first, end in pairwise(bounds)]
+        parcels = [_parcel(compressor, segments.take(order[first:end])) for first, end in pairwise(bounds)]
         yield pa.record_batch({"bucket": targets[order[bounds[:-1]]], "parcel": pa.array(parcels, pa.binary())})
 
 
+def _parcel(compressor: zstandard.ZstdCompressor, segments: pa.RecordBatch) -> bytes:
+    """The numbers and the text, which comes last, compress better with a code table each."""
+    message = segments.serialize()
+    numbers, stream = len(message) - segments["content"].total_values_length, compressor.compressobj(len(message))
+    head = stream.compress(message[:numbers]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return head + stream.compress(message[numbers:]) + stream.flush()
+
+
 def _unpack(parcels: Batches) -> Batches:
     decompressor = zstandard.ZstdDecompressor()
     for batch in parcels:
