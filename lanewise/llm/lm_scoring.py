@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from lanewise.llm.arrays import Ragged
 from lanewise.llm.attention import Architecture
 from lanewise.llm.lm_training import SubwordModel, id_type, train_model
-from lanewise.llm.subwords import encoder_for, share_tokenizer
-from lanewise.llm.tasks import Batches, map_batches, map_texts, sliced, store
+from lanewise.llm.subwords import WORD_BATCH_BYTES, Encoder, share_tokenizer
+from lanewise.llm.tasks import Batches, map_batches, sliced, store
 from lanewise.llm.word_counts import PARTIAL_SCORES, count_tokens, finish_scores, score_common_tokens, split_tokens
 
 
@@ -40,9 +40,9 @@ def score_documents(
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     counts = count_tokens(texts.where("NOT held_out"))
     schema = f"doc_id long, held_out boolean, ids binary, {PARTIAL_SCORES}"
-    encoded = map_texts(texts, partial(_encode, tokenizer, counts.common), schema)
+    encoded = map_batches(texts, partial(_encode, tokenizer, counts.common), schema)
     encoded = store(encoded.withColumn("serial", F.monotonically_increasing_id()), "encoded")
-    model = train_model(encoded.where("NOT held_out"), encoder_for(tokenizer.value).size + 1, architecture, seed)
+    model = train_model(encoded.where("NOT held_out"), Encoder(tokenizer.value).size + 1, architecture, seed)
 
     schema = "serial long, doc_id long, held_out boolean, score double"
     scores = map_batches(encoded.select("serial", "doc_id", "held_out", "ids"), partial(_score, model), schema)
@@ -50,20 +50,22 @@ def score_documents(
     return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def _encode(tokenizer: Broadcast, common: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _encode(tokenizer: Broadcast, common: Broadcast, batches: Batches) -> Batches:
     """A word has the ids of itself after a space, and the end has the first id that the tokenizer does not use."""
-    encoder, tokens = encoder_for(tokenizer.value), split_tokens(batch["text"])
-    words = encoder.encode(pc.binary_replace_slice(tokens.distinct[:-1], 0, 0, b" "))
-    values = np.append(words.values, encoder.size).astype(id_type(encoder.size + 1))
-    ids = Ragged.of_sizes(values, np.append(words.sizes, 1)).take(tokens.codes.values)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "held_out": batch["held_out"],
-            "ids": Ragged(ids.values, ids.bounds[tokens.codes.bounds]).to_binary(),
-            **score_common_tokens(tokens, common.value),
-        }
-    )
+    encoder = Encoder(tokenizer.value)
+    for batch in sliced(batches, "text", WORD_BATCH_BYTES):
+        tokens = split_tokens(batch["text"])
+        words = encoder.encode(pc.binary_replace_slice(tokens.distinct[:-1], 0, 0, b" "))
+        values = np.append(words.values, encoder.size).astype(id_type(encoder.size + 1))
+        ids = Ragged.of_sizes(values, np.append(words.sizes, 1)).take(tokens.codes.values)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "held_out": batch["held_out"],
+                "ids": Ragged(ids.values, ids.bounds[tokens.codes.bounds]).to_binary(),
+                **score_common_tokens(tokens, common.value),
+            }
+        )
 
 
 def _score(model: SubwordModel, batches: Batches) -> Batches:

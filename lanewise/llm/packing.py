@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lanewise.llm.arrays import Ragged, ranges
 from lanewise.llm.packing_plan import Batch, plan_packing
 from lanewise.llm.rows import with_fields, wrapped
-from lanewise.llm.subwords import encoder_for, share_tokenizer
-from lanewise.llm.tasks import map_texts, store
+from lanewise.llm.subwords import WORD_BATCH_BYTES, Encoder, share_tokenizer
+from lanewise.llm.tasks import Batches, map_batches, sliced, store
 
 # Numbers of groups, each with the share of a sequence up to which a piece is small. The first loses less to
 # rounding, and the second finds more combinations; the better plan is taken.
@@ -43,7 +43,7 @@ def cut_into_pieces(
     gives no rows.
     """
     cut = partial(_cut, share_tokenizer(docs.sparkSession, tokenizer_path), capacity, end_id)
-    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, _PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -94,21 +94,23 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(tokenizer: Broadcast, capacity: int, end_id: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    ids = encoder_for(tokenizer.value).encode(batch["text"]).ended_by(end_id)
-    counts = -(-ids.sizes // capacity)
-    owners, pieces = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
-    ends = (ids.sizes - (counts - 1) * capacity)[owners] + pieces * capacity
-    lengths = np.minimum(ends, capacity)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(owners),
-            "piece": pieces.astype(np.int32),
-            "start": ends - lengths,
-            "length": lengths,
-            "ids": Ragged.of_sizes(ids.values, lengths).to_binary(),
-        }
-    )
+def _cut(tokenizer: Broadcast, capacity: int, end_id: int, batches: Batches) -> Batches:
+    encoder = Encoder(tokenizer.value)
+    for batch in sliced(batches, "text", WORD_BATCH_BYTES):
+        ids = encoder.encode(batch["text"]).ended_by(end_id)
+        counts = -(-ids.sizes // capacity)
+        owners, pieces = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
+        ends = (ids.sizes - (counts - 1) * capacity)[owners] + pieces * capacity
+        lengths = np.minimum(ends, capacity)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "piece": pieces.astype(np.int32),
+                "start": ends - lengths,
+                "length": lengths,
+                "ids": Ragged.of_sizes(ids.values, lengths).to_binary(),
+            }
+        )
 
 
 def _slots(plan: list[Batch]) -> pa.Table:

@@ -5,7 +5,6 @@ import os
 import re
 import string
 import struct
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +20,10 @@ from lanewise.llm.arrays import Ragged
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-# What one Python worker remembers: so many words of at most so many bytes.
+# What an encoder remembers: so many words of at most so many bytes.
 REMEMBERED_WORDS, REMEMBERED_BYTES = 500_000, 32
+# Most work is done once per distinct word of a batch, so larger batches need less of it.
+WORD_BATCH_BYTES = 4 << 20
 # The byte-level rule never splits a run of letters; these are the Latin, Greek and Cyrillic ones.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
@@ -122,9 +123,3 @@ class Encoder:
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder of this process, which keeps its words from task to task."""
-    return Encoder(definition)

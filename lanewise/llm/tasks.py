@@ -1,6 +1,8 @@
 """Running NumPy code in Spark tasks on Arrow batches of a bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
@@ -22,13 +24,30 @@ Batches = Iterable[pa.RecordBatch]
 
 # The bytes of text that a task works on at once. A longer text is worked on alone, and whole.
 BATCH_BYTES = 2 << 20
+# Spark closes a transfer after the row that passes this size, which then usually still makes two batches.
+TRANSFER_BYTES = 2 * BATCH_BYTES - (1 << 18)
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY = Path(__file__).parents[1]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Bound the batches that the session hands to Python, unless it has its own bound, and send the code."""
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, TRANSFER_BYTES)
+    _ship_library(spark)
+
+
+def _return_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would keep the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not install it."""
     context = spark.sparkContext
     if context in _supplied or not _LIBRARY.is_dir():
@@ -88,8 +107,13 @@ def combined(batches: Batches, keys: Sequence[str], limit: int = 8 * BATCH_BYTES
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the stream of batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+    _prepare(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -121,7 +145,7 @@ def text_function(
     spark: SparkSession, function: Callable[..., pa.RecordBatch], schema: str, limit: int = BATCH_BYTES
 ) -> Callable[..., Column]:
     """A column function that yields a struct per row. ``function`` takes Arrow columns, the texts first."""
-    ship_library(spark)
+    _prepare(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])

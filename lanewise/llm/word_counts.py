@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import Ragged, hash_strings
+from lanewise.llm.subwords import WORD_BATCH_BYTES
 from lanewise.llm.tasks import Batches, combined, map_batches, sliced, store
 from lanewise.llm.words import Words, split_words
 
@@ -39,7 +40,7 @@ def count_tokens(texts: DataFrame) -> TokenCounts:
     """Count every token of the column ``text``, under its 64-bit hash."""
 
     def count(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", WORD_BATCH_BYTES):
             codes, distinct = split_tokens(batch["text"])
             yield pa.record_batch({"token": hash_strings(distinct).view(np.int64), "count": np.bincount(codes.values)})
 
