@@ -35,7 +35,10 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 _VISIBLE = _byte_set(bytes(range(0x21, 0x7F)))
 _ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
-_PUNCTUATION = _byte_set(b".,;:!?")
+# In UTF-8, the byte C3 and any second byte but these two make a letter such as é.
+_ACCENTED, _NO_LETTERS = 0xC3, _byte_set(b"\x97\xb7")
+# The bar is left out because special tokens have it after a letter.
+_PUNCTUATION = _byte_set(string.punctuation.replace("|", "").encode())
 # First bytes of characters that cannot be white space, which in UTF-8 may start with C2, E1, E2 or E3.
 _OPENS_WORD = _VISIBLE | _byte_set(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 _MAY_CUT = _PUNCTUATION | _byte_set(b" \n")
@@ -51,11 +54,12 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 def _safe_cuts(text: np.ndarray) -> np.ndarray:
     """Places at which the byte-level splitting rule always starts a new token, whatever stands around them."""
-    places = np.flatnonzero(_MAY_CUT.take(text[1:-1])) + 1
+    places = np.flatnonzero(_MAY_CUT.take(text[2:-1])) + 2
     before, here, after = text[places - 1], text[places], text[places + 1]
     opens_word = (here == ord(" ")) & _OPENS_WORD[after]
     ends_line = (here == ord("\n")) & _VISIBLE[before]
-    return places[opens_word | ends_line | (_PUNCTUATION[here] & _ALPHANUMERIC[before])]
+    after_letter = _ALPHANUMERIC[before] | ((text[places - 2] == _ACCENTED) & ~_NO_LETTERS[before])
+    return places[opens_word | ends_line | (_PUNCTUATION[here] & after_letter)]
 
 
 def _splits_at_safe_cuts(definition: dict) -> bool:
@@ -65,7 +69,7 @@ def _splits_at_safe_cuts(definition: dict) -> bool:
         token["lstrip"]
         or token["rstrip"]
         or token["content"].isalpha()
-        or _MAY_CUT[list(token["content"].encode())].any()
+        or (_safe_cuts(np.frombuffer(f"..{token['content']}.".encode(), np.uint8)) > 2).any()
         for token in definition["added_tokens"]
     )
     return plain and not definition["normalizer"] and not spanning
@@ -95,8 +99,9 @@ class Encoder:
         is_cut = np.zeros(len(content.values) + 1, bool)
         if self._by_word:
             is_cut[_safe_cuts(content.values)] = True
-            # The last byte of a text was judged by the first one of the next text.
-            is_cut[content.bounds - 1] = False
+            # A space at the end of a text was judged by the first byte of the next text.
+            lasts = content.bounds[1:][content.sizes > 0] - 1
+            is_cut[lasts[content.values[lasts] == ord(" ")]] = False
         is_cut[content.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(content.values, cuts).to_binary().dictionary_encode()

@@ -20,6 +20,7 @@ from lanewise.llm.packing_plan import best_fit, plan_packing
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
 FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "a", "B", "7", "é", "語", ".", ",", "!", "'", "'s"]
+RARER_FRAGMENTS = ["<|endoftext|>", "×", "%", "|", "_", "ll"]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def encoder(tokenizer):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *RARER_FRAGMENTS]), max_size=25).map("".join), max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, tokenizer, texts):
     ids = encoder.encode(pa.array(texts, pa.string())).to_lists().to_pylist()
     assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
