@@ -12,8 +12,8 @@ from lanewise.sources.raw import require_columns
 
 _SCALE = LINE_NUMBER.scale
 _ONE = 10**_SCALE
-# Below this many cents, a product of doubles errs by far less than this distance from half a cent.
-_SAFE_CENTS, _SAFE_DISTANCE = 1e11, 1e-3
+# Types that hold everyday numbers, and are so narrow that Spark multiplies all three without rounding.
+_NARROW_TYPES = {"quantity": "decimal(13,4)", "unit_price": "decimal(13,4)", "discount": "decimal(7,6)"}
 
 
 def distinct_lines(raw_lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def _factor(name: str) -> Column:
     return F.when(vanishes, out_of_range(name, LINE_NUMBER.simpleString())).otherwise(parse_decimal(name, LINE_NUMBER))
 
 
-def _exact_total(numbers: Column) -> Column:
+def _wide_total(numbers: Column) -> Column:
     """The product of an array of quantity, price and discount, rounded once to cents.
 
     Spark would round a product of such wide decimals at every step. So this is a long multiplication
@@ -61,32 +61,41 @@ def _exact_total(numbers: Column) -> Column:
     return F.coalesce(cents, F.raise_error(complaint))
 
 
-def line_numbers() -> dict[str, Column]:
-    """The typed numbers of a usable raw line: the discount held between 0 and 1, and the total recomputed.
+def _line_total() -> Column:
+    """The exact product of a line's typed numbers, rounded to cents.
 
-    Doubles decide the cent of most totals beyond doubt; only the others are multiplied exactly.
+    Only numbers too long for the narrow types need the long multiplication. As the body of a lambda it
+    stays out of the generated code, which it would make too large to compile well.
     """
-    rate = F.least(F.greatest(parse_double("discount", allow_infinite=True), F.lit(0.0)), F.lit(1.0))
-    stated = F.when(rate == 0, 0).when(F.col("discount").try_cast("double") > 1, 1)
+    quantity, price, discount = (f"try_cast({name} AS {kind})" for name, kind in _NARROW_TYPES.items())
+    is_narrow = F.expr(f"quantity <=> {quantity} AND unit_price <=> {price} AND discount <=> {discount}")
+    narrow = F.expr(f"{quantity} * {price} * (1BD - {discount})").cast(LINE_TOTAL)
+    return F.when(is_narrow, narrow).otherwise(F.transform(F.array(F.array(*_NARROW_TYPES)), _wide_total)[0])
+
+
+def priced(lines: DataFrame, usable: Column | None = None) -> DataFrame:
+    """Usable raw lines with typed numbers: the discount held between 0 and 1, and the total recomputed.
+
+    If the rows are not all usable, ``usable`` says which are; the numbers of the others become null.
+    """
+    rate = F.coalesce(parse_double("discount", allow_infinite=True), F.lit(0.0))
+    stated = F.when(rate <= 0, 0).when(F.col("discount").try_cast("double") > 1, 1)
     discount = F.least(stated.otherwise(parse_decimal("discount", DISCOUNT)), F.lit(1)).cast(DISCOUNT)
     numbers = {"quantity": _factor("quantity"), "unit_price": _factor("unit_price"), "discount": discount}
-    gross = F.expr("100 * try_cast(quantity AS double) * try_cast(unit_price AS double)")
-    cents = gross * (1 - rate)
-    is_clear = (gross < _SAFE_CENTS) & (F.abs(cents % 1 - 0.5) > _SAFE_DISTANCE)
-    exact = F.transform(F.array(F.array(*numbers.values())), _exact_total)[0]
-    total = F.when(is_clear, F.rint(cents).cast("long").cast("decimal(12,0)") * F.expr("0.01")).otherwise(exact)
-    return numbers | {"line_total": total.cast(LINE_TOTAL)}
+    if usable is not None:
+        numbers = {name: F.when(usable, number) for name, number in numbers.items()}
+    return lines.withColumns(numbers).withColumn("line_total", _line_total())
 
 
 def usable_lines(raw_lines: DataFrame) -> DataFrame:
     """The clean lines together with the orphans, for plans that join them to their orders anyway."""
-    return distinct_lines(raw_lines).where(is_usable()).withColumns(line_numbers()).selectExpr(*ORDER_LINES.names)
+    return priced(distinct_lines(raw_lines).where(is_usable())).selectExpr(*ORDER_LINES.names)
 
 
 def clean(raw_lines: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """The usable lines that belong to a clean order."""
     lines = look_up(distinct_lines(raw_lines).where(is_usable()), clean_orders.select("order_id"), "order_id", "semi")
-    return lines.withColumns(line_numbers()).selectExpr(*ORDER_LINES.names)
+    return priced(lines).selectExpr(*ORDER_LINES.names)
 
 
 def totals_per_order(lines: DataFrame) -> DataFrame:

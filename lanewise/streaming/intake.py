@@ -109,14 +109,8 @@ def stream_order_line_rollup(
     new_orders = orders.parse_orders(stream_raw(spark, source_dir, "raw_orders", files_per_batch))
     new_orders = new_orders.dropna(subset="order_id").select("order_id", "source_row", "order_date")
     new_lines = stream_raw(spark, source_dir, "raw_order_lines", files_per_batch).dropna(subset="order_line_id")
-    numbers = order_lines.line_numbers()
-    new_lines = new_lines.withColumn("usable", order_lines.is_usable()).select(
-        "order_line_id",
-        "source_row",
-        "order_id",
-        "usable",
-        *(F.when(F.col("usable"), numbers[name]).alias(name) for name in ("quantity", "line_total")),
-    )
+    new_lines = order_lines.priced(new_lines.withColumn("usable", order_lines.is_usable()), F.col("usable"))
+    new_lines = new_lines.select("order_line_id", "source_row", "order_id", "usable", "quantity", "line_total")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         lines = batch.where("order_line_id IS NOT NULL").select(*new_lines.columns)

@@ -177,6 +177,8 @@ def test_line_totals_are_rounded_once_from_the_exact_product(spark):
 
     cases = [(number(random.randint(0, 9)), number(random.randint(0, 10)), number(0)) for _ in range(300)]
     cases += [("1", "0.005", "0"), ("0.999999999999999999", "0.005", "0"), ("1", "0.005", "1e-18"), ("3", "0.05", ".5")]
+    cases += [(str(random.randint(1, 99)), f"{random.uniform(1, 999):.2f}", f"0.{n % 10}5") for n in range(200)]
+    cases += [("999999999.9999", "999999999.9999", "0.000001"), ("1e9", "0.00005", "0"), ("1", "0.005", "0.0000001")]
     rows = [line(str(n), "A", quantity=q, unit_price=p, discount=d) for n, (q, p, d) in enumerate(cases)]
     with localcontext(prec=100, rounding=ROUND_HALF_UP):
         exact = [(Decimal(q) * Decimal(p) * (1 - Decimal(d))).quantize(Decimal("0.01")) for q, p, d in cases]
