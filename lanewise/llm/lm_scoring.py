@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.arrays import Ragged
 from lanewise.llm.attention import Architecture
 from lanewise.llm.lm_training import SubwordModel, id_type, train_model
-from lanewise.llm.subwords import WORD_BATCH_BYTES, Encoder, share_tokenizer
+from lanewise.llm.subwords import WORD_BATCH_BYTES, Encoder, lasting_encoder, share_tokenizer
 from lanewise.llm.tasks import Batches, map_batches, sliced, store
 from lanewise.llm.word_counts import PARTIAL_SCORES, count_tokens, finish_scores, score_common_tokens, split_tokens
 
@@ -52,7 +52,7 @@ def score_documents(
 
 def _encode(tokenizer: Broadcast, common: Broadcast, batches: Batches) -> Batches:
     """A word has the ids of itself after a space, and the end has the first id that the tokenizer does not use."""
-    encoder = Encoder(tokenizer.value)
+    encoder = lasting_encoder(tokenizer.value)
     for batch in sliced(batches, "text", WORD_BATCH_BYTES):
         tokens = split_tokens(batch["text"])
         words = encoder.encode(pc.binary_replace_slice(tokens.distinct[:-1], 0, 0, b" "))

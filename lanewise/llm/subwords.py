@@ -5,6 +5,7 @@ import os
 import re
 import string
 import struct
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -128,3 +129,9 @@ class Encoder:
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def lasting_encoder(definition: str) -> Encoder:
+    """The encoder that stays in this process, so that a worker's later tasks already know the common words."""
+    return Encoder(definition)

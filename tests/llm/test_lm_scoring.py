@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from lanewise.llm import lm_training, queries, word_counts
 from lanewise.llm.arrays import Ragged
 from lanewise.llm.attention import Architecture, AttentionModel, initial_weights
 from lanewise.llm.lm_scoring import score_documents
+from lanewise.llm.subwords import lasting_encoder
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes, words
 
 TINY = Architecture(width=4, context=6, stride=4, classes=3)
@@ -68,6 +70,14 @@ def test_the_probabilities_of_a_whole_vocabulary_add_up_to_one():
     assert (10 ** model.log10_probabilities(Ragged(np.arange(40), np.arange(41)))).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_worker_reuses_its_encoder_and_earlier_texts_change_no_ids(tokenizer):
+    first = lasting_encoder(tokenizer.to_str())
+    for texts in (["one two, three", " café"], ["three two one.", " café, two"]):
+        encoder = lasting_encoder(tokenizer.to_str())
+        wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder is first and encoder.encode(pa.array(texts)).to_lists().to_pylist() == wanted
+
+
 def test_the_baseline_is_exact_when_few_counts_are_broadcast_and_shards_are_averaged(spark, monkeypatch):
     monkeypatch.setattr(word_counts, "MAX_COMMON_TOKENS", 60)
     monkeypatch.setattr(lm_training, "SHARD_IDS", 4000)
