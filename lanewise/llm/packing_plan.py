@@ -74,7 +74,7 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     # Equal demands would tie every ratio test.
     nudged = demands * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
     for _ in range(_MAX_PRICINGS):
-        inverse = np.linalg.inv(basis.T)
+        inverse = _inverse(basis.T)
         prices, uses = inverse.sum(axis=0), inverse @ nudged
         offers = _richest_configurations(sizes, prices, capacity)
         lower_bound = max(uses.sum() / (offers @ prices).max(), sizes @ nudged / capacity)
@@ -92,7 +92,24 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
             changed = np.flatnonzero(np.abs(direction) > _TINY)
             inverse[changed] -= np.outer(direction[changed], row)
             prices, uses, basis[leaving] = prices - gains[best] * row, uses - step * direction, offers[best]
-    return basis, np.floor(np.linalg.solve(basis.T, demands).clip(min=0) + 1e-6)
+    return basis, np.floor((_inverse(basis.T) @ demands).clip(min=0) + 1e-6)
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination with partial pivoting, which skips the many zeros of a basis.
+
+    NumPy's threaded inversion can stall for good in a process that has forked, as starting Spark does.
+    """
+    size = len(matrix)
+    table = np.hstack([matrix, np.eye(size)])
+    for column in range(size):
+        pivot = column + np.abs(table[column:, column]).argmax()
+        row = table[pivot] / table[pivot, column]
+        table[pivot] = table[column]
+        changed = np.flatnonzero(table[:, column])
+        table[changed] -= np.outer(table[changed, column], row)
+        table[column] = row
+    return table[:, size:].copy()
 
 
 def _richest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
